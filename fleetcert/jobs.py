@@ -16,12 +16,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetcert.functions.dates import DateLike
-from fleetcert.plans import coverage
+from fleetcert.functions.dates import DateLike, parse_date
+from fleetcert.plans import compliance, coverage, profiles, rollout
 from fleetcert.sources.tables import load_tables
 
 # Reference date used when a job is run without ``as_of``.
 REPORT_DATE = dt.date(2026, 1, 22)
+# Length of the default range of the calendar-style series, ending at ``as_of``.
+SERIES_DAYS = 60
+
+
+def _series_start(as_of: DateLike) -> dt.date:
+    return parse_date(as_of) - dt.timedelta(days=SERIES_DAYS)
 
 
 def cert_status_by_country(spark: SparkSession, location: str) -> DataFrame:
@@ -52,3 +58,193 @@ def uncertified_users_by_country(spark: SparkSession, location: str) -> DataFram
 def uncertified_users_last_procedure(spark: SparkSession, location: str) -> DataFrame:
     """Uncertified live users with their latest measurement procedure."""
     return coverage.uncertified_users_last_procedure(load_tables(spark, location))
+
+
+def daily_certified_users(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct certified users per issue day over all history."""
+    return rollout.daily_certified_users(load_tables(spark, location))
+
+
+def certificate_histogram_since(spark: SparkSession, location: str, since: DateLike = rollout.HISTOGRAM_SINCE) -> DataFrame:
+    """Distinct certified users per day from ``since`` on."""
+    return rollout.certificate_histogram_since(load_tables(spark, location), since)
+
+
+def certificate_counts_in_window(
+    spark: SparkSession,
+    location: str,
+    as_of: DateLike = REPORT_DATE,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+) -> DataFrame:
+    """Distinct certified users per day within optional bounds (default: last 30 days)."""
+    return rollout.certificate_counts_in_window(load_tables(spark, location), as_of, start, end)
+
+
+def rollout_progress(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, start: DateLike = rollout.PROGRESS_START
+) -> DataFrame:
+    """Daily new and cumulative certificate rows of live users, and the remainder."""
+    return rollout.rollout_progress(load_tables(spark, location), as_of, start)
+
+
+def rollout_progress_active(
+    spark: SparkSession,
+    location: str,
+    as_of: DateLike = REPORT_DATE,
+    start: DateLike = rollout.PROGRESS_START,
+    days: int = 30,
+) -> DataFrame:
+    """``rollout_progress`` for the users active at ``as_of``."""
+    return rollout.rollout_progress_active(load_tables(spark, location), as_of, start, days)
+
+
+def certificate_calendar(
+    spark: SparkSession, location: str, start: DateLike | None = None, end: DateLike = REPORT_DATE
+) -> DataFrame:
+    """Gap-free daily certificate rows and users; by default the 60 days up to ``end``."""
+    return rollout.certificate_calendar(load_tables(spark, location), start or _series_start(end), end)
+
+
+def cumulative_certified_users_daily(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, start: DateLike = rollout.PROGRESS_START
+) -> DataFrame:
+    """Distinct live users certified so far per day, and those still uncertified."""
+    return rollout.cumulative_certified_users_daily(load_tables(spark, location), as_of, start)
+
+
+def rollout_progress_by_country(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, start: DateLike = rollout.PROGRESS_START
+) -> DataFrame:
+    """Distinct certified live users so far per country group and day."""
+    return rollout.rollout_progress_by_country(load_tables(spark, location), as_of, start)
+
+
+def repeat_certificate_users(spark: SparkSession, location: str) -> DataFrame:
+    """Users holding two or more distinct certificates."""
+    return rollout.repeat_certificate_users(load_tables(spark, location))
+
+
+def latest_app_report(spark: SparkSession, location: str) -> DataFrame:
+    """Every user's newest app report carrying a version."""
+    return profiles.latest_app_report(load_tables(spark, location))
+
+
+def latest_numeric_app_report(spark: SparkSession, location: str) -> DataFrame:
+    """Every user's newest app report with a strictly numeric version."""
+    return profiles.latest_numeric_app_report(load_tables(spark, location))
+
+
+def latest_device_number(spark: SparkSession, location: str) -> DataFrame:
+    """Every user's device number from the most recently synced device."""
+    return profiles.latest_device_number(load_tables(spark, location))
+
+
+def account_roles(spark: SparkSession, location: str) -> DataFrame:
+    """Role of every live user within their account."""
+    return profiles.account_roles(load_tables(spark, location))
+
+
+def platform_by_report(spark: SparkSession, location: str) -> DataFrame:
+    """Platform class of every app report."""
+    return profiles.platform_by_report(load_tables(spark, location))
+
+
+def usage_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per user: last photo date, distinct procedures and photos."""
+    return profiles.usage_summary(load_tables(spark, location))
+
+
+def last_procedure_per_user(spark: SparkSession, location: str) -> DataFrame:
+    """Per user: latest procedure time and distinct procedure times."""
+    return profiles.last_procedure_per_user(load_tables(spark, location))
+
+
+def live_users(spark: SparkSession, location: str) -> DataFrame:
+    """Users not soft-deleted, with their raw country name."""
+    return profiles.live_users(load_tables(spark, location))
+
+
+def version_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Major, key and parseable flag of every distinct version text."""
+    return profiles.version_keys(load_tables(spark, location))
+
+
+def shared_device_numbers(spark: SparkSession, location: str) -> DataFrame:
+    """Normalised device numbers registered to two or more users."""
+    return profiles.shared_device_numbers(load_tables(spark, location))
+
+
+def non_compliant_users(spark: SparkSession, location: str) -> DataFrame:
+    """Live users below the app or firmware minimum, with flags."""
+    return compliance.non_compliant_users(load_tables(spark, location))
+
+
+def non_compliant_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """Non-compliant live users with platform, device number and role."""
+    return compliance.non_compliant_profiles(load_tables(spark, location))
+
+
+def non_compliant_profiles_with_usage(spark: SparkSession, location: str) -> DataFrame:
+    """Non-compliant profiles with last photo date and procedures."""
+    return compliance.non_compliant_profiles_with_usage(load_tables(spark, location))
+
+
+def compliant_uncertified_users(spark: SparkSession, location: str) -> DataFrame:
+    """Live users meeting both minimums who hold no certificate."""
+    return compliance.compliant_uncertified_users(load_tables(spark, location))
+
+
+def policy_disagreement_users(spark: SparkSession, location: str) -> DataFrame:
+    """Live users passing exactly one of the two firmware policies."""
+    return compliance.policy_disagreement_users(load_tables(spark, location))
+
+
+def users_without_app_report(spark: SparkSession, location: str) -> DataFrame:
+    """Live users without any versioned app report."""
+    return compliance.users_without_app_report(load_tables(spark, location))
+
+
+def firmware_policy_check(spark: SparkSession, location: str) -> DataFrame:
+    """Firmware compliance flag of every live user."""
+    return compliance.firmware_policy_check(load_tables(spark, location))
+
+
+def app_version_distribution(spark: SparkSession, location: str) -> DataFrame:
+    """Live users per country and latest app version."""
+    return compliance.app_version_distribution(load_tables(spark, location))
+
+
+def firmware_distribution_by_country(spark: SparkSession, location: str) -> DataFrame:
+    """Live users per country and firmware version."""
+    return compliance.firmware_distribution_by_country(load_tables(spark, location))
+
+
+def platform_mix_by_country(spark: SparkSession, location: str) -> DataFrame:
+    """Live users per country by platform of their latest report."""
+    return compliance.platform_mix_by_country(load_tables(spark, location))
+
+
+def compliance_funnel_by_country(spark: SparkSession, location: str) -> DataFrame:
+    """Live users per country in their rollout stage."""
+    return compliance.compliance_funnel_by_country(load_tables(spark, location))
+
+
+def certificate_coverage_by_account(spark: SparkSession, location: str) -> DataFrame:
+    """Per account: live and certified members."""
+    return compliance.certificate_coverage_by_account(load_tables(spark, location))
+
+
+def days_to_certificate(spark: SparkSession, location: str) -> DataFrame:
+    """Days from first compliant app report to first certificate."""
+    return compliance.days_to_certificate(load_tables(spark, location))
+
+
+def active_users(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, days: int = 30) -> DataFrame:
+    """Live users with a measured photo in the lookback before ``as_of``."""
+    return profiles.active_users(load_tables(spark, location), as_of, days)
+
+
+def stale_app_users(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, days: int = 30) -> DataFrame:
+    """Live users silent for more than ``days`` days before ``as_of``, or never reporting."""
+    return compliance.stale_app_users(load_tables(spark, location), as_of, days)
