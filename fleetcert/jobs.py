@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcert.functions.dates import DateLike, parse_date
-from fleetcert.plans import compliance, coverage, profiles, rollout
+from fleetcert.plans import activity, compliance, coverage, profiles, rollout
 from fleetcert.sources.tables import load_tables
 
 # Reference date used when a job is run without ``as_of``.
@@ -248,3 +248,47 @@ def active_users(spark: SparkSession, location: str, as_of: DateLike = REPORT_DA
 def stale_app_users(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, days: int = 30) -> DataFrame:
     """Live users silent for more than ``days`` days before ``as_of``, or never reporting."""
     return compliance.stale_app_users(load_tables(spark, location), as_of, days)
+
+
+def measurement_activity_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Per day: photos taken, photos with a measure, distinct measuring users."""
+    return activity.measurement_activity_daily(load_tables(spark, location))
+
+
+def daily_active_users_rolling(
+    spark: SparkSession, location: str, start: DateLike | None = None, end: DateLike = REPORT_DATE, days: int = 30
+) -> DataFrame:
+    """Live users active in the ``days`` days up to each day; by default the 60 days up to ``end``."""
+    return activity.daily_active_users_rolling(load_tables(spark, location), start or _series_start(end), end, days)
+
+
+def app_upgrade_adoption_daily(
+    spark: SparkSession, location: str, start: DateLike | None = None, end: DateLike = REPORT_DATE
+) -> DataFrame:
+    """Per day: reporting users and those on an app version meeting the minimum."""
+    return activity.app_upgrade_adoption_daily(load_tables(spark, location), start or _series_start(end), end)
+
+
+def certificate_cohort_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly first-certificate cohorts and how many keep measuring each following week."""
+    return activity.certificate_cohort_activity(load_tables(spark, location))
+
+
+def top_reporting_users(spark: SparkSession, location: str, k: int = 20) -> DataFrame:
+    """The users sending the most app reports."""
+    return activity.top_reporting_users(load_tables(spark, location), k)
+
+
+def app_version_downgrades(spark: SparkSession, location: str) -> DataFrame:
+    """Users whose app version went backwards between consecutive reports."""
+    return activity.app_version_downgrades(load_tables(spark, location))
+
+
+def late_photo_uploads(spark: SparkSession, location: str, hours: int = 24) -> DataFrame:
+    """Per user: photos uploaded more than ``hours`` after being taken."""
+    return activity.late_photo_uploads(load_tables(spark, location), hours)
+
+
+def implausible_readings(spark: SparkSession, location: str) -> DataFrame:
+    """Per user and measure type: implausible or missing readings."""
+    return activity.implausible_readings(load_tables(spark, location))
