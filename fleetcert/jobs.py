@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetcert.functions.dates import DateLike, parse_date
-from fleetcert.plans import activity, compliance, coverage, profiles, rollout
+from fleetcert.plans import activity, compliance, coverage, profiles, quality, rollout
 from fleetcert.sources.tables import load_tables
 
 # Reference date used when a job is run without ``as_of``.
@@ -292,3 +292,23 @@ def late_photo_uploads(spark: SparkSession, location: str, hours: int = 24) -> D
 def implausible_readings(spark: SparkSession, location: str) -> DataFrame:
     """Per user and measure type: implausible or missing readings."""
     return activity.implausible_readings(load_tables(spark, location))
+
+
+def source_quality_report(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    """Rows breaking each data rule in every raw table."""
+    return quality.source_quality_report(load_tables(spark, location), as_of)
+
+
+def quarantine_unparseable_versions(spark: SparkSession, location: str) -> DataFrame:
+    """Users and app reports whose version text cannot be parsed."""
+    return quality.quarantine_unparseable_versions(load_tables(spark, location))
+
+
+def orphan_reference_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Fact rows whose user or photo reference points nowhere."""
+    return quality.orphan_reference_rows(load_tables(spark, location))
+
+
+def dedupe_certificates(spark: SparkSession, location: str) -> DataFrame:
+    """Certificate rows with exact repeats collapsed and counted."""
+    return quality.dedupe_certificates(load_tables(spark, location))
