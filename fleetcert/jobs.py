@@ -15,9 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
 from fleetcert.plans import activity, compliance, coverage, profiles, quality, rollout
+from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
+from fleetcert.sinks.storage import new_folder
 from fleetcert.sources.tables import load_tables
 
 # Reference date used when a job is run without ``as_of``.
@@ -26,6 +29,30 @@ REPORT_DATE = dt.date(2026, 1, 22)
 SERIES_DAYS = 60
 
 
+QUALITY_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("failing_rows", T.LongType()),
+        T.StructField("rows_checked", T.LongType()),
+    ]
+)
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source", T.StringType()),
+        T.StructField("row_id", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+DAILY_CERTIFIED_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("users", T.LongType())])
+CERTIFIED_BY_COUNTRY_SCHEMA = T.StructType(
+    [T.StructField("country", T.StringType()), T.StructField("users_with_certificate", T.LongType())]
+)
+# Run dates of the published certified-users-by-country snapshots.
+SNAPSHOT_DATES = (dt.date(2026, 1, 14), REPORT_DATE)
+
+
 def _series_start(as_of: DateLike) -> dt.date:
     return parse_date(as_of) - dt.timedelta(days=SERIES_DAYS)
 
@@ -294,14 +321,32 @@ def implausible_readings(spark: SparkSession, location: str) -> DataFrame:
     return activity.implausible_readings(load_tables(spark, location))
 
 
-def source_quality_report(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
-    """Rows breaking each data rule in every raw table."""
-    return quality.source_quality_report(load_tables(spark, location), as_of)
+def source_quality_report(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, table: str | None = None
+) -> DataFrame:
+    """Rows breaking each data rule in every raw table.
+
+    With ``table``, the counts are also stored under ``as_of`` in that dated
+    quality table (other dates untouched) and the whole table is returned.
+    """
+    report = quality.source_quality_report(load_tables(spark, location), as_of)
+    if table is None:
+        return report
+    publish_snapshot(report, table, as_of)
+    return read_snapshots(spark, table, QUALITY_SCHEMA)
 
 
-def quarantine_unparseable_versions(spark: SparkSession, location: str) -> DataFrame:
-    """Users and app reports whose version text cannot be parsed."""
-    return quality.quarantine_unparseable_versions(load_tables(spark, location))
+def quarantine_unparseable_versions(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
+    """Users and app reports whose version text cannot be parsed.
+
+    With ``table``, the quarantined rows are written there (replacing an
+    earlier copy) and read back; the reports keep running on the clean rows.
+    """
+    rows = quality.quarantine_unparseable_versions(load_tables(spark, location))
+    if table is None:
+        return rows
+    rows.write.mode("overwrite").parquet(table)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(table)
 
 
 def orphan_reference_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -312,3 +357,36 @@ def orphan_reference_rows(spark: SparkSession, location: str) -> DataFrame:
 def dedupe_certificates(spark: SparkSession, location: str) -> DataFrame:
     """Certificate rows with exact repeats collapsed and counted."""
     return quality.dedupe_certificates(load_tables(spark, location))
+
+
+def export_daily_certified_csv(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, output_root: str | None = None
+) -> DataFrame:
+    """Write the daily certified-user series as one CSV file under ``output_root/as_of``.
+
+    The series has one row per day, so it is gathered into a single ordered
+    file. Rerunning replaces the folder. Returns the file read back with the
+    declared schema. Without ``output_root`` a fresh folder in the shared
+    checkpoint location is used.
+    """
+    folder = dated_folder(output_root or new_folder(spark, "exports/daily_certified_users"), as_of)
+    export_csv(rollout.daily_certified_users(load_tables(spark, location)), folder, single_file=True)
+    return read_csv(spark, folder, DAILY_CERTIFIED_SCHEMA)
+
+
+def publish_report_snapshot(
+    spark: SparkSession,
+    location: str,
+    snapshot_dates: tuple[DateLike, ...] = SNAPSHOT_DATES,
+    table: str | None = None,
+) -> DataFrame:
+    """Store ``certified_users_by_country`` under each run date in a date-partitioned table.
+
+    Each run replaces only its own date, so reruns and restarts leave every
+    date's rows exactly once. Returns the whole table after the runs.
+    """
+    target = table or new_folder(spark, "snapshots/certified_users_by_country")
+    tables = load_tables(spark, location)
+    for day in snapshot_dates:
+        publish_snapshot(coverage.certified_users_by_country(tables), target, day)
+    return read_snapshots(spark, target, CERTIFIED_BY_COUNTRY_SCHEMA)
