@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
-from fleetcert.plans import activity, compliance, coverage, profiles, quality, rollout
+from fleetcert.plans import activity, compliance, coverage, graphs, profiles, quality, rollout
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
 from fleetcert.sinks.storage import new_folder
 from fleetcert.sources.tables import load_tables
@@ -390,3 +390,13 @@ def publish_report_snapshot(
     for day in snapshot_dates:
         publish_snapshot(coverage.certified_users_by_country(tables), target, day)
     return read_snapshots(spark, target, CERTIFIED_BY_COUNTRY_SCHEMA)
+
+
+def device_sharing_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Users connected through shared device numbers, directly or through chains."""
+    return graphs.device_sharing_groups(load_tables(spark, location))
+
+
+def household_components(spark: SparkSession, location: str) -> DataFrame:
+    """Households of users linked by account number or shared device."""
+    return graphs.household_components(load_tables(spark, location))
