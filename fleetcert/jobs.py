@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
-from fleetcert.plans import activity, compliance, coverage, graphs, profiles, quality, rollout
+from fleetcert.plans import activity, approximate, compliance, coverage, graphs, profiles, quality, rollout
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
 from fleetcert.sinks.storage import new_folder
 from fleetcert.sources.tables import load_tables
@@ -400,3 +400,18 @@ def device_sharing_groups(spark: SparkSession, location: str) -> DataFrame:
 def household_components(spark: SparkSession, location: str) -> DataFrame:
     """Households of users linked by account number or shared device."""
     return graphs.household_components(load_tables(spark, location))
+
+
+def approx_daily_certified_users(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated distinct certified users per issue day."""
+    return approximate.approx_daily_certified_users(load_tables(spark, location))
+
+
+def approx_active_users_by_country(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, days: int = 30) -> DataFrame:
+    """Estimated active users per country group."""
+    return approximate.approx_active_users_by_country(load_tables(spark, location), as_of, days)
+
+
+def approx_upload_delay_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate upload delay quantiles per upload day."""
+    return approximate.approx_upload_delay_quantiles(load_tables(spark, location))
