@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 # Characters trimmed from both ends of every version part.
 WHITE_SPACE = " \t\n\r\f\u000b"
-# One trimmed part: empty, or one to nine ASCII digits.
-PART_PATTERN = r"\A[0-9]{0,9}\z"
+# Parseable text: up to four dot parts that are each, around optional white
+# space, empty or at most nine digits. The groups nest so that free text is
+# allowed only after a fourth part ("6.3.2.0.1"), never earlier ("3.5.3-rc1").
+PART = r"\s*[0-9]{0,9}\s*"
+PARSEABLE_PATTERN = rf"\A{PART}(?:\.{PART}(?:\.{PART}(?:\.{PART}(?:\.[\s\S]*)?)?)?)?\z"
 # A strictly numeric version: digit groups joined by single dots, nothing else.
 NUMERIC_VERSION_PATTERN = r"\A[0-9]+(\.[0-9]+)*\z"
 # Weight of parts one to four in the sortable key.
@@ -45,15 +48,17 @@ def version_part(version: Column | str, n: int) -> Column:
 def is_parseable(version: Column | str) -> Column:
     """True when the first four parts are each empty or at most nine digits.
 
-    NULL text gives NULL; callers decide what a missing version means.
+    One anchored regular expression over the whole text; NULL text gives NULL,
+    and callers decide what a missing version means.
     """
-    v = _col(version)
-    checks = [version_part(v, n).rlike(PART_PATTERN) for n in range(1, 5)]
-    return checks[0] & checks[1] & checks[2] & checks[3]
+    return _col(version).rlike(PARSEABLE_PATTERN)
 
 
 def _part_value(version: Column, n: int) -> Column:
-    return F.coalesce(version_part(version, n).try_cast("long"), F.lit(0).cast("long"))
+    # Empty parts are the common case (the fourth part of "6.3.2"); casting
+    # them would take the slow failure path of try_cast, so they map to 0 first.
+    part = version_part(version, n)
+    return F.coalesce(F.when(part != "", part.try_cast("long")), F.lit(0).cast("long"))
 
 
 def version_major(version: Column | str) -> Column:
@@ -86,6 +91,19 @@ def with_version_columns(df: DataFrame, column: str, prefix: str | None = None)
     )
 
 
+def literal_key(text: str) -> int:
+    """The key of a version literal (a policy minimum), by the same rules as ``version_key``.
+
+    Policy minimums are configuration, parsed once on the driver; data rows are
+    always parsed by the column expressions above.
+    """
+    parts = [p.strip(WHITE_SPACE) for p in text.split(".")[:4]]
+    parts += [""] * (4 - len(parts))
+    if not all(p == "" or (p.isascii() and p.isdigit() and len(p) <= 9) for p in parts):
+        raise ValueError(f"not a parseable version: {text!r}")
+    return sum((int(p) if p else 0) * w for p, w in zip(parts, PART_WEIGHTS))
+
+
 @dataclass(frozen=True)
 class VersionPolicy:
     """Minimum app version and minimum firmware version per major line.
@@ -101,17 +119,28 @@ class VersionPolicy:
 
     def app_meeting(self, app_version: Column | str) -> Column:
         """Never NULL: unparseable or missing text does not meet the minimum."""
-        key = version_key(app_version)
-        return F.coalesce(key >= version_key(F.lit(self.app_minimum)), F.lit(False))
+        return self.app_key_meeting(version_key(app_version))
+
+    def app_key_meeting(self, key: Column) -> Column:
+        """``app_meeting`` for an already computed key."""
+        return F.coalesce(key >= F.lit(literal_key(self.app_minimum)), F.lit(False))
 
     def firmware_meeting(self, firmware_version: Column | str) -> Column:
         """Never NULL: missing text, unparseable text and unlisted majors fail."""
         v = _col(firmware_version)
-        major, key = version_major(v), version_key(v)
-        passes = F.lit(False)
+        return self.firmware_key_meeting(version_major(v), version_key(v))
+
+    def firmware_key_meeting(self, major: Column, key: Column) -> Column:
+        """``firmware_meeting`` for an already computed major and key.
+
+        The minimum key of the row's major line comes from a constant map, so
+        the check is one lookup whatever the number of lines.
+        """
+        pairs = []
         for line, minimum in sorted(self.firmware_minimums.items()):
-            passes = passes | ((major == F.lit(line)) & (key >= version_key(F.lit(minimum))))
-        return F.coalesce(passes, F.lit(False))
+            pairs += [F.lit(int(line)).cast("bigint"), F.lit(literal_key(minimum)).cast("bigint")]
+        minimum_key = F.try_element_at(F.create_map(*pairs), major) if pairs else F.lit(None).cast("bigint")
+        return F.coalesce(key >= minimum_key, F.lit(False))
 
 
 # The minimums used by the non-compliance reports.

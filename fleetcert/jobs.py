@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
-from fleetcert.plans import activity, approximate, compliance, coverage, graphs, profiles, quality, rollout
+from fleetcert.plans import activity, approximate, compliance, coverage, forecasting, graphs, profiles, propensity, quality, rollout
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
 from fleetcert.sinks.storage import new_folder
 from fleetcert.sources.tables import load_tables
@@ -415,3 +415,22 @@ def approx_active_users_by_country(spark: SparkSession, location: str, as_of: Da
 def approx_upload_delay_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """Approximate upload delay quantiles per upload day."""
     return approximate.approx_upload_delay_quantiles(load_tables(spark, location))
+
+
+def anomalous_certificate_days(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    """Issue days departing sharply from the trailing level (outages, surges)."""
+    return forecasting.anomalous_certificate_days(load_tables(spark, location), as_of)
+
+
+def rollout_completion_forecast(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, target_share: float = forecasting.TARGET_SHARE
+) -> DataFrame:
+    """Per country group, the projected day a target share of live users is certified."""
+    return forecasting.rollout_completion_forecast(load_tables(spark, location), as_of, target_share)
+
+
+def certificate_uptake_propensity(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, horizon: int = propensity.HORIZON_DAYS
+) -> DataFrame:
+    """Ready, uncertified live users scored by their chance of a certificate within ``horizon`` days."""
+    return propensity.certificate_uptake_propensity(load_tables(spark, location), as_of, horizon)

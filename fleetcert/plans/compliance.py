@@ -13,7 +13,7 @@ builds a profile does not multiply rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcert.functions.dates import DateLike, days_before_midnight, parse_date, to_day, ts_literal
@@ -29,17 +29,29 @@ BASE_COLUMNS = ["user_id", "common_id", "country", "app_version", "firmware_vers
 
 
 def _with_report(live: DataFrame, report: DataFrame) -> DataFrame:
-    """Live users inner-joined to one report row each, keyed as ``user_id``."""
-    rows = report.drop("id")
-    return live.join(rows, live["id"] == rows["user_id"], "inner").drop("id")
+    """Live users inner-joined to one report row each, keyed as ``user_id``.
+
+    Both version texts are parsed on their own side, where there is one row
+    per user, before the join; the checks then compare plain key columns.
+    """
+    rows = report.drop("id").withColumn("_app_key", version_key("app_version"))
+    users = live.withColumns(
+        {"_fw_major": version_major("firmware_version"), "_fw_key": version_key("firmware_version")}
+    )
+    return users.join(rows, users["id"] == rows["user_id"], "inner").drop("id")
+
+
+def _meets_app(policy: VersionPolicy) -> Column:
+    return policy.app_key_meeting(F.col("_app_key"))
+
+
+def _meets_firmware(policy: VersionPolicy) -> Column:
+    return policy.firmware_key_meeting(F.col("_fw_major"), F.col("_fw_key"))
 
 
 def _non_compliant(versioned: DataFrame, policy: VersionPolicy) -> DataFrame:
     flagged = versioned.withColumns(
-        {
-            "app_not_meeting": ~policy.app_meeting("app_version"),
-            "firmware_not_meeting": ~policy.firmware_meeting("firmware_version"),
-        }
+        {"app_not_meeting": ~_meets_app(policy), "firmware_not_meeting": ~_meets_firmware(policy)}
     )
     return flagged.where(F.col("app_not_meeting") | F.col("firmware_not_meeting"))
 
@@ -96,7 +108,7 @@ def compliant_uncertified_users(t: Tables, policy: VersionPolicy = FOUR_PART_POL
     """Live users meeting both minimums (four-part firmware by default) without a certificate."""
     live = without_certificate(live_users_with_country(t.users, t.country), t.user_certificates)
     versioned = _with_report(live, latest_report(t.app_util_info))
-    return versioned.where(policy.app_meeting("app_version") & policy.firmware_meeting("firmware_version")).select(
+    return versioned.where(_meets_app(policy) & _meets_firmware(policy)).select(
         *BASE_COLUMNS,
         F.lit("yes").alias("has_no_certificate"),
         F.lit(True).alias("app_meeting"),
@@ -231,10 +243,15 @@ def days_to_certificate(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> Dat
         .groupBy("user_id")
         .agg(F.min("created_at").alias("first_certificate_at"))
     )
+    # Reduce reports to the first time per user and version text before parsing,
+    # so each distinct version of a user is parsed once, not once per report.
     first_ready = (
-        t.app_util_info.where(F.col("ts").isNotNull() & policy.app_meeting("app_version"))
+        t.app_util_info.where(F.col("ts").isNotNull() & F.col("app_version").isNotNull())
+        .groupBy("user_id", "app_version")
+        .agg(F.min("ts").alias("_first"))
+        .where(policy.app_meeting("app_version"))
         .groupBy("user_id")
-        .agg(F.min("ts").alias("first_ready_at"))
+        .agg(F.min("_first").alias("first_ready_at"))
     )
     return first_cert.join(first_ready, "user_id", "inner").select(
         "user_id",

@@ -25,6 +25,8 @@ CASES = [
     ("6.3.2-beta", None, None),
     ("v6.3.3", None, None),
     ("3.5.3-rc1", None, None),
+    ("1.2.3.4.x y", 1, 1002003004),
+    ("1.2.3x.4", None, None),
     ("1234567890", None, None),
     (None, None, None),
 ]
