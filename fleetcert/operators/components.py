@@ -69,8 +69,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(neighbours.unionByName(centres))
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every component is a star centred on its smallest node.
+
+    With edges stored as ``lo < hi``, that holds exactly when no node is both
+    the smaller end of one edge and the larger end of another, and every larger
+    end has a single edge (one centre per leaf). Both are checked in one grouped
+    count over node ids instead of comparing whole edge sets.
+    """
+    roles = edges.select(F.col("lo").alias("node"), F.lit(1).alias("_as_lo"), F.lit(0).alias("_as_hi")).unionByName(
+        edges.select(F.col("hi").alias("node"), F.lit(0).alias("_as_lo"), F.lit(1).alias("_as_hi"))
+    )
+    counts = roles.groupBy("node").agg(F.sum("_as_lo").alias("_lo"), F.sum("_as_hi").alias("_hi"))
+    return counts.where(((F.col("_lo") > 0) & (F.col("_hi") > 0)) | (F.col("_hi") > 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -81,14 +92,12 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     first, second = edges.columns[:2]
     current = _canonical(edges.select(F.col(first).alias("a"), F.col(second).alias("b"))).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if _same(nxt, current):
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
     # At convergence every component is a star whose centre is its smallest node.
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centres = current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()

@@ -57,3 +57,20 @@ def test_star_edges_link_every_member_to_the_smallest(spark):
 
 def test_no_edges(spark):
     assert components_of(spark, []) == {}
+
+
+def test_star_on_a_larger_centre_is_not_taken_as_settled(spark):
+    # Node 30 is the hub: neither endpoint check alone reveals that 10 and 20 meet there.
+    assert components_of(spark, [(10, 30), (20, 30)]) == {10: 10, 20: 10, 30: 10}
+
+
+def test_many_random_forests_match_union_find(spark):
+    rng = random.Random(23)
+    edges = []
+    for block in range(30):
+        base = block * 1000
+        size = rng.randint(2, 12)
+        nodes = [base + rng.randint(0, 999) for _ in range(size)]
+        edges += [(rng.choice(nodes), rng.choice(nodes)) for _ in range(size)]
+    expected = union_find([e for e in edges if e[0] != e[1]])
+    assert components_of(spark, edges) == expected
