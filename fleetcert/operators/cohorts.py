@@ -50,7 +50,7 @@ def measured_photos(photo_metadata: DataFrame, photo_measures: DataFrame, since=
         photos = photos.where(F.col("create_ts") >= ts_literal(since))
     if until is not None:
         photos = photos.where(F.col("create_ts") < ts_literal(until))
-    measures = photo_measures.select(F.col("photo_metadata_id"))
+    measures = key_set(photo_measures, "photo_metadata_id")
     return photos.join(measures, photos["id"] == measures["photo_metadata_id"], "left_semi")
 
 
@@ -80,13 +80,24 @@ def active_users(users: DataFrame, photo_metadata: DataFrame, photo_measures: Da
 def active_cohort(users: DataFrame, photo_metadata: DataFrame, photo_measures: DataFrame, as_of: DateLike, days: int = 30) -> DataFrame:
     """The users rows of the active users (all user columns kept)."""
     since = days_before_midnight(as_of, days)
-    photos = measured_photos(photo_metadata, photo_measures, since=since).select("user_id")
+    photos = key_set(measured_photos(photo_metadata, photo_measures, since=since), "user_id")
     return live_users(users).join(photos, F.col("id") == photos["user_id"], "left_semi")
 
 
+def key_set(df: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """Distinct non-NULL values of ``column``: the right side of a semi or anti join.
+
+    The distinct runs as a partial aggregate on every map task, so a user with
+    a third of all rows arrives at the join as one row per task instead of
+    crowding a single partition; its output is already partitioned by the key,
+    so the join adds no exchange of its own.
+    """
+    return df.select(F.col(column).alias(name or column)).where(F.col(name or column).isNotNull()).distinct()
+
+
 def certificate_holders(user_certificates: DataFrame) -> DataFrame:
-    """User ids that appear on at least one certificate row (not deduplicated)."""
-    return user_certificates.select("user_id").where(F.col("user_id").isNotNull())
+    """Distinct user ids appearing on at least one certificate row."""
+    return key_set(user_certificates, "user_id")
 
 
 def with_certificate(users: DataFrame, user_certificates: DataFrame, id_col: str = "id") -> DataFrame:

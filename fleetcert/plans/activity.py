@@ -127,8 +127,11 @@ def certificate_cohort_activity(t: Tables, weeks: int = COHORT_WEEKS) -> DataFra
         .groupBy("user_id")
         .agg(F.trunc(to_day(F.min("created_at")), "week").alias("cohort_week"))
     )
-    photos = measured_photos(t.photo_metadata, t.photo_measures).select(
-        "user_id", F.trunc(to_day("create_ts"), "week").alias("photo_week")
+    # One row per user and week before the join, so heavy users do not crowd a partition.
+    photos = (
+        measured_photos(t.photo_metadata, t.photo_measures)
+        .select("user_id", F.trunc(to_day("create_ts"), "week").alias("photo_week"))
+        .distinct()
     )
     offset = (F.datediff(F.col("photo_week"), F.col("cohort_week")) / 7).cast("int")
     activity = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetcert.functions.dates import DateLike, days_before_midnight, parse_date, to_day, ts_literal
 from fleetcert.functions.labels import classify_platform
 from fleetcert.functions.versions import FOUR_PART_POLICY, STRICT_POLICY, VersionPolicy, version_key, version_major
-from fleetcert.operators.cohorts import live_users, live_users_with_country, without_certificate
+from fleetcert.operators.cohorts import key_set, live_users, live_users_with_country, without_certificate
 from fleetcert.operators.latest import latest_per_key
 from fleetcert.operators.roles import account_roles
 from fleetcert.plans.profiles import latest_device, latest_numeric_report, latest_report, photo_usage
@@ -131,7 +131,7 @@ def policy_disagreement_users(
 
 def users_without_app_report(t: Tables) -> DataFrame:
     """Live users with no versioned app report, and how many reports they sent at all."""
-    versioned = t.app_util_info.where(F.col("app_version").isNotNull()).select("user_id")
+    versioned = key_set(t.app_util_info.where(F.col("app_version").isNotNull()), "user_id")
     live = live_users_with_country(t.users, t.country)
     missing = live.join(versioned, live["id"] == versioned["user_id"], "left_anti")
     reports = t.app_util_info.groupBy("user_id").agg(F.count(F.lit(1)).alias("reports"))
