@@ -62,6 +62,11 @@ def cert_status_by_country(spark: SparkSession, location: str) -> DataFrame:
     return coverage.cert_status_by_country(load_tables(spark, location))
 
 
+def status_by_country_distinct_users(spark: SparkSession, location: str) -> DataFrame:
+    """``cert_status_by_country`` counting each certified user once."""
+    return coverage.status_by_country_distinct_users(load_tables(spark, location))
+
+
 def cert_status_by_country_active(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, days: int = 30) -> DataFrame:
     """``cert_status_by_country`` for users with a measured photo in the lookback."""
     return coverage.cert_status_by_country_active(load_tables(spark, location), as_of, days)
@@ -217,6 +222,16 @@ def non_compliant_profiles_with_usage(spark: SparkSession, location: str) -> Dat
     return compliance.non_compliant_profiles_with_usage(load_tables(spark, location))
 
 
+def certified_but_non_compliant(spark: SparkSession, location: str) -> DataFrame:
+    """Certified live users whose latest app or firmware is below the minimum."""
+    return compliance.certified_but_non_compliant(load_tables(spark, location))
+
+
+def compliance_drift_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Per day, live users whose app reports crossed the app minimum, in each direction."""
+    return compliance.compliance_drift_daily(load_tables(spark, location))
+
+
 def compliant_uncertified_users(spark: SparkSession, location: str) -> DataFrame:
     """Live users meeting both minimums who hold no certificate."""
     return compliance.compliant_uncertified_users(load_tables(spark, location))

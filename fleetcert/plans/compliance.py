@@ -22,6 +22,7 @@ from fleetcert.functions.versions import FOUR_PART_POLICY, STRICT_POLICY, Versio
 from fleetcert.operators.cohorts import key_set, live_users, live_users_with_country, without_certificate
 from fleetcert.operators.latest import latest_per_key
 from fleetcert.operators.roles import account_roles
+from fleetcert.operators.sequences import with_previous
 from fleetcert.plans.profiles import latest_device, latest_numeric_report, latest_report, photo_usage
 from fleetcert.sources.tables import Tables
 
@@ -104,6 +105,57 @@ def non_compliant_profiles_with_usage(t: Tables, policy: VersionPolicy = STRICT_
     )
 
 
+def certified_but_non_compliant(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> DataFrame:
+    """Certified live users whose latest app or firmware is below the minimum, with last issue time.
+
+    Certificates are reduced to one row per user (partial aggregate before the
+    shuffle) so the join to the flagged users stays one-to-one.
+    """
+    certified = (
+        t.user_certificates.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.max("created_at").alias("last_certificate_at"))
+    )
+    versioned = _with_report(live_users_with_country(t.users, t.country), latest_report(t.app_util_info))
+    return (
+        _non_compliant(versioned, policy)
+        .join(certified, "user_id", "inner")
+        .select(*BASE_COLUMNS, "app_not_meeting", "firmware_not_meeting", "last_certificate_at")
+    )
+
+
+def compliance_drift_daily(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> DataFrame:
+    """Per day, live users whose app reports crossed the app minimum, in each direction.
+
+    Each versioned report is compared with the user's previous one (by time,
+    then report id). A user counts in ``became_non_compliant`` on a day when a
+    report there moved them from meeting to missing the minimum, and in
+    ``became_compliant`` when one moved them back; a sudden rise of the first
+    points at a bad release. Pairs are formed with users split into hourly
+    buckets, and the live-user filter runs on the small per-user-day result.
+    """
+    reports = t.app_util_info.where(F.col("ts").isNotNull() & F.col("app_version").isNotNull()).select(
+        "user_id", "ts", "id", "app_version", policy.app_meeting("app_version").alias("meets")
+    )
+    paired = with_previous(
+        reports, "user_id", ["ts", "id", "app_version"], "meets", F.date_trunc("hour", F.col("ts"))
+    )
+    changed = paired.where(F.col("meets") != F.col("previous_meets"))
+    per_user_day = changed.groupBy("user_id", to_day("ts").alias("day")).agg(
+        F.bool_or(~F.col("meets")).alias("lost"), F.bool_or(F.col("meets")).alias("regained")
+    )
+    live = live_users(t.users).select(F.col("id").alias("user_id"))
+    return (
+        per_user_day.join(live, "user_id", "left_semi")
+        .groupBy("day")
+        .agg(
+            F.count_if("lost").cast("bigint").alias("became_non_compliant"),
+            F.count_if("regained").cast("bigint").alias("became_compliant"),
+        )
+        .orderBy("day")
+    )
+
+
 def compliant_uncertified_users(t: Tables, policy: VersionPolicy = FOUR_PART_POLICY) -> DataFrame:
     """Live users meeting both minimums (four-part firmware by default) without a certificate."""
     live = without_certificate(live_users_with_country(t.users, t.country), t.user_certificates)

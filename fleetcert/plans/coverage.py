@@ -39,17 +39,22 @@ def certificate_rows_per_user(user_certificates: DataFrame) -> DataFrame:
     )
 
 
-def status_by_country(cohort: DataFrame, country: DataFrame, user_certificates: DataFrame) -> DataFrame:
+def status_by_country(
+    cohort: DataFrame, country: DataFrame, user_certificates: DataFrame, distinct_users: bool = False
+) -> DataFrame:
     """Certificate status per country group for the users in ``cohort``.
 
     Certificates are reduced to one count per user before the join, so the
-    join is one-to-one and its shuffle carries one row per user.
+    join is one-to-one and its shuffle carries one row per user. ``updated``
+    sums certificate rows, or counts certified users once with
+    ``distinct_users``.
     """
     users = with_country(cohort.select("id", "country_id"), country)
     per_user = certificate_rows_per_user(user_certificates)
     joined = users.join(per_user, users["id"] == per_user["user_id"], "left")
+    updated = F.count("certificate_rows") if distinct_users else F.coalesce(F.sum("certificate_rows"), F.lit(0))
     grouped = joined.groupBy(country_group("country").alias("country")).agg(
-        F.coalesce(F.sum("certificate_rows"), F.lit(0)).cast("bigint").alias("updated"),
+        updated.cast("bigint").alias("updated"),
         F.count_if(F.col("certificate_rows").isNull()).cast("bigint").alias("not_updated"),
     )
     grouped = grouped.withColumn("total", F.col("updated") + F.col("not_updated"))
@@ -66,6 +71,15 @@ def cert_status_by_country(t: Tables) -> DataFrame:
     return status_by_country(live_users(t.users), t.country, t.user_certificates)
 
 
+def status_by_country_distinct_users(t: Tables) -> DataFrame:
+    """``cert_status_by_country`` with each certified user counted once.
+
+    Re-issued and duplicate certificate rows no longer inflate ``updated``, so
+    ``total`` equals the number of live users in the group.
+    """
+    return status_by_country(live_users(t.users), t.country, t.user_certificates, distinct_users=True)
+
+
 def cert_status_by_country_active(t: Tables, as_of: DateLike, days: int = 30) -> DataFrame:
     """``cert_status_by_country`` for users active at ``as_of``."""
     cohort = active_cohort(t.users, t.photo_metadata, t.photo_measures, as_of, days)
