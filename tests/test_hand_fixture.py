@@ -184,3 +184,62 @@ def test_no_live_users_gives_lone_total_row(spark, t):
     assert rows(coverage.certified_users_by_country_with_total(empty)) == [("Total", None)]
     got = [r[1:] for r in rows(rollout.rollout_progress(empty, AS_OF))]
     assert got == [(0, 0, 0)] * 5
+
+
+def test_status_by_country_distinct_users_counts_each_user_once(t):
+    # User 1's three certificate rows count once, so totals equal live users.
+    assert rows(coverage.status_by_country_distinct_users(t)) == [
+        ("Germany", 1, 1, 2),
+        ("Thailand", 1, 2, 3),
+        ("Unknown", 0, 1, 1),
+        ("Total", 2, 4, 6),
+    ]
+
+
+def test_certified_but_non_compliant(t):
+    # User 3's latest versioned report is the empty text, which never meets the minimum.
+    got = [
+        (r.user_id, r.app_version, r.app_not_meeting, r.firmware_not_meeting, r.last_certificate_at)
+        for r in compliance.certified_but_non_compliant(t).collect()
+    ]
+    assert got == [(3, "", True, False, ts("2026-01-04 12:00:00"))]
+
+
+DRIFT_REPORTS = [
+    # user 1 crosses the minimum four times; two crossings share a day and
+    # one pair straddles an hour boundary.
+    (1, 1, "6.3.2", "iOS", ts("2026-01-01 10:00:00")),
+    (2, 1, "6.3.1", "iOS", ts("2026-01-01 11:30:00")),
+    (3, 1, "6.4.0", "iOS", ts("2026-01-01 11:45:00")),
+    (4, 1, "bad", "iOS", ts("2026-01-02 09:00:00")),
+    (5, 1, None, "iOS", ts("2026-01-02 10:00:00")),
+    (6, 1, "6.3.2", "iOS", ts("2026-01-03 10:00:00")),
+    # user 2 is deleted, so the crossing does not count.
+    (7, 2, "6.3.1", "iOS", ts("2026-01-01 10:00:00")),
+    (8, 2, "6.3.3", "iOS", ts("2026-01-02 10:00:00")),
+    # user 3 has one report, user 4 never crosses.
+    (9, 3, "6.3.1", "iOS", ts("2026-01-01 10:00:00")),
+    (10, 4, "6.3.1", "iOS", ts("2026-01-01 10:00:00")),
+    (11, 4, "6.3.1", "iOS", ts("2026-01-05 10:00:00")),
+    # user 5 has two reports at the same time, ordered by report id, and a
+    # report without a time, which is left out.
+    (12, 5, "6.3.2", "iOS", ts("2026-01-03 23:00:00")),
+    (20, 5, "6.3.1", "iOS", ts("2026-01-04 08:00:00")),
+    (21, 5, "6.3.2", "iOS", ts("2026-01-04 08:00:00")),
+    (22, 5, "1.0", "iOS", None),
+]
+
+
+def test_compliance_drift_daily(spark):
+    users = [(i, None, 1, ts("2025-12-01 00:00:00") if i == 2 else None, "3.5.3") for i in range(1, 6)]
+    frames = {
+        "users": spark.createDataFrame(users, SCHEMAS["users"]),
+        "app_util_info": spark.createDataFrame(DRIFT_REPORTS, SCHEMAS["app_util_info"]),
+    }
+    drift = compliance.compliance_drift_daily(tables_from_frames(spark, frames))
+    assert rows(drift) == [
+        (dt.date(2026, 1, 1), 1, 1),
+        (dt.date(2026, 1, 2), 1, 0),
+        (dt.date(2026, 1, 3), 0, 1),
+        (dt.date(2026, 1, 4), 1, 1),
+    ]
