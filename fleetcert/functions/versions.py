@@ -54,23 +54,31 @@ def is_parseable(version: Column | str) -> Column:
     return _col(version).rlike(PARSEABLE_PATTERN)
 
 
-def _part_value(version: Column, n: int) -> Column:
+def _number(part: Column) -> Column:
     # Empty parts are the common case (the fourth part of "6.3.2"); casting
     # them would take the slow failure path of try_cast, so they map to 0 first.
-    part = version_part(version, n)
-    return F.coalesce(F.when(part != "", part.try_cast("long")), F.lit(0).cast("long"))
+    trimmed = F.btrim(F.coalesce(part, F.lit("")), F.lit(WHITE_SPACE))
+    return F.coalesce(F.when(trimmed != "", trimmed.try_cast("long")), F.lit(0).cast("long"))
 
 
 def version_major(version: Column | str) -> Column:
     """The first part as a number for parseable text, else NULL."""
     v = _col(version)
-    return F.when(is_parseable(v), _part_value(v, 1))
+    return F.when(is_parseable(v), _number(F.split_part(v, F.lit("."), F.lit(1))))
 
 
 def version_key(version: Column | str) -> Column:
-    """The sortable key for parseable text, else NULL."""
+    """The sortable key for parseable text, else NULL.
+
+    The text is split once (at most five pieces, the fifth holding whatever
+    follows the fourth part); the four parts are read from that one array,
+    which the code generator evaluates once per row.
+    """
     v = _col(version)
-    weighted = [_part_value(v, n) * F.lit(w) for n, w in enumerate(PART_WEIGHTS, start=1)]
+    pieces = F.split(v, r"\.", len(PART_WEIGHTS) + 1)
+    weighted = [
+        _number(F.try_element_at(pieces, F.lit(n))) * F.lit(w) for n, w in enumerate(PART_WEIGHTS, start=1)
+    ]
     return F.when(is_parseable(v), weighted[0] + weighted[1] + weighted[2] + weighted[3])
 
 
