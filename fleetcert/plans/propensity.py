@@ -163,8 +163,8 @@ def certificate_uptake_propensity(
     population = features_at(t, current, scoring_at, policy)
     snapshot = features_at(t, ready_uncertified_at(t, training_at, policy), training_at, policy)
     training = with_labels(t, snapshot, training_at, scoring_at).cache()
-    positives = training.agg(F.sum("label")).first()[0] or 0.0
-    if positives == 0.0 or positives == training.count():
+    positives, rows = training.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.count(F.lit(1))).first()
+    if positives == 0.0 or positives == rows:
         scored = population.withColumn("score", F.lit(float(positives > 0)))
     else:
         scored = score(fit_model(training), population)
