@@ -22,16 +22,19 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, buc
     Rows are ordered by ``order`` (which must be unique per key and must sort
     consistently with ``bucket``); the first row of a key gets NULL.
     """
-    bucketed = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order)
+    # Key and bucket are wrapped in one-field structs, which are never NULL and
+    # compare NULL fields as equal, so rows without a key (or bucket) still form
+    # one series and still meet their carry in the equi-join below.
+    bucketed = df.withColumns({"_key": F.struct(F.col(key).alias("k")), "_bucket": F.struct(bucket.alias("b"))})
+    in_bucket = Window.partitionBy("_key", "_bucket").orderBy(*order)
     paired = bucketed.withColumns(
         {"_prev": F.lag(value).over(in_bucket), "_first": F.row_number().over(in_bucket) == 1}
     )
-    last = bucketed.groupBy(key, "_bucket").agg(F.max(F.struct(*order, value)).alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    carry = last.select(key, "_bucket", F.lag(F.col(f"_last.{value}")).over(by_bucket).alias("_carry"))
+    last = bucketed.groupBy("_key", "_bucket").agg(F.max(F.struct(*order, value)).alias("_last"))
+    by_bucket = Window.partitionBy("_key").orderBy("_bucket")
+    carry = last.select("_key", "_bucket", F.lag(F.col(f"_last.{value}")).over(by_bucket).alias("_carry"))
     return (
-        paired.join(carry, [key, "_bucket"], "left")
+        paired.join(carry, ["_key", "_bucket"], "left")
         .withColumn(f"previous_{value}", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
-        .drop("_bucket", "_prev", "_first", "_carry")
+        .drop("_key", "_bucket", "_prev", "_first", "_carry")
     )
