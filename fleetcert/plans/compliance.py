@@ -134,7 +134,10 @@ def compliance_drift_daily(t: Tables, policy: VersionPolicy = STRICT_POLICY) ->
     points at a bad release. Pairs are formed with users split into hourly
     buckets, and the live-user filter runs on the small per-user-day result.
     """
-    reports = t.app_util_info.where(F.col("ts").isNotNull() & F.col("app_version").isNotNull()).select(
+    # Reports without a user can never belong to a live user; they are dropped before pairing.
+    reports = t.app_util_info.where(
+        F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("app_version").isNotNull()
+    ).select(
         "user_id", "ts", "id", "app_version", policy.app_meeting("app_version").alias("meets")
     )
     paired = with_previous(
