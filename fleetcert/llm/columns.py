@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def fresh(df: DataFrame, *names: str) -> list[str]:
@@ -21,11 +22,21 @@ def fresh(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
-def words_of(text):
+def words_of(text: Column) -> Column:
     """The words of a text column; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
 
 
+def word_count(text: Column) -> Column:
+    """How many words a text column has; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0))
+
+
+def remainder(key: Column, of: int) -> Column:
+    """A repeatable split of the rows: crc32 of the key as text, modulo ``of``."""
+    return F.pmod(F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")), F.lit(of))
+
+
 def read(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One stored table as it lies at ``{location}/{name}.parquet``."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
