@@ -10,20 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcert.llm import chat_format, decontaminate, language_id, main_text, personal_data, quality_rules, source_mix
-from fleetcert.llm.columns import read, remainder
+from fleetcert.llm import chat_format, decontaminate, language_id, main_text, near_duplicates, personal_data, quality_rules, source_mix
+from fleetcert.llm.columns import bound, read, remainder
 
 
 def rule_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Counts and the quality verdict for every document."""
-    counts = quality_rules.measure(read(spark, location, "documents").select("doc_id", "text"))
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return counts.select(
-        "doc_id",
-        *(F.col(f"measures.{name}").alias(name) for name in names),
-        quality_rules.base_failed().alias("base_failed"),
-        quality_rules.verdict().alias("kept"),
-    )
+
+    def judged(counts: Column) -> Column:
+        return F.struct(
+            *(counts[name].alias(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+            quality_rules.base_failed(counts).alias("base_failed"),
+            quality_rules.verdict(counts).alias("kept"),
+        )
+
+    docs = read(spark, location, "documents")
+    return docs.select("doc_id", bound(quality_rules.measures(F.col("text")), judged).alias("found")).select("doc_id", "found.*")
 
 
 def source_shares(spark: SparkSession, location: str) -> DataFrame:
@@ -102,3 +104,8 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every web page."""
     pages = main_text.extract(read(spark, location, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The near-duplicate class of every document and how many documents it is linked to."""
+    return near_duplicates.classes(read(spark, location, "documents")).drop("digest", "first")

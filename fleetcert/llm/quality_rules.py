@@ -1,10 +1,10 @@
 """Rule-based quality filter: one table of thresholds, one Spark projection.
 
-``measure`` computes counts over each whole text (words, symbols, stop words,
+``measures`` computes counts over each whole text (words, symbols, stop words,
 repeated lines, repeated eight-word windows). ``verdict`` compiles a table of
 ``Rule`` thresholds on ratios of those counts into a single boolean column.
 Everything is built from Spark SQL expressions, so the filter is a narrow,
-shuffle-free projection over the table.
+shuffle-free projection over the table; ``bound`` makes each step run once.
 
 Repeated windows are found by hashing every window of the text to 64 bits and
 sorting the hashes together with their positions, which stays ``n log n`` for
@@ -19,10 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcert.llm.columns import fresh, words_of
+from fleetcert.llm.columns import bound, words_of
 
 WINDOW_WORDS = 8
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
@@ -75,52 +75,57 @@ def _repeated_words(windows: Column) -> Column:
     return F.aggregate(covered, F.lit(0), lambda total, n: total + n)
 
 
-def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
-    """Add the struct column ``into`` holding the counts named in ``MEASURES``.
-
-    A null or empty text has zero everywhere. Rows are kept as they are, repeats
-    included; ``into`` replaces a column of that name.
-    """
-    words, windows = fresh(docs.withColumn(into, F.lit(None)), "words", "windows")
-    body = F.coalesce(F.col(text), F.lit(""))
-    n_words = F.size(words)
-    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    hashed = F.when(
-        n_words >= WINDOW_WORDS,
-        F.transform(
-            F.sequence(F.lit(1), n_words - (WINDOW_WORDS - 1)),
-            lambda i: F.xxhash64(F.slice(F.col(words), i, WINDOW_WORDS)),
-        ),
-    ).otherwise(F.array().cast("array<bigint>"))
-    repeated = F.size(F.array_distinct(windows)) < F.size(windows)
+def _windows(words: Column) -> Column:
+    """A hash per window of eight words, built from those of one, two and four; none for shorter texts."""
+
+    def doubled(hashes: Column, step: int) -> Column:
+        return F.zip_with(hashes, F.slice(hashes, step + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
+
+    hashed = bound(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda one: bound(doubled(one, 1), lambda two: bound(doubled(two, 2), lambda four: doubled(four, 4))),
+    )
+    return F.slice(hashed, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
+
+
+def _counts(body: Column, words: Column, lines: Column) -> Column:
+    def repeats(windows: Column) -> Column:
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), _repeated_words(windows)).otherwise(0)
+
     counts = {
-        "n_words": n_words,
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.length(body) - F.length(F.translate(body, SYMBOLS, "")),
+        "n_words": F.size(words),
+        "word_chars": F.aggregate(words, F.lit(0), lambda total, w: total + F.length(w)),
+        "n_symbols": F.regexp_count(body, F.lit(SYMBOL)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(repeated, _repeated_words(F.col(windows))).otherwise(0),
+        "n_repeat_words": bound(_windows(words), repeats),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
         "n_lines": F.size(lines),
     }
-    return (
-        docs.withColumn(words, words_of(F.col(text)))
-        .withColumn(windows, hashed)
-        .withColumn(into, F.struct(*(counts[m].cast("bigint").alias(m) for m in MEASURES)))
-        .drop(words, windows)
-    )
+    return F.struct(*(counts[m].cast("bigint").alias(m) for m in MEASURES))
+
+
+def measures(text: Column) -> Column:
+    """The counts named in ``MEASURES`` as a struct; zero everywhere for a null or empty text."""
+    body = F.coalesce(text, F.lit(""))
+
+    def count(words: Column) -> Column:
+        lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+        return bound(lines, lambda found: _counts(body, words, found))
+
+    return bound(words_of(text), count)
 
 
-def base_failed(counts: str = "measures") -> Column:
+def base_failed(counts: Column) -> Column:
     """True for texts that are too short or mostly repeat themselves."""
-    n, repeated = F.col(f"{counts}.n_words"), F.col(f"{counts}.n_repeat_words")
+    n, repeated = counts["n_words"], counts["n_repeat_words"]
     return (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
 
 
-def verdict(rules: Sequence[Rule] = RULES, counts: str = "measures") -> Column:
+def verdict(counts: Column, rules: Sequence[Rule] = RULES) -> Column:
     """True for texts that pass the base limits and every rule of the table."""
     passed = ~base_failed(counts)
     for rule in rules:
-        count, per = F.col(f"{counts}.{rule.count}"), F.col(f"{counts}.{rule.per}")
+        count, per = counts[rule.count], counts[rule.per]
         if rule.low > 0:
             passed &= count >= rule.low * per
         if rule.high < float("inf"):
@@ -129,6 +134,5 @@ def verdict(rules: Sequence[Rule] = RULES, counts: str = "measures") -> Column:
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows whose text passes, with the columns of ``docs`` unchanged."""
-    (counts,) = fresh(docs, "measures")
-    return measure(docs, text, counts).where(verdict(rules, counts)).drop(counts)
+    """The rows whose text passes, unchanged; repeated rows are judged alike."""
+    return docs.where(bound(measures(F.col(text)), lambda counts: verdict(counts, rules)))
