@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcert.llm import chat_format, decontaminate, language_id, main_text, near_duplicates, personal_data, quality_rules, source_mix
+from fleetcert.llm import chat_format, decontaminate, language_id, main_text, near_duplicates, personal_data, quality_rules, shared_passages, source_mix
 from fleetcert.llm.columns import bound, read, remainder
 
 
@@ -109,3 +109,8 @@ def page_texts(spark: SparkSession, location: str) -> DataFrame:
 def similar_documents(spark: SparkSession, location: str) -> DataFrame:
     """The near-duplicate class of every document and how many documents it is linked to."""
     return near_duplicates.classes(read(spark, location, "documents")).drop("digest", "first")
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return shared_passages.find(read(spark, location, "documents"))
