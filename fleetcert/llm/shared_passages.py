@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcert.llm.arrow_words import lists, pieces, runs, shingles, word_hashes
+from fleetcert.llm.arrow_words import lists, mixed, pieces, runs, shingles, word_hashes
 from fleetcert.sinks.storage import new_folder
 
 SEED_WORDS, WINDOW = 6, 14
@@ -155,6 +155,10 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
                 codes, bounds = shingles(words, first, SEED_WORDS)
                 at = seeds(codes)
                 owner = np.searchsorted(bounds, at, "right") - 1
+                # A seed counts once per document, where it first occurs.
+                own_seed = mixed(codes[at] + mixed(owner.astype(np.uint64)))
+                once = np.sort(np.unique(own_seed, return_index=True)[1])
+                at, owner = at[once], owner[once]
                 place = (at - bounds[owner]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({"seed": codes[at].view(np.int64), "doc": piece.column("doc").take(pa.array(owner)), "at": place})
 
