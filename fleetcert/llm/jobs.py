@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcert.llm import chat_format, decontaminate, language_id, main_text, near_duplicates, personal_data, quality_rules, shared_passages, source_mix
+from fleetcert.llm import chat_format, decontaminate, language_id, main_text, near_duplicates, personal_data, quality_rules, shared_passages, source_mix, text_likelihood
 from fleetcert.llm.columns import bound, read, remainder
 
 
@@ -114,3 +114,10 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has too."""
     return shared_passages.find(read(spark, location, "documents"))
+
+
+def text_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How probable every document is by a byte model of six sevenths of them, and by word counts."""
+    docs = read(spark, location, "documents").select("doc_id", "text")
+    scored = text_likelihood.score(docs.withColumn("learn", remainder(F.col("doc_id"), 7) != 2), "learn")
+    return scored.withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")
