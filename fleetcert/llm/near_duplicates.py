@@ -29,7 +29,7 @@ from fleetcert.operators.components import connected_components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 TREES, DEPTH = 20, 10
-RECALL = 0.995
+RECALL = 0.999
 BLOCK = 1024
 
 _VOCABULARY = 4096
