@@ -5,12 +5,14 @@
                            [--show N] [--csv FOLDER] [--parquet FOLDER]
 
 Parameters are passed to the job as keyword arguments (dates as ISO text,
-whole numbers as integers).
+whole numbers as integers, minimum versions as ``policy=6.3.2,2.5.3,3.5.3``).
+Reports that look back from a date do so from today unless ``as_of`` is given.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -65,6 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     for item in args.param:
         key, _, text = item.partition("=")
         params[key] = _value(text)
+    if "as_of" in inspect.signature(getattr(jobs, args.report)).parameters:
+        params.setdefault("as_of", dt.date.today())
     spark = SparkSession.builder.appName(f"fleetcert-{args.report}").getOrCreate()
     df = getattr(jobs, args.report)(spark, args.location, **params)
     if args.csv:

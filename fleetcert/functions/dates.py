@@ -29,8 +29,8 @@ def parse_date(value: DateLike) -> dt.date:
 
 
 def optional_date(value: DateLike | None, default: dt.date) -> dt.date:
-    """A bound that may be left out: NULL, ``''`` and ``'0'`` select the default."""
-    if value is None or (isinstance(value, str) and value.strip() in ("", "0")):
+    """A bound that may be left out: NULL, ``''``, ``0`` and ``'0'`` select the default."""
+    if value is None or value == 0 or (isinstance(value, str) and value.strip() in ("", "0")):
         return default
     return parse_date(value)
 

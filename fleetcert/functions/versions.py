@@ -125,6 +125,12 @@ class VersionPolicy:
         default_factory=lambda: MappingProxyType({2: "2.5.3", 3: "3.5.3"})
     )
 
+    @classmethod
+    def parse(cls, text: str) -> VersionPolicy:
+        """A policy from text: the app minimum, then one firmware minimum per major line, as ``6.3.2,2.5.3,3.5.3``."""
+        app, *firmware = (part.strip() for part in text.split(","))
+        return cls(app, MappingProxyType({literal_key(minimum) // PART_WEIGHTS[0]: minimum for minimum in firmware}))
+
     def app_meeting(self, app_version: Column | str) -> Column:
         """Never NULL: unparseable or missing text does not meet the minimum."""
         return self.app_key_meeting(version_key(app_version))

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
+from fleetcert.functions.versions import FOUR_PART_POLICY, STRICT_POLICY, VersionPolicy
 from fleetcert.plans import activity, approximate, compliance, coverage, forecasting, graphs, profiles, propensity, quality, rollout
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
-from fleetcert.sinks.storage import new_folder
+from fleetcert.sinks.storage import kept_folder, new_folder
 from fleetcert.sources.tables import load_tables
 
 # Reference date used when a job is run without ``as_of``.
@@ -49,17 +50,42 @@ DAILY_CERTIFIED_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.St
 CERTIFIED_BY_COUNTRY_SCHEMA = T.StructType(
     [T.StructField("country", T.StringType()), T.StructField("users_with_certificate", T.LongType())]
 )
-# Run dates of the published certified-users-by-country snapshots.
-SNAPSHOT_DATES = (dt.date(2026, 1, 14), REPORT_DATE)
+# Run dates of the published certified-users-by-country snapshots; the first one was run again.
+SNAPSHOT_DATES = (dt.date(2026, 1, 14), REPORT_DATE, dt.date(2026, 1, 14))
+
+
+# Minimum versions as a policy, or as text: ``6.3.2,2.5.3,3.5.3``.
+Policy = VersionPolicy | str
+
+
+def _policy(policy: Policy) -> VersionPolicy:
+    return VersionPolicy.parse(policy) if isinstance(policy, str) else policy
+
+
+def _exported(report: DataFrame, name: str, root: str | None, run_date: DateLike | None = None) -> DataFrame:
+    """The rows of a report, computed once, after writing them as CSV with a header."""
+    rows = report.checkpoint()
+    folder = root or kept_folder(report.sparkSession, f"exports/{name}")
+    export_csv(rows, dated_folder(folder, run_date) if run_date else folder)
+    return rows
+
+
+def _published(report: DataFrame, name: str, table: str | None, run_date: DateLike) -> DataFrame:
+    """The rows of a report, computed once, after storing them under the run date in a dated table."""
+    rows = report.checkpoint()
+    publish_snapshot(rows, table or kept_folder(report.sparkSession, f"dated/{name}"), run_date)
+    return rows
 
 
 def _series_start(as_of: DateLike) -> dt.date:
     return parse_date(as_of) - dt.timedelta(days=SERIES_DAYS)
 
 
-def cert_status_by_country(spark: SparkSession, location: str) -> DataFrame:
-    """Certificate rows and uncertified users per country group, with a Total row."""
-    return coverage.cert_status_by_country(load_tables(spark, location))
+def cert_status_by_country(
+    spark: SparkSession, location: str, output_root: str | None = None
+) -> DataFrame:
+    """Certificate rows and uncertified users per country group, with a Total row; also exported as CSV."""
+    return _exported(coverage.cert_status_by_country(load_tables(spark, location)), "cert_status_by_country", output_root)
 
 
 def status_by_country_distinct_users(spark: SparkSession, location: str) -> DataFrame:
@@ -72,9 +98,11 @@ def cert_status_by_country_active(spark: SparkSession, location: str, as_of: Dat
     return coverage.cert_status_by_country_active(load_tables(spark, location), as_of, days)
 
 
-def certified_users_by_country(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct certified live users per country group."""
-    return coverage.certified_users_by_country(load_tables(spark, location))
+def certified_users_by_country(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, output_root: str | None = None
+) -> DataFrame:
+    """Distinct certified live users per country group; also exported as CSV, in a folder named by the run date."""
+    return _exported(coverage.certified_users_by_country(load_tables(spark, location)), "certified_users_by_country", output_root, as_of)
 
 
 def certified_users_by_country_with_total(spark: SparkSession, location: str) -> DataFrame:
@@ -82,9 +110,11 @@ def certified_users_by_country_with_total(spark: SparkSession, location: str) ->
     return coverage.certified_users_by_country_with_total(load_tables(spark, location))
 
 
-def uncertified_users_by_country(spark: SparkSession, location: str) -> DataFrame:
-    """Live users without a certificate per country group."""
-    return coverage.uncertified_users_by_country(load_tables(spark, location))
+def uncertified_users_by_country(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, output_root: str | None = None
+) -> DataFrame:
+    """Live users without a certificate per country group; also exported as CSV, in a folder named by the run date."""
+    return _exported(coverage.uncertified_users_by_country(load_tables(spark, location)), "uncertified_users_by_country", output_root, as_of)
 
 
 def uncertified_users_last_procedure(spark: SparkSession, location: str) -> DataFrame:
@@ -92,9 +122,11 @@ def uncertified_users_last_procedure(spark: SparkSession, location: str) -> Data
     return coverage.uncertified_users_last_procedure(load_tables(spark, location))
 
 
-def daily_certified_users(spark: SparkSession, location: str) -> DataFrame:
-    """Distinct certified users per issue day over all history."""
-    return rollout.daily_certified_users(load_tables(spark, location))
+def daily_certified_users(
+    spark: SparkSession, location: str, output_root: str | None = None
+) -> DataFrame:
+    """Distinct certified users per issue day over all history; also exported as CSV."""
+    return _exported(rollout.daily_certified_users(load_tables(spark, location)), "daily_certified_users", output_root)
 
 
 def certificate_histogram_since(spark: SparkSession, location: str, since: DateLike = rollout.HISTOGRAM_SINCE) -> DataFrame:
@@ -114,10 +146,10 @@ def certificate_counts_in_window(
 
 
 def rollout_progress(
-    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, start: DateLike = rollout.PROGRESS_START
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, start: DateLike = rollout.PROGRESS_START, table: str | None = None
 ) -> DataFrame:
-    """Daily new and cumulative certificate rows of live users, and the remainder."""
-    return rollout.rollout_progress(load_tables(spark, location), as_of, start)
+    """Daily new and cumulative certificate rows of live users, and the remainder; kept as a dated dashboard table."""
+    return _published(rollout.rollout_progress(load_tables(spark, location), as_of, start), "rollout_progress", table, as_of)
 
 
 def rollout_progress_active(
@@ -126,9 +158,10 @@ def rollout_progress_active(
     as_of: DateLike = REPORT_DATE,
     start: DateLike = rollout.PROGRESS_START,
     days: int = 30,
+    table: str | None = None,
 ) -> DataFrame:
-    """``rollout_progress`` for the users active at ``as_of``."""
-    return rollout.rollout_progress_active(load_tables(spark, location), as_of, start, days)
+    """``rollout_progress`` for the users active at ``as_of``; kept as a dated dashboard table."""
+    return _published(rollout.rollout_progress_active(load_tables(spark, location), as_of, start, days), "rollout_progress_active", table, as_of)
 
 
 def certificate_calendar(
@@ -207,19 +240,21 @@ def shared_device_numbers(spark: SparkSession, location: str) -> DataFrame:
     return profiles.shared_device_numbers(load_tables(spark, location))
 
 
-def non_compliant_users(spark: SparkSession, location: str) -> DataFrame:
-    """Live users below the app or firmware minimum, with flags."""
-    return compliance.non_compliant_users(load_tables(spark, location))
+def non_compliant_users(
+    spark: SparkSession, location: str, policy: Policy = STRICT_POLICY, output_root: str | None = None
+) -> DataFrame:
+    """Live users below the app or firmware minimum, with flags; also exported as CSV."""
+    return _exported(compliance.non_compliant_users(load_tables(spark, location), _policy(policy)), "non_compliant_users", output_root)
 
 
-def non_compliant_profiles(spark: SparkSession, location: str) -> DataFrame:
+def non_compliant_profiles(spark: SparkSession, location: str, policy: Policy = STRICT_POLICY) -> DataFrame:
     """Non-compliant live users with platform, device number and role."""
-    return compliance.non_compliant_profiles(load_tables(spark, location))
+    return compliance.non_compliant_profiles(load_tables(spark, location), _policy(policy))
 
 
-def non_compliant_profiles_with_usage(spark: SparkSession, location: str) -> DataFrame:
+def non_compliant_profiles_with_usage(spark: SparkSession, location: str, policy: Policy = STRICT_POLICY) -> DataFrame:
     """Non-compliant profiles with last photo date and procedures."""
-    return compliance.non_compliant_profiles_with_usage(load_tables(spark, location))
+    return compliance.non_compliant_profiles_with_usage(load_tables(spark, location), _policy(policy))
 
 
 def certified_but_non_compliant(spark: SparkSession, location: str) -> DataFrame:
@@ -232,9 +267,11 @@ def compliance_drift_daily(spark: SparkSession, location: str) -> DataFrame:
     return compliance.compliance_drift_daily(load_tables(spark, location))
 
 
-def compliant_uncertified_users(spark: SparkSession, location: str) -> DataFrame:
-    """Live users meeting both minimums who hold no certificate."""
-    return compliance.compliant_uncertified_users(load_tables(spark, location))
+def compliant_uncertified_users(
+    spark: SparkSession, location: str, policy: Policy = FOUR_PART_POLICY, as_of: DateLike = REPORT_DATE, output_root: str | None = None
+) -> DataFrame:
+    """Live users meeting both minimums who hold no certificate; also exported as CSV, in a folder named by the run date."""
+    return _exported(compliance.compliant_uncertified_users(load_tables(spark, location), _policy(policy)), "compliant_uncertified_users", output_root, as_of)
 
 
 def policy_disagreement_users(spark: SparkSession, location: str) -> DataFrame:
@@ -247,14 +284,14 @@ def users_without_app_report(spark: SparkSession, location: str) -> DataFrame:
     return compliance.users_without_app_report(load_tables(spark, location))
 
 
-def firmware_policy_check(spark: SparkSession, location: str) -> DataFrame:
+def firmware_policy_check(spark: SparkSession, location: str, policy: Policy = STRICT_POLICY) -> DataFrame:
     """Firmware compliance flag of every live user."""
-    return compliance.firmware_policy_check(load_tables(spark, location))
+    return compliance.firmware_policy_check(load_tables(spark, location), _policy(policy))
 
 
-def app_version_distribution(spark: SparkSession, location: str) -> DataFrame:
+def app_version_distribution(spark: SparkSession, location: str, policy: Policy = STRICT_POLICY) -> DataFrame:
     """Live users per country and latest app version."""
-    return compliance.app_version_distribution(load_tables(spark, location))
+    return compliance.app_version_distribution(load_tables(spark, location), _policy(policy))
 
 
 def firmware_distribution_by_country(spark: SparkSession, location: str) -> DataFrame:
@@ -277,9 +314,9 @@ def certificate_coverage_by_account(spark: SparkSession, location: str) -> DataF
     return compliance.certificate_coverage_by_account(load_tables(spark, location))
 
 
-def days_to_certificate(spark: SparkSession, location: str) -> DataFrame:
+def days_to_certificate(spark: SparkSession, location: str, policy: Policy = STRICT_POLICY) -> DataFrame:
     """Days from first compliant app report to first certificate."""
-    return compliance.days_to_certificate(load_tables(spark, location))
+    return compliance.days_to_certificate(load_tables(spark, location), _policy(policy))
 
 
 def active_users(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, days: int = 30) -> DataFrame:
@@ -305,10 +342,10 @@ def daily_active_users_rolling(
 
 
 def app_upgrade_adoption_daily(
-    spark: SparkSession, location: str, start: DateLike | None = None, end: DateLike = REPORT_DATE
+    spark: SparkSession, location: str, start: DateLike | None = None, end: DateLike = REPORT_DATE, policy: Policy = STRICT_POLICY
 ) -> DataFrame:
     """Per day: reporting users and those on an app version meeting the minimum."""
-    return activity.app_upgrade_adoption_daily(load_tables(spark, location), start or _series_start(end), end)
+    return activity.app_upgrade_adoption_daily(load_tables(spark, location), start or _series_start(end), end, _policy(policy))
 
 
 def certificate_cohort_activity(spark: SparkSession, location: str) -> DataFrame:
@@ -339,29 +376,18 @@ def implausible_readings(spark: SparkSession, location: str) -> DataFrame:
 def source_quality_report(
     spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, table: str | None = None
 ) -> DataFrame:
-    """Rows breaking each data rule in every raw table.
-
-    With ``table``, the counts are also stored under ``as_of`` in that dated
-    quality table (other dates untouched) and the whole table is returned.
-    """
-    report = quality.source_quality_report(load_tables(spark, location), as_of)
-    if table is None:
-        return report
-    publish_snapshot(report, table, as_of)
-    return read_snapshots(spark, table, QUALITY_SCHEMA)
+    """Rows breaking each data rule in every raw table; kept under ``as_of`` in a dated quality table."""
+    return _published(quality.source_quality_report(load_tables(spark, location), as_of), "source_quality", table, as_of)
 
 
 def quarantine_unparseable_versions(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
-    """Users and app reports whose version text cannot be parsed.
+    """Users and app reports whose version text cannot be parsed, written to a table of their own.
 
-    With ``table``, the quarantined rows are written there (replacing an
-    earlier copy) and read back; the reports keep running on the clean rows.
+    ``quality.without_unparseable`` gives the reports the clean rows.
     """
-    rows = quality.quarantine_unparseable_versions(load_tables(spark, location))
-    if table is None:
-        return rows
-    rows.write.mode("overwrite").parquet(table)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(table)
+    target = table or kept_folder(spark, "quarantine/unparseable_versions")
+    quality.quarantine_unparseable_versions(load_tables(spark, location)).write.mode("overwrite").parquet(target)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(target)
 
 
 def orphan_reference_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -381,10 +407,10 @@ def export_daily_certified_csv(
 
     The series has one row per day, so it is gathered into a single ordered
     file. Rerunning replaces the folder. Returns the file read back with the
-    declared schema. Without ``output_root`` a fresh folder in the shared
-    checkpoint location is used.
+    declared schema. Without ``output_root`` it lies in the
+    shared checkpoint location.
     """
-    folder = dated_folder(output_root or new_folder(spark, "exports/daily_certified_users"), as_of)
+    folder = dated_folder(output_root or kept_folder(spark, "exports/daily_series"), as_of)
     export_csv(rollout.daily_certified_users(load_tables(spark, location)), folder, single_file=True)
     return read_csv(spark, folder, DAILY_CERTIFIED_SCHEMA)
 

@@ -20,9 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rounds after which an unconverged run is reported as an error.
-MAX_ROUNDS = 200
-
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Edges ``lo, hi`` linking every member of a group to its smallest member."""
@@ -84,7 +81,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return counts.where(((F.col("_lo") > 0) & (F.col("_hi") > 0)) | (F.col("_hi") > 1)).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: every node on an edge and the smallest node of its component.
 
     ``edges`` has two columns of node ids (any names); direction, duplicates and
@@ -92,12 +89,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """
     first, second = edges.columns[:2]
     current = _canonical(edges.select(F.col(first).alias("a"), F.col(second).alias("b"))).checkpoint()
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint()
-        rounds += 1
     # At convergence every component is a star whose centre is its smallest node.
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     centres = current.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()

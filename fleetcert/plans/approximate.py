@@ -36,10 +36,10 @@ def approx_daily_certified_users(t: Tables, rsd: float = DISTINCT_RSD) -> DataFr
 def approx_active_users_by_country(t: Tables, as_of: DateLike, days: int = 30, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated active users per country group; each measured photo votes for its user.
 
-    The exact report deduplicates users before counting; here the photos go
-    straight into per-label sketches, saving the distinct shuffle.
+    Photos are reduced to their users before the join, on the map side first, so
+    a user with very many photos is one row there.
     """
-    photos = measured_photos(t.photo_metadata, t.photo_measures, since=days_before_midnight(as_of, days)).select("user_id")
+    photos = measured_photos(t.photo_metadata, t.photo_measures, since=days_before_midnight(as_of, days)).select("user_id").distinct()
     live = with_country(live_users(t.users).select("id", "country_id"), t.country).select(
         F.col("id").alias("user_id"), country_group("country").alias("country")
     )

@@ -87,6 +87,10 @@ def anomalous_certificate_days(
     ).orderBy("date")
 
 
+# A pace that needs more days than this (ten years) says nothing about a date.
+HORIZON_DAYS = 3650
+
+
 def rollout_completion_forecast(
     t: Tables, as_of: DateLike, target_share: float = TARGET_SHARE, trend_days: int = TREND_DAYS
 ) -> DataFrame:
@@ -96,7 +100,8 @@ def rollout_completion_forecast(
     before ``as_of``. The pace is the number of users newly certified in the
     ``trend_days`` days up to ``as_of``, per day; the remaining users needed to
     reach the target are divided by it. Groups already at the target are
-    ``reached``; groups with no recent pace are ``stalled`` and get no date.
+    ``reached``; groups with no recent pace are ``stalled`` and those that would
+    take longer than ``HORIZON_DAYS`` are ``distant``; neither gets a date.
     """
     day = parse_date(as_of)
     live = with_country(live_users(t.users).select("id", "country_id"), t.country).select(
@@ -114,7 +119,7 @@ def rollout_completion_forecast(
     rate = F.col("_recent") / F.lit(float(trend_days))
     # Whole days to cover the remaining users at the recent pace, in exact integer arithmetic.
     recent_users = F.col("_recent").cast("bigint")
-    days_left = F.try_divide(F.col("users_to_target") * F.lit(trend_days) + recent_users - 1, recent_users).cast("bigint").cast("int")
+    days_left = F.try_divide(F.col("users_to_target") * F.lit(trend_days) + recent_users - 1, recent_users).cast("bigint")
     return (
         stats.withColumns(
             {
@@ -127,6 +132,7 @@ def rollout_completion_forecast(
         .withColumns(
             {
                 "status": F.when(F.col("users_to_target") == 0, F.lit("reached"))
+                .when(days_left > HORIZON_DAYS, F.lit("distant"))
                 .when(F.col("daily_rate") > 0, F.lit("forecast"))
                 .otherwise(F.lit("stalled")),
             }
@@ -134,7 +140,7 @@ def rollout_completion_forecast(
         .withColumn(
             "forecast_date",
             F.when(F.col("status") == "reached", F.lit(day))
-            .when(F.col("status") == "forecast", F.date_add(F.lit(day), days_left)),
+            .when(F.col("status") == "forecast", F.date_add(F.lit(day), days_left.cast("int"))),
         )
         .select(
             "country",

@@ -150,6 +150,11 @@ def clean_users(t: Tables) -> DataFrame:
     return t.users.where(F.col("firmware_version").isNull() | is_parseable("firmware_version"))
 
 
+def without_unparseable(t: Tables) -> Tables:
+    """The same tables without the quarantined users and app reports, for any report."""
+    return t.with_table("users", clean_users(t)).with_table("app_util_info", clean_app_reports(t))
+
+
 def _orphans(table: str, df: DataFrame, ref_col: str, keys: DataFrame) -> DataFrame:
     refs = df.select(F.col(ref_col).alias("missing_id")).where(F.col("missing_id").isNotNull())
     counted = refs.groupBy("missing_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -36,7 +36,9 @@ SELECT country, CAST(live_users AS BIGINT) AS live_users, CAST(certified_users A
        certified_share, CAST(daily_rate AS DOUBLE) AS daily_rate, CAST(target_share AS DOUBLE) AS target_share,
        CAST(users_to_target AS BIGINT) AS users_to_target,
        CASE WHEN users_to_target = 0 THEN DATE '2026-01-22'
-            WHEN daily_rate > 0 THEN CAST(DATE '2026-01-22' + CAST((users_to_target * 14 + recent - 1) // recent AS INTEGER) AS DATE)
+            WHEN daily_rate > 0 AND (users_to_target * 14 + recent - 1) // recent <= 3650 THEN CAST(DATE '2026-01-22' + CAST((users_to_target * 14 + recent - 1) // recent AS INTEGER) AS DATE)
        END AS forecast_date,
-       CASE WHEN users_to_target = 0 THEN 'reached' WHEN daily_rate > 0 THEN 'forecast' ELSE 'stalled' END AS status
+       CASE WHEN users_to_target = 0 THEN 'reached'
+            WHEN daily_rate > 0 AND (users_to_target * 14 + recent - 1) // recent > 3650 THEN 'distant'
+            WHEN daily_rate > 0 THEN 'forecast' ELSE 'stalled' END AS status
 FROM shaped

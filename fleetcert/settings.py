@@ -14,13 +14,8 @@ import math
 ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
 # Bytes of Parquet read per scan task.
 SCAN_PARTITION_BYTES = 512 * 1024 * 1024
-# Bounds of the initial shuffle partition count. Every map task writes one
-# block per reduce partition, so the count also multiplies shuffle metadata and
-# fetch requests; past a few tens of thousands that overhead outweighs smaller
-# partitions, and the largest exchange carries far less than the raw input once
-# columns are pruned and aggregates are combined before the shuffle.
+# Least initial shuffle partition count, for small inputs.
 MIN_SHUFFLE_PARTITIONS = 200
-MAX_SHUFFLE_PARTITIONS = 30_000
 
 
 def cluster_settings(input_bytes: int, checkpoint_dir: str) -> dict[str, str]:
@@ -31,14 +26,15 @@ def cluster_settings(input_bytes: int, checkpoint_dir: str) -> dict[str, str]:
       partitions of sort-merge joins (a user holding a large share of rows).
     - The initial shuffle partition count is sized so that the largest
       exchange (at most the size of the input) lands near the advisory
-      partition size, between 200 and 30,000; coalescing then shrinks it for
-      small stages.
+      partition size, whatever the volume; coalescing then shrinks it for
+      small stages. Pass the size of the largest exchange instead of the input
+      where column pruning makes it much smaller.
     - Streams keep their state in RocksDB, off the JVM heap.
     - ``spark.checkpoint.dir`` must be shared storage: reliable checkpoints,
       exports and stream state default to folders under it.
     """
     wanted = math.ceil(input_bytes / ADVISORY_PARTITION_BYTES)
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(MIN_SHUFFLE_PARTITIONS, wanted))
+    partitions = max(MIN_SHUFFLE_PARTITIONS, wanted)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -2,10 +2,9 @@
 
 ``export_csv`` writes a report as CSV text with a header and ISO dates into a
 folder; rerunning replaces the folder. ``publish_snapshot`` keeps one copy of a
-report per run date in a Parquet table partitioned by that date: dynamic
-partition overwrite replaces only the run's own date, and because Spark stages
-the new files and swaps them in at commit, a run stopped midway leaves the
-previous rows of that date in place and a rerun writes them exactly once.
+report per run date in a Parquet table partitioned by that date. A run writes
+straight to its date's partition, so an empty report empties it, other dates
+are never touched, and a rerun after a stop leaves the date's rows exactly once.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
@@ -58,16 +56,9 @@ SNAPSHOT_COLUMN = "snapshot_date"
 def publish_snapshot(df: DataFrame, table: str, snapshot_date: DateLike, column: str = SNAPSHOT_COLUMN) -> None:
     """Store ``df`` under ``snapshot_date`` in a table partitioned by that date.
 
-    Only that date's partition is replaced; other dates stay untouched.
+    Only that date's partition is replaced, also by a report without rows.
     """
-    day = parse_date(snapshot_date)
-    (
-        df.withColumn(column, F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(table)
-    )
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{column}={parse_date(snapshot_date).isoformat()}")
 
 
 def read_snapshots(spark: SparkSession, table: str, schema: T.StructType, column: str = SNAPSHOT_COLUMN) -> DataFrame:

@@ -21,6 +21,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def kept_folder(spark: SparkSession, purpose: str) -> str:
+    """The same folder under the shared folder on every run, for results that replace the last ones."""
+    return f"{shared_dir(spark)}/fleetcert/{purpose}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared folder, one per call."""
     return f"{shared_dir(spark)}/fleetcert/{purpose}/{uuid.uuid4().hex}"

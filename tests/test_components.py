@@ -74,3 +74,8 @@ def test_many_random_forests_match_union_find(spark):
         edges += [(rng.choice(nodes), rng.choice(nodes)) for _ in range(size)]
     expected = union_find([e for e in edges if e[0] != e[1]])
     assert components_of(spark, edges) == expected
+
+
+def test_a_long_chain_converges(spark):
+    edges = spark.range(3000).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(edges).select("component").distinct().collect() == [(0,)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fleetcert.settings import MAX_SHUFFLE_PARTITIONS, MIN_SHUFFLE_PARTITIONS, cluster_settings
+from fleetcert.settings import MIN_SHUFFLE_PARTITIONS, cluster_settings
 
 GIB = 2**30
 TIB = 2**40
@@ -12,10 +12,10 @@ def partitions(input_bytes):
     return int(cluster_settings(input_bytes, "/shared/checkpoints")["spark.sql.shuffle.partitions"])
 
 
-def test_shuffle_partitions_follow_the_input_within_bounds():
+def test_shuffle_partitions_follow_the_input_without_a_ceiling():
     assert partitions(1 * GIB) == MIN_SHUFFLE_PARTITIONS
     assert partitions(1 * TIB) == 4096
-    assert partitions(100 * TIB) == MAX_SHUFFLE_PARTITIONS
+    assert partitions(100 * TIB) == 409_600
 
 
 def test_settings_keep_adaptive_execution_and_the_shared_folder():

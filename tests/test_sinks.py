@@ -8,7 +8,7 @@ import os
 
 from fleetcert import jobs
 from fleetcert.plans import coverage
-from fleetcert.sinks.exports import publish_snapshot, read_snapshots
+from fleetcert.sinks.exports import publish_snapshot, read_csv, read_snapshots
 from fleetcert.sinks.storage import new_folder
 from fleetcert.sources.tables import load_tables
 
@@ -54,7 +54,37 @@ def test_quality_table_keeps_other_dates(spark, data_dir):
     location = str(data_dir / "sf0.001")
     table = new_folder(spark, "test-quality")
     jobs.source_quality_report(spark, location, as_of="2026-01-21", table=table)
-    back = jobs.source_quality_report(spark, location, as_of="2026-01-22", table=table)
+    jobs.source_quality_report(spark, location, as_of="2026-01-22", table=table)
+    back = read_snapshots(spark, table, jobs.QUALITY_SCHEMA)
     days = {r.snapshot_date for r in back.select("snapshot_date").distinct().collect()}
     assert days == {dt.date(2026, 1, 21), dt.date(2026, 1, 22)}
     assert back.count() == 2 * 22
+
+
+def test_an_empty_rerun_empties_its_date(spark):
+    table = new_folder(spark, "test-empty-rerun")
+    report = spark.createDataFrame([("Italy", 3)], jobs.CERTIFIED_BY_COUNTRY_SCHEMA)
+    publish_snapshot(report, table, "2026-01-14")
+    publish_snapshot(report, table, "2026-01-22")
+    publish_snapshot(report.limit(0), table, "2026-01-14")
+    back = read_snapshots(spark, table, jobs.CERTIFIED_BY_COUNTRY_SCHEMA).collect()
+    assert [tuple(r) for r in back] == [(dt.date(2026, 1, 22), "Italy", 3)]
+
+
+def test_reports_write_the_rows_they_return(spark, data_dir, tmp_path):
+    location, root = str(data_dir / "sf0.001"), str(tmp_path / "exports")
+    rows = jobs.certified_users_by_country(spark, location, as_of="2026-01-22", output_root=root)
+    written = read_csv(spark, f"{root}/2026-01-22", jobs.CERTIFIED_BY_COUNTRY_SCHEMA)
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+    table = str(tmp_path / "progress")
+    series = jobs.rollout_progress(spark, location, as_of="2026-01-22", table=table)
+    kept = read_snapshots(spark, table, series.schema).drop("snapshot_date")
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, series.collect()))
+
+
+def test_minimum_versions_are_a_parameter(spark, data_dir, tmp_path):
+    location, root = str(data_dir / "sf0.001"), str(tmp_path / "exports")
+    assert jobs.non_compliant_users(spark, location, policy="0,0,1,2,3,4", output_root=root).where("app_not_meeting").count() < (
+        jobs.non_compliant_users(spark, location, policy="9.9.9,9.9", output_root=root).where("app_not_meeting").count()
+    )
