@@ -50,7 +50,7 @@ RULES = (
     Rule("mean word length", "word_chars", "n_words", low=2.0, high=15.0),
     Rule("symbols per word", "n_symbols", "n_words", high=0.2),
     Rule("share of stop words", "n_stop_words", "n_words", low=0.02),
-    Rule("share of repeated lines", "n_dup_lines", "n_lines", high=0.3),
+    Rule("share of repeated lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
