@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
 from fleetcert.functions.versions import FOUR_PART_POLICY, STRICT_POLICY, VersionPolicy
-from fleetcert.plans import activity, approximate, compliance, coverage, forecasting, graphs, profiles, propensity, quality, rollout
+from fleetcert.plans import activity, approximate, certificates, compliance, coverage, erasure, forecasting, graphs, profiles, propensity, quality, rollout
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
 from fleetcert.sinks.storage import kept_folder, new_folder
 from fleetcert.sources.tables import load_tables
@@ -50,6 +50,16 @@ DAILY_CERTIFIED_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.St
 CERTIFIED_BY_COUNTRY_SCHEMA = T.StructType(
     [T.StructField("country", T.StringType()), T.StructField("users_with_certificate", T.LongType())]
 )
+RUN_SCHEMA = T.StructType(
+    [T.StructField("report", T.StringType()), T.StructField("run_date", T.DateType()), T.StructField("rows", T.LongType())]
+)
+ERASURE_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("removed_rows", T.LongType()),
+        T.StructField("kept_rows", T.LongType()),
+    ]
+)
 # Run dates of the published certified-users-by-country snapshots; the first one was run again.
 SNAPSHOT_DATES = (dt.date(2026, 1, 14), REPORT_DATE, dt.date(2026, 1, 14))
 
@@ -190,6 +200,21 @@ def repeat_certificate_users(spark: SparkSession, location: str) -> DataFrame:
     return rollout.repeat_certificate_users(load_tables(spark, location))
 
 
+def certificate_reissue_intervals(spark: SparkSession, location: str) -> DataFrame:
+    """Time between consecutive certificate rows of each user; zero for repeated rows."""
+    return certificates.certificate_reissue_intervals(load_tables(spark, location))
+
+
+def lapsed_certificate_users(spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE) -> DataFrame:
+    """Live users whose certificates have all been revoked or expired, to be certified again."""
+    return certificates.lapsed_certificate_users(load_tables(spark, location), as_of)
+
+
+def versions_at_certification(spark: SparkSession, location: str) -> DataFrame:
+    """Which app and firmware versions were in use when certificates were issued."""
+    return certificates.versions_at_certification(load_tables(spark, location))
+
+
 def latest_app_report(spark: SparkSession, location: str) -> DataFrame:
     """Every user's newest app report carrying a version."""
     return profiles.latest_app_report(load_tables(spark, location))
@@ -289,6 +314,11 @@ def firmware_policy_check(spark: SparkSession, location: str, policy: Policy = S
     return compliance.firmware_policy_check(load_tables(spark, location), _policy(policy))
 
 
+def device_firmware_compliance(spark: SparkSession, location: str, policy: Policy = STRICT_POLICY) -> DataFrame:
+    """Firmware verdict on every live user's last synced device and on the version stored with the user."""
+    return compliance.device_firmware_compliance(load_tables(spark, location), _policy(policy))
+
+
 def app_version_distribution(spark: SparkSession, location: str, policy: Policy = STRICT_POLICY) -> DataFrame:
     """Live users per country and latest app version."""
     return compliance.app_version_distribution(load_tables(spark, location), _policy(policy))
@@ -475,3 +505,67 @@ def certificate_uptake_propensity(
 ) -> DataFrame:
     """Ready, uncertified live users scored by their chance of a certificate within ``horizon`` days."""
     return propensity.certificate_uptake_propensity(load_tables(spark, location), as_of, horizon)
+
+
+def daily_report_run(
+    spark: SparkSession,
+    location: str,
+    as_of: DateLike = REPORT_DATE,
+    progress_start: DateLike = rollout.PROGRESS_START,
+    histogram_since: DateLike = rollout.HISTOGRAM_SINCE,
+    window_start: DateLike | None = None,
+    policy: Policy = STRICT_POLICY,
+    ready_policy: Policy = FOUR_PART_POLICY,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Export every dashboard report of one date as CSV, and list the reports with their rows.
+
+    Each report goes to ``output_root/<report>/<date>``; a rerun replaces that
+    date's exports only. ``ready_policy`` holds the minimums of the ready but
+    uncertified users, ``policy`` those of the other compliance reports.
+    """
+    t, day, minimums = load_tables(spark, location), parse_date(as_of), _policy(policy)
+    reports = {
+        "cert_status_by_country": coverage.cert_status_by_country(t),
+        "cert_status_by_country_active": coverage.cert_status_by_country_active(t, day),
+        "certified_users_by_country": coverage.certified_users_by_country(t),
+        "certified_users_by_country_with_total": coverage.certified_users_by_country_with_total(t),
+        "uncertified_users_by_country": coverage.uncertified_users_by_country(t),
+        "uncertified_users_last_procedure": coverage.uncertified_users_last_procedure(t),
+        "daily_certified_users": rollout.daily_certified_users(t),
+        "certificate_histogram_since": rollout.certificate_histogram_since(t, histogram_since),
+        "certificate_counts_in_window": rollout.certificate_counts_in_window(t, day, window_start),
+        "rollout_progress": rollout.rollout_progress(t, day, progress_start),
+        "rollout_progress_active": rollout.rollout_progress_active(t, day, progress_start),
+        "non_compliant_users": compliance.non_compliant_users(t, minimums),
+        "non_compliant_profiles": compliance.non_compliant_profiles(t, minimums),
+        "non_compliant_profiles_with_usage": compliance.non_compliant_profiles_with_usage(t, minimums),
+        "compliant_uncertified_users": compliance.compliant_uncertified_users(t, _policy(ready_policy)),
+    }
+    root = (output_root or kept_folder(spark, "exports/daily_run")).rstrip("/")
+    written = []
+    for name, report in reports.items():
+        folder = dated_folder(f"{root}/{name}", day)
+        export_csv(report, folder)
+        # Version texts may hold line breaks, so records are counted, not lines.
+        records = spark.read.schema(report.schema).option("header", True).option("multiLine", True).csv(folder)
+        written.append((name, day, records.count()))
+    return spark.createDataFrame(written, RUN_SCHEMA)
+
+
+def erase_deleted_users(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, output_root: str | None = None
+) -> DataFrame:
+    """Write every table without the data of deleted users, and count the rows removed and kept.
+
+    The tables land as ``output_root/<table>.parquet``, which must not be
+    ``location``; the source tables are left for their owner to replace.
+    """
+    t = load_tables(spark, location)
+    root = (output_root or new_folder(spark, "erased")).rstrip("/")
+    counts = []
+    for name, kept in erasure.without_deleted_users(t, as_of).items():
+        kept.write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+        left = spark.read.schema(kept.schema).parquet(f"{root}/{name}.parquet").count()
+        counts.append((name, t.table(name).count() - left, left))
+    return spark.createDataFrame(counts, ERASURE_SCHEMA)

@@ -1,4 +1,4 @@
-"""Consecutive rows per key, with hot keys split across tasks.
+"""Consecutive rows and last events per key, with hot keys split across tasks.
 
 A plain ``lag`` window partitioned by key sorts all of a key's rows in one
 task; one monitoring account can hold a tenth of a table or more. Here every
@@ -38,3 +38,26 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], value: str, buc
         .withColumn(f"previous_{value}", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev")))
         .drop("_key", "_bucket", "_prev", "_first", "_carry")
     )
+
+
+def with_last_event(
+    points: DataFrame, events: DataFrame, key: str, at: str, order: Sequence[str], value: str, unit: str = "hour"
+) -> DataFrame:
+    """``points`` with ``value`` of the key's last event at or before the time ``at``; NULL if there is none.
+
+    ``order`` names the event's time and what breaks ties; these, keys and
+    ``at`` must not be NULL. Points and events meet inside one ``unit`` of time,
+    and what came before it is carried over from a summary per unit.
+    """
+    event = F.struct(*order, value)
+    asked = points.select(key, at, F.struct(*points.columns).alias("_point"), F.lit(None).alias("_event"))
+    seen = events.select(key, F.col(order[0]).alias(at), F.lit(None).alias("_point"), event.alias("_event"))
+    both = asked.unionByName(seen).withColumn("_unit", F.date_trunc(unit, at))
+    # Events at the very time of a point are its peers and count.
+    so_far = Window.partitionBy(key, "_unit").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(key).orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        both.groupBy(key, "_unit").agg(F.max("_event").alias("_last")).withColumn("_carry", F.max("_last").over(earlier)).drop("_last")
+    )
+    found = both.withColumn("_inside", F.max("_event").over(so_far)).where(F.col("_point").isNotNull())
+    return found.join(carry, [key, "_unit"]).select("_point.*", F.coalesce("_inside", "_carry")[value].alias(value))

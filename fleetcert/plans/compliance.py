@@ -209,6 +209,19 @@ def firmware_policy_check(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> D
     )
 
 
+def device_firmware_compliance(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> DataFrame:
+    """Firmware verdict on every live user's last synced device, next to that on the version stored with the user."""
+    owners = t.device.select(F.col("id").alias("device_id"), "user_id")
+    syncs = t.device_sync.where(F.col("firmware_version").isNotNull()).join(owners, "device_id")
+    latest = latest_per_key(syncs, "user_id", ["sync_ts", "id"], ["device_id", "firmware_version"]).drop("id")
+    live = live_users(t.users).select(F.col("id").alias("user_id"), F.col("firmware_version").alias("recorded_version"))
+    return latest.join(live, "user_id").select(
+        *("user_id", "device_id", "firmware_version", "sync_ts", "recorded_version"),
+        policy.firmware_meeting("firmware_version").alias("device_meeting"),
+        policy.firmware_meeting("recorded_version").alias("recorded_meeting"),
+    )
+
+
 def app_version_distribution(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> DataFrame:
     """Live users per country and latest app version text, with whether it meets the minimum."""
     versioned = _with_report(live_users_with_country(t.users, t.country), latest_report(t.app_util_info))

@@ -1,4 +1,4 @@
-"""Declared schemas of the eight raw tables.
+"""Declared schemas of the raw tables.
 
 Schemas are never inferred: a dotted version such as ``1.10`` must stay text,
 and timestamps carry no zone (``TIMESTAMP_NTZ``), so no session time zone can
@@ -32,6 +32,14 @@ USER_CERTIFICATES = _schema(
     ("created_at", T.TimestampNTZType()),
 )
 
+CERTIFICATE_LOG = _schema(
+    ("id", T.LongType()),
+    ("certificate_id", T.LongType()),
+    ("user_id", T.LongType()),
+    ("status", T.StringType()),
+    ("ts", T.TimestampNTZType()),
+)
+
 APP_UTIL_INFO = _schema(
     ("id", T.LongType()),
     ("user_id", T.LongType()),
@@ -47,6 +55,13 @@ DEVICE = _schema(
     ("update_ts", T.TimestampNTZType()),
 )
 
+DEVICE_SYNC = _schema(
+    ("id", T.LongType()),
+    ("device_id", T.LongType()),
+    ("firmware_version", T.StringType()),
+    ("sync_ts", T.TimestampNTZType()),
+)
+
 PHOTO_METADATA = _schema(
     ("id", T.LongType()),
     ("user_id", T.LongType()),
@@ -61,6 +76,11 @@ PHOTO_MEASURES = _schema(
     ("value", T.DoubleType()),
 )
 
+MEASURE_ARRIVAL = _schema(
+    ("photo_metadata_id", T.LongType()),
+    ("arrive_ts", T.TimestampNTZType()),
+)
+
 MEASURE_PROCEDURE = _schema(
     ("user_id", T.LongType()),
     ("procedure_date", T.TimestampNTZType()),
@@ -70,9 +90,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "users": USERS,
     "country": COUNTRY,
     "user_certificates": USER_CERTIFICATES,
+    "certificate_log": CERTIFICATE_LOG,
     "app_util_info": APP_UTIL_INFO,
     "device": DEVICE,
+    "device_sync": DEVICE_SYNC,
     "photo_metadata": PHOTO_METADATA,
     "photo_measures": PHOTO_MEASURES,
+    "measure_arrival": MEASURE_ARRIVAL,
     "measure_procedure": MEASURE_PROCEDURE,
 }

@@ -1,6 +1,6 @@
 """The bundle of raw tables that every report reads.
 
-``load_tables`` binds a location to the eight tables without reading them:
+``load_tables`` binds a location to the raw tables without reading them:
 each table is scanned lazily, with its declared schema, the first time a report
 uses it. Catalyst then prunes the columns and pushes the filters of each report
 into the Parquet scan.
@@ -57,6 +57,10 @@ class Tables:
     def user_certificates(self) -> DataFrame:
         return self.table("user_certificates")
 
+    @property
+    def certificate_log(self) -> DataFrame:
+        return self.table("certificate_log")
+
     @property
     def app_util_info(self) -> DataFrame:
         return self.table("app_util_info")
@@ -65,6 +69,10 @@ class Tables:
     def device(self) -> DataFrame:
         return self.table("device")
 
+    @property
+    def device_sync(self) -> DataFrame:
+        return self.table("device_sync")
+
     @property
     def photo_metadata(self) -> DataFrame:
         return self.table("photo_metadata")
@@ -73,6 +81,10 @@ class Tables:
     def photo_measures(self) -> DataFrame:
         return self.table("photo_measures")
 
+    @property
+    def measure_arrival(self) -> DataFrame:
+        return self.table("measure_arrival")
+
     @property
     def measure_procedure(self) -> DataFrame:
         return self.table("measure_procedure")

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from fleetcert.operators.sequences import with_previous
+from fleetcert.operators.sequences import with_last_event, with_previous
 
 START = dt.datetime(2026, 1, 1)
 
@@ -57,3 +57,13 @@ def test_previous_with_one_bucket_per_key(spark):
     paired = with_previous(df, "k", ["ts", "id"], "v", F.lit(0))
     got = {r.id: r.previous_v for r in paired.select("id", "previous_v").collect()}
     assert got == expected_previous(rows)
+
+
+def test_last_event_matches_walk(spark):
+    events, points = built_rows(3), [(k, START + dt.timedelta(minutes=m), m) for k in (1, 2, 3, 4) for m in range(0, 2900, 173)]
+    asked = spark.createDataFrame(points, "k bigint, at timestamp, m int")
+    seen = spark.createDataFrame([e for e in events if e[0]], "k bigint, ts timestamp, id bigint, v int")
+    got = {(r.k, r.m): r.v for r in with_last_event(asked, seen, "k", "at", ["ts", "id"], "v").collect()}
+    assert got == {
+        (k, m): max(((ts, i, v) for own, ts, i, v in events if own == k and ts <= at), default=(None,) * 3)[2] for k, at, m in points
+    }

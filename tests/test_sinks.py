@@ -88,3 +88,17 @@ def test_minimum_versions_are_a_parameter(spark, data_dir, tmp_path):
     assert jobs.non_compliant_users(spark, location, policy="0,0,1,2,3,4", output_root=root).where("app_not_meeting").count() < (
         jobs.non_compliant_users(spark, location, policy="9.9.9,9.9", output_root=root).where("app_not_meeting").count()
     )
+
+
+def test_daily_run_exports_every_report(spark, data_dir, tmp_path):
+    location, root = str(data_dir / "sf0.001"), str(tmp_path / "run")
+    jobs.daily_report_run(spark, location, as_of="2026-01-14", output_root=root)
+    run = jobs.daily_report_run(spark, location, as_of="2026-01-22", window_start="2027-01-01", output_root=root).collect()
+    assert len(run) == 15 and {r.run_date for r in run} == {dt.date(2026, 1, 22)}
+    written = {r.report: r.rows for r in run}
+    assert written["non_compliant_users"] == jobs.non_compliant_users(spark, location, output_root=str(tmp_path / "one")).count()
+    for name in written:
+        assert sorted(os.listdir(f"{root}/{name}")) == ["2026-01-14", "2026-01-22"]
+    # A report without rows is an export with a header.
+    (empty,) = glob.glob(f"{root}/certificate_counts_in_window/2026-01-22/*.csv")
+    assert written["certificate_counts_in_window"] == 0 and open(empty).read() == "certificate_date,certificates_created\n"
