@@ -216,7 +216,11 @@ def device_firmware_compliance(t: Tables, policy: VersionPolicy = STRICT_POLICY)
     latest = latest_per_key(syncs, "user_id", ["sync_ts", "id"], ["device_id", "firmware_version"]).drop("id")
     live = live_users(t.users).select(F.col("id").alias("user_id"), F.col("firmware_version").alias("recorded_version"))
     return latest.join(live, "user_id").select(
-        *("user_id", "device_id", "firmware_version", "sync_ts", "recorded_version"),
+        "user_id",
+        "device_id",
+        "firmware_version",
+        "sync_ts",
+        "recorded_version",
         policy.firmware_meeting("firmware_version").alias("device_meeting"),
         policy.firmware_meeting("recorded_version").alias("recorded_meeting"),
     )

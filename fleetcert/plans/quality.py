@@ -3,14 +3,14 @@
 Quality checks never stop a load: they count or set aside offending rows so
 the reports can run on clean data and the source owners can follow up.
 
-Each table is checked in a single aggregate pass that evaluates every rule
-as a conditional count; reference checks use a left join to the distinct key
-set of the referenced table (keys are unique, so rows are never multiplied).
+Each table is read once: every rule is a conditional count per referenced id,
+and these counts meet the ids of the referenced table, so an account with a
+tenth of all rows is one row in that join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,107 +20,71 @@ from fleetcert.functions.versions import is_parseable
 from fleetcert.sources.tables import Tables
 
 
-def _flag_known(df: DataFrame, ref_col: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``ref_col`` is non-NULL and appears in ``keys``' only column."""
-    key_name = keys.columns[0]
-    known = keys.select(F.col(key_name).alias(f"_{flag}_key")).distinct()
-    joined = df.join(known, df[ref_col] == known[f"_{flag}_key"], "left")
-    return joined.withColumn(flag, F.col(f"_{flag}_key").isNotNull()).drop(f"_{flag}_key")
+def _rules(
+    t: Tables, table: str, reference: str, owner: str, unknown: str, missing: str | None = None, duplicates: bool = False, **failing: Column
+) -> DataFrame:
+    """``table_name, rule, failing_rows, rows_checked`` of one table.
 
-
-def _duplicate_rows(df: DataFrame) -> Column:
-    """Rows minus distinct rows (NULLs compare equal), as an aggregate expression."""
-    return F.count(F.lit(1)) - F.count_distinct(F.struct(*[F.col(c) for c in df.columns]))
-
-
-def _rule_rows(table: str, counts: DataFrame, rules: Sequence[str]) -> DataFrame:
-    """Unpivot a one-row frame of rule counts into ``table_name, rule, failing_rows, rows_checked``."""
-    return counts.unpivot("rows_checked", list(rules), "rule", "failing_rows").select(
-        F.lit(table).alias("table_name"),
-        "rule",
-        F.col("failing_rows").cast("bigint").alias("failing_rows"),
-        F.col("rows_checked").cast("bigint").alias("rows_checked"),
-    )
+    ``unknown`` and ``missing`` name the rules on ``reference``, the column that
+    holds an id of ``owner``; ``failing`` holds a condition per further rule.
+    Rows are counted per referenced id before that meets the owners.
+    """
+    df = t.table(table)
+    rows = F.count(F.lit(1))
+    counts = {"rows_checked": rows, **{rule: F.count_if(condition) for rule, condition in failing.items()}}
+    if duplicates:
+        counts["duplicate_row"] = rows - F.count_distinct(F.struct(*df.columns))
+    per_id = df.groupBy(F.col(reference).alias("_id")).agg(*(count.alias(name) for name, count in counts.items()))
+    owners = t.table(owner).select(F.col("id").alias("_id"), F.lit(True).alias("_known")).distinct()
+    sums = {name: F.sum(name) for name in counts}
+    sums[unknown] = F.sum(F.when(F.col("_id").isNotNull() & F.col("_known").isNull(), F.col("rows_checked")))
+    if missing:
+        sums[missing] = F.sum(F.when(F.col("_id").isNull(), F.col("rows_checked")))
+    totals = per_id.join(owners, "_id", "left").agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in sums.items()))
+    found = totals.unpivot("rows_checked", [name for name in sums if name != "rows_checked"], "rule", "failing_rows")
+    return found.select(F.lit(table).alias("table_name"), "rule", "failing_rows", "rows_checked")
 
 
 def source_quality_report(t: Tables, as_of: DateLike) -> DataFrame:
     """Rows breaking each data rule in every raw table, with the table's row count."""
-    day = parse_date(as_of)
-    user_ids = t.users.select("id")
-
-    def after(column: str) -> Column:
-        return F.coalesce(to_day(column) > F.lit(day), F.lit(False))
-
-    users = _flag_known(t.users, "country_id", t.country.select("id"), "known")
-    users_counts = users.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(F.col("country_id").isNotNull() & ~F.col("known")).alias("unknown_country"),
-        F.count_if(F.col("firmware_version").isNotNull() & ~is_parseable("firmware_version")).alias("unparseable_firmware"),
-    )
-
-    certs = _flag_known(t.user_certificates, "user_id", user_ids, "known")
-    certs_counts = certs.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("user_id").isNotNull() & ~F.col("known")).alias("unknown_user"),
-        F.count_if(F.col("created_at").isNull()).alias("null_time"),
-        F.count_if(after("created_at")).alias("future_time"),
-        _duplicate_rows(t.user_certificates).alias("duplicate_row"),
-    )
-
-    apps = _flag_known(t.app_util_info, "user_id", user_ids, "known")
-    apps_counts = apps.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(~F.col("known")).alias("unknown_user"),
-        F.count_if(F.col("app_version").isNotNull() & ~is_parseable("app_version")).alias("unparseable_version"),
-        F.count_if(F.col("ts").isNull()).alias("null_time"),
-        F.count_if(after("ts")).alias("future_time"),
-    )
-
-    devices = _flag_known(t.device, "user_id", user_ids, "known")
-    devices_counts = devices.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(~F.col("known")).alias("unknown_user"),
-        F.count_if(F.col("device_number").isNull()).alias("null_device_number"),
-    )
-
-    photos = _flag_known(t.photo_metadata, "user_id", user_ids, "known")
-    photos_counts = photos.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user"),
-        F.count_if(F.col("user_id").isNotNull() & ~F.col("known")).alias("unknown_user"),
-        F.count_if(after("create_ts")).alias("future_time"),
-    )
-
-    measures = _flag_known(t.photo_measures, "photo_metadata_id", t.photo_metadata.select("id"), "known")
-    measures_counts = measures.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(~F.col("known")).alias("unknown_photo"),
-        F.count_if(F.col("value").isNull()).alias("null_value"),
-        _duplicate_rows(t.photo_measures).alias("duplicate_row"),
-    )
-
-    procedures = _flag_known(t.measure_procedure, "user_id", user_ids, "known")
-    procedures_counts = procedures.agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.count_if(~F.col("known")).alias("unknown_user"),
-        F.count_if(F.col("procedure_date").isNull()).alias("null_time"),
-        _duplicate_rows(t.measure_procedure).alias("duplicate_row"),
-    )
-
+    day = F.lit(parse_date(as_of))
     parts = [
-        _rule_rows("users", users_counts, ["unknown_country", "unparseable_firmware"]),
-        _rule_rows("user_certificates", certs_counts, ["null_user", "unknown_user", "null_time", "future_time", "duplicate_row"]),
-        _rule_rows("app_util_info", apps_counts, ["unknown_user", "unparseable_version", "null_time", "future_time"]),
-        _rule_rows("device", devices_counts, ["unknown_user", "null_device_number"]),
-        _rule_rows("photo_metadata", photos_counts, ["null_user", "unknown_user", "future_time"]),
-        _rule_rows("photo_measures", measures_counts, ["unknown_photo", "null_value", "duplicate_row"]),
-        _rule_rows("measure_procedure", procedures_counts, ["unknown_user", "null_time", "duplicate_row"]),
+        _rules(t, "users", "country_id", "country", "unknown_country", unparseable_firmware=~is_parseable("firmware_version")),
+        _rules(
+            t,
+            "user_certificates",
+            "user_id",
+            "users",
+            "unknown_user",
+            "null_user",
+            duplicates=True,
+            null_time=F.col("created_at").isNull(),
+            future_time=to_day("created_at") > day,
+        ),
+        _rules(
+            t,
+            "app_util_info",
+            "user_id",
+            "users",
+            "unknown_user",
+            unparseable_version=~is_parseable("app_version"),
+            null_time=F.col("ts").isNull(),
+            future_time=to_day("ts") > day,
+        ),
+        _rules(t, "device", "user_id", "users", "unknown_user", null_device_number=F.col("device_number").isNull()),
+        _rules(t, "photo_metadata", "user_id", "users", "unknown_user", "null_user", future_time=to_day("create_ts") > day),
+        _rules(
+            t,
+            "photo_measures",
+            "photo_metadata_id",
+            "photo_metadata",
+            "unknown_photo",
+            duplicates=True,
+            null_value=F.col("value").isNull(),
+        ),
+        _rules(t, "measure_procedure", "user_id", "users", "unknown_user", duplicates=True, null_time=F.col("procedure_date").isNull()),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quarantine_unparseable_versions(t: Tables) -> DataFrame:
