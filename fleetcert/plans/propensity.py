@@ -1,13 +1,15 @@
 """Who is likely to get a certificate soon: a propensity score for ready users.
 
-The population is exactly ``compliant_uncertified_users``: the live users who
-meet both version minimums but hold no certificate yet. Each is scored with
-the probability of obtaining a certificate within the next ``horizon`` days.
+The population is ``compliant_uncertified_users`` by the reports up to the
+reference date: the live users who meet both version minimums but hold no
+certificate yet. Each is scored with the probability of obtaining a certificate
+within the next ``horizon`` days.
 
 The model is a logistic regression (Spark ML, trained with distributed L-BFGS)
 fitted on a snapshot ``horizon`` days back: the users who were ready and
 uncertified then, with features computed only from rows before that instant,
 labelled by whether they got a certificate in the following ``horizon`` days.
+The firmware stored with a user has no history, so it does not select them.
 The fitted model is then applied to features computed at the reference date.
 Features are point-in-time aggregates per user (grouped, map-side combined).
 """
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from fleetcert.functions.dates import DateLike, midnight, parse_date, ts_literal
 from fleetcert.functions.labels import classify_platform
 from fleetcert.functions.versions import FOUR_PART_POLICY, VersionPolicy, literal_key, version_key
-from fleetcert.operators.cohorts import live_users, measured_photos, with_country
+from fleetcert.operators.cohorts import measured_photos, with_country
 from fleetcert.operators.latest import latest_per_key
 from fleetcert.plans.compliance import compliant_uncertified_users
 from fleetcert.sources.tables import Tables
@@ -35,14 +37,13 @@ from fleetcert.sources.tables import Tables
 HORIZON_DAYS = 14
 # Lookback of the activity features.
 ACTIVITY_DAYS = 30
-# Stand-in for "never" in day-distance features.
-NEVER_DAYS = 365.0
 
 FEATURES = [
     "days_since_report",
     "reports_recent",
     "measured_photos_recent",
     "days_since_photo",
+    "never_measured",
     "account_members",
     "account_certified",
     "is_ios",
@@ -51,15 +52,20 @@ FEATURES = [
 ]
 
 
+def _live_at(t: Tables, at: dt.datetime) -> DataFrame:
+    """Users not yet deleted at the instant ``at``."""
+    return t.users.where(F.col("delete_date").isNull() | (F.col("delete_date") >= ts_literal(at)))
+
+
 def ready_uncertified_at(t: Tables, at: dt.datetime, policy: VersionPolicy = FOUR_PART_POLICY) -> DataFrame:
-    """Users ready but uncertified just before instant ``at``, judged only on earlier rows.
+    """Users on a ready app version but uncertified just before instant ``at``, judged only on earlier rows.
 
     Columns ``user_id, common_id, country, app_version, firmware_version``.
     Users holding a certificate with no date cannot be placed in time and are
     left out.
     """
     cutoff = ts_literal(at)
-    live = with_country(live_users(t.users).select("id", "common_id", "country_id", "firmware_version"), t.country)
+    live = with_country(_live_at(t, at).select("id", "common_id", "country_id", "firmware_version"), t.country)
     holders = t.user_certificates.where(
         F.col("user_id").isNotNull() & (F.col("created_at").isNull() | (F.col("created_at") < cutoff))
     ).select("user_id")
@@ -68,19 +74,21 @@ def ready_uncertified_at(t: Tables, at: dt.datetime, policy: VersionPolicy = FOU
     latest = latest_per_key(reports, "user_id", ["ts", "id"], ["app_version"]).select("user_id", "app_version")
     return (
         uncertified.join(latest, uncertified["id"] == latest["user_id"], "inner")
-        .where(policy.app_meeting("app_version") & policy.firmware_meeting("firmware_version"))
+        .where(policy.app_meeting("app_version"))
         .select("user_id", "common_id", "country", "app_version", "firmware_version")
     )
 
 
 def features_at(t: Tables, population: DataFrame, at: dt.datetime, policy: VersionPolicy = FOUR_PART_POLICY) -> DataFrame:
-    """Point-in-time features of ``population`` (``user_id, common_id, ...``) from rows before ``at``."""
+    """Point-in-time features of ``population`` (``user_id, common_id, ...``) from rows before ``at``.
+
+    Users without a dated report by then drop out.
+    """
     cutoff = ts_literal(at)
     since = ts_literal(at - dt.timedelta(days=ACTIVITY_DAYS))
     reports = t.app_util_info.where(F.col("ts").isNotNull() & (F.col("ts") < cutoff))
-    latest_os = latest_per_key(reports, "user_id", ["ts", "id"], ["os"]).select("user_id", "os")
     activity = reports.groupBy("user_id").agg(
-        F.max("ts").alias("_last_report"), F.count_if(F.col("ts") >= since).alias("reports_recent")
+        F.max(F.struct("ts", "id", "os")).alias("_last_report"), F.count_if(F.col("ts") >= since).alias("reports_recent")
     )
     photos = measured_photos(t.photo_metadata, t.photo_measures, until=at).groupBy("user_id").agg(
         F.max("create_ts").alias("_last_photo"), F.count_if(F.col("create_ts") >= since).alias("measured_photos_recent")
@@ -88,29 +96,29 @@ def features_at(t: Tables, population: DataFrame, at: dt.datetime, policy: Versi
     holders = (
         t.user_certificates.where(F.col("created_at") < cutoff).select(F.col("user_id").alias("_holder")).distinct()
     )
-    members = live_users(t.users).select("id", "common_id").where(F.coalesce(F.col("common_id") != "", F.lit(False)))
+    members = _live_at(t, at).select("id", "common_id").where(F.coalesce(F.col("common_id") != "", F.lit(False)))
     accounts = (
         members.join(holders, members["id"] == holders["_holder"], "left")
         .groupBy("common_id")
         .agg(F.count(F.lit(1)).alias("account_members"), F.count("_holder").alias("account_certified"))
     )
     joined = (
-        population.join(latest_os, "user_id", "left")
-        .join(activity, "user_id", "left")
+        population.join(activity, "user_id")
         .join(photos, "user_id", "left")
         .join(accounts, "common_id", "left")
     )
     at_date = F.lit(at.date())
-    platform = classify_platform("os")
+    platform = classify_platform("_last_report.os")
     return joined.select(
         "user_id",
         "country",
         "app_version",
         "firmware_version",
-        F.coalesce(F.datediff(at_date, F.to_date("_last_report")).cast("double"), F.lit(NEVER_DAYS)).alias("days_since_report"),
-        F.coalesce(F.col("reports_recent"), F.lit(0)).cast("double").alias("reports_recent"),
+        F.datediff(at_date, F.to_date("_last_report.ts")).cast("double").alias("days_since_report"),
+        F.col("reports_recent").cast("double").alias("reports_recent"),
         F.coalesce(F.col("measured_photos_recent"), F.lit(0)).cast("double").alias("measured_photos_recent"),
-        F.coalesce(F.datediff(at_date, F.to_date("_last_photo")).cast("double"), F.lit(NEVER_DAYS)).alias("days_since_photo"),
+        F.coalesce(F.datediff(at_date, F.to_date("_last_photo")), F.lit(0)).cast("double").alias("days_since_photo"),
+        F.col("_last_photo").isNull().cast("double").alias("never_measured"),
         F.coalesce(F.col("account_members"), F.lit(1)).cast("double").alias("account_members"),
         F.coalesce(F.col("account_certified"), F.lit(0)).cast("double").alias("account_certified"),
         (platform == "iOS").cast("double").alias("is_ios"),
@@ -159,7 +167,8 @@ def certificate_uptake_propensity(
     """
     scoring_at = midnight(parse_date(as_of) + dt.timedelta(days=1))
     training_at = scoring_at - dt.timedelta(days=horizon)
-    current = compliant_uncertified_users(t, policy).select("user_id", "common_id", "country", "app_version", "firmware_version")
+    known = t.with_table("app_util_info", t.app_util_info.where(F.col("ts") < ts_literal(scoring_at)))
+    current = compliant_uncertified_users(known, policy).select("user_id", "common_id", "country", "app_version", "firmware_version")
     population = features_at(t, current, scoring_at, policy)
     snapshot = features_at(t, ready_uncertified_at(t, training_at, policy), training_at, policy)
     training = with_labels(t, snapshot, training_at, scoring_at).cache()

@@ -229,30 +229,29 @@ def run_active_users(
 ) -> DataFrame:
     """Active users as photos and measures land, in either order.
 
-    Photos in the lookback are joined to measures stream to stream; the join
-    state keeps each side until its partner arrives. Measured photos go to a
-    log keyed by photo id; the cohort is computed from that log and the live
-    users when the stream has caught up.
+    Both streams are joined on the photo: its state is one row, which the photo
+    and its first measure fill in whichever order they come, so repeated
+    measures add nothing. Measured photos go to a log keyed by photo id; the
+    cohort is computed from that log and the live users when the stream has
+    caught up.
     """
     since = ts_literal(days_before_midnight(as_of, days))
     photos = (
         read_landing(spark, photo_landing, "photo_metadata", files_per_batch)
         .where(F.col("user_id").isNotNull() & (F.col("create_ts") >= since))
-        .select(F.col("id").alias("photo_id"), "user_id", "create_ts")
+        .select(F.col("id").alias("photo_id"), "user_id", "create_ts", F.lit(False).alias("measure"))
     )
     measures = read_landing(spark, measure_landing, "photo_measures", files_per_batch).select(
-        F.col("photo_metadata_id").alias("measured_id")
+        F.col("photo_metadata_id").alias("photo_id"), F.lit(True).alias("measure")
     )
-    measured = photos.join(measures, photos["photo_id"] == measures["measured_id"], "inner").select(
-        "photo_id", "user_id", "create_ts"
-    )
-    _run(
-        measured,
-        "append",
-        paths,
-        transform=lambda batch: batch.dropDuplicates(["photo_id"]),
-        compaction=Compaction(MEASURED_PHOTOS, "photo_id"),
+    measured = (
+        photos.unionByName(measures, allowMissingColumns=True)
+        .groupBy("photo_id")
+        .agg(F.max("user_id").alias("user_id"), F.max("create_ts").alias("create_ts"), F.bool_or("measure").alias("measured"))
+        .where(F.col("measured") & F.col("user_id").isNotNull())
+        .drop("measured")
     )
+    _run(measured, "update", paths, compaction=Compaction(MEASURED_PHOTOS, "photo_id"))
     log = read_current(spark, paths.table, MEASURED_PHOTOS, "photo_id")
     live = live_users(users).select(F.col("id").alias("user_id"))
     return (

@@ -7,9 +7,9 @@ import random
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from fleetcert.plans import forecasting, propensity
+from fleetcert.plans import compliance, forecasting, propensity
 from fleetcert.sources.schemas import SCHEMAS
-from fleetcert.sources.tables import tables_from_frames
+from fleetcert.sources.tables import load_tables, tables_from_frames
 
 START = dt.datetime(2025, 11, 1, 9, 0)
 
@@ -69,7 +69,7 @@ def test_propensity_model_separates_held_out_users(spark):
         silent = rng.uniform(0, 60)
         logit = -3.0 + 0.25 * photos + 1.2 * family - 0.05 * silent
         label = 1.0 if rng.random() < 1 / (1 + 2.718281828 ** -logit) else 0.0
-        rows.append((i, silent, float(rng.randint(0, 50)), float(photos), 365.0 if photos == 0 else rng.uniform(0, 30),
+        rows.append((i, silent, float(rng.randint(0, 50)), float(photos), 0.0 if photos == 0 else rng.uniform(0, 30), float(photos == 0),
                      float(family + 1), float(family), float(i % 2), float(1 - i % 2), rng.uniform(0, 3), label))
     cols = ["user_id", *propensity.FEATURES, "label"]
     df = spark.createDataFrame(rows, cols)
@@ -87,5 +87,26 @@ def test_propensity_population_is_ready_uncertified(spark, data_dir):
     scored = jobs.certificate_uptake_propensity(spark, location)
     rows = scored.collect()
     assert all(0.0 <= r.score <= 1.0 for r in rows)
-    ready = {r.user_id for r in jobs.compliant_uncertified_users(spark, location).collect()}
-    assert {r.user_id for r in rows} <= ready
+    t = load_tables(spark, location)
+    known = t.with_table("app_util_info", t.app_util_info.where("ts < '2026-01-23'"))
+    assert {r.user_id for r in rows} == {r.user_id for r in compliance.compliant_uncertified_users(known).collect()}
+
+
+def test_propensity_features_stop_at_their_instant(spark):
+    # Made-up rows; user 2 was deleted later, user 3 was certified before, user 4 updated the app too late.
+    at = dt.datetime(2026, 1, 10)
+    before, after = at - dt.timedelta(days=3), at + dt.timedelta(days=1)
+    raw = {
+        "country": [(1, "Italy")],
+        "users": [(1, "7", 1, None, None), (2, "7", 1, after, "3.5.3"), (3, "7", 1, None, "3.5.3"), (4, None, 1, None, "3.5.3")],
+        "user_certificates": [(1, after), (3, before)],
+        "app_util_info": [(i, i, "6.3.2", "iOS", before) for i in (1, 2, 3)] + [(5, 1, "6.9.0", "Android", after), (6, 4, "6.3.2", "iOS", after)],
+        "photo_metadata": [(1, 1, before, None, before), (2, 2, after, None, after)],
+        "photo_measures": [(1, "SYS", 120.0), (2, "SYS", 120.0)],
+    }
+    t = tables_from_frames(spark, {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in raw.items()})
+    snapshot = propensity.features_at(t, propensity.ready_uncertified_at(t, at), at)
+    labelled = propensity.with_labels(t, snapshot, at, at + dt.timedelta(days=14))
+    found = {r.user_id: (r.days_since_report, r.reports_recent, r.measured_photos_recent, r.never_measured, r.is_ios, r.label) for r in labelled.collect()}
+    assert found == {1: (3, 1, 1, 0, 1, 1), 2: (3, 1, 0, 1, 1, 0)}
+    assert {(r.account_members, r.account_certified) for r in labelled.collect()} == {(3, 1)}
