@@ -3,8 +3,10 @@
 1. Seeds: of every ``WINDOW`` neighbouring runs of ``SEED_WORDS`` words, the one
    with the least hash. Any two texts that share ``WINDOW + SEED_WORDS - 1``
    words in a row share a seed.
-2. Matches: every seed is joined to its first occurrence over all documents, so
-   a passage in n documents gives n matches per seed and never n * n.
+2. Matches: every seed, and every run of ``RUN`` seeds in a row, is joined to its
+   first occurrence over all documents, so a passage in n documents gives n
+   matches per seed and never n * n. The runs find a passage whose lines occur
+   one by one in still earlier documents.
 3. Chains: the matches of two documents are chained in the order of both, with a
    cost for gaps; a Fenwick tree finds the best predecessor of each match.
 4. Alignment: along each chain the words themselves are compared, stepping over
@@ -25,6 +27,7 @@ from fleetcert.llm.arrow_words import lists, mixed, pieces, runs, shingles, word
 from fleetcert.sinks.storage import new_folder
 
 SEED_WORDS, WINDOW = 6, 14
+RUN = 3
 MIN_WORDS = 50
 MIN_SAME = 0.8
 SKIP, RESUME = 6, 3
@@ -43,6 +46,16 @@ def seeds(codes: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
+def seed_runs(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each ``RUN`` seeds in a row of one owner, and the place of the first of them."""
+    first = np.arange(max(len(codes) - RUN + 1, 0))
+    first = first[owner[first] == owner[first + RUN - 1]]
+    total = codes[first]
+    for i in range(1, RUN):
+        total = mixed(total) + codes[first + i]
+    return mixed(total), first
+
+
 class _PrefixMax:
     """Fenwick tree over ranks: the best (score, item) among all ranks below a bound."""
 
@@ -63,16 +76,17 @@ class _PrefixMax:
         return found
 
 
-def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """Chains of matching stretches (x, y, words) between two texts, given their seed matches.
+def chains(x: np.ndarray, y: np.ndarray, words: np.ndarray | int = SEED_WORDS) -> list[list[tuple[int, int, int]]]:
+    """Chains of matching stretches (x, y, words) between two texts, given their matches and the words of each.
 
     Matches on one diagonal that touch or overlap are one stretch.
     """
     order = np.lexsort((x, x - y))
+    ends = (x + words)[order]
     x, y = x[order], y[order]
     cut = np.flatnonzero((np.diff(x - y) != 0) | (np.diff(x) > WINDOW + SEED_WORDS)) + 1
-    first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(x)]]) - 1
-    parts = sorted(zip(x[first].tolist(), y[first].tolist(), (x[last] - x[first] + SEED_WORDS).tolist()))
+    first = np.concatenate([[0], cut])
+    parts = sorted(zip(x[first].tolist(), y[first].tolist(), (np.maximum.reduceat(ends, first) - x[first]).tolist()))
     if len(parts) == 1:
         return [parts]
     ends = sorted(range(len(parts)), key=lambda i: parts[i][0] + parts[i][2])
@@ -156,11 +170,15 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
                 at = seeds(codes)
                 owner = np.searchsorted(bounds, at, "right") - 1
                 # A seed counts once per document, where it first occurs.
-                own_seed = mixed(codes[at] + mixed(owner.astype(np.uint64)))
+                joint, begin = seed_runs(codes[at], owner)
+                # The last bit tells runs from single seeds.
+                seed = np.concatenate([codes[at] & ~np.uint64(1), joint | np.uint64(1)])
+                at, owner = np.concatenate([at, at[begin]]), np.concatenate([owner, owner[begin]])
+                own_seed = mixed(seed + mixed(owner.astype(np.uint64)))
                 once = np.sort(np.unique(own_seed, return_index=True)[1])
-                at, owner = at[once], owner[once]
+                seed, at, owner = seed[once], at[once], owner[once]
                 place = (at - bounds[owner]).astype(np.int32)
-                yield pa.RecordBatch.from_pydict({"seed": codes[at].view(np.int64), "doc": piece.column("doc").take(pa.array(owner)), "at": place})
+                yield pa.RecordBatch.from_pydict({"seed": seed.view(np.int64), "doc": piece.column("doc").take(pa.array(owner)), "at": place})
 
     folder = new_folder(docs.sparkSession, "seeds")
     named.mapInArrow(plant, f"seed bigint, doc {kind}, at int").write.parquet(folder)
@@ -171,12 +189,15 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
         .where("last > first.doc")
         .select("seed", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at"))
     )
-    matches = planted.join(firsts, "seed").where("doc != other").select("doc", "other", "at", "other_at")
+    # The seeds of a run begin at different words.
+    words = F.lit(SEED_WORDS) + F.col("seed").bitwiseAND(F.lit(1)) * (RUN - 1)
+    matches = planted.join(firsts, "seed").where("doc != other").select("doc", "other", "at", "other_at", words.alias("words"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in runs(batches, ["doc", "other"]):
-            x, y = (pair.column(c).to_numpy().astype(np.int64) for c in ("at", "other_at"))
-            found = [c for c in chains(x, y) if len(x) > 1]
+            x, y, n = (pair.column(c).to_numpy().astype(np.int64) for c in ("at", "other_at", "words"))
+            # A single seed may agree by chance.
+            found = chains(x, y, n) if len(x) > 1 or n[0] > SEED_WORDS else []
             if found:
                 points = [[{"x": a, "y": b} for a, b, _ in c] for c in found]
                 spans = [(c[0][0], c[-1][0] + c[-1][2], c[0][1], c[-1][1] + c[-1][2]) for c in found]

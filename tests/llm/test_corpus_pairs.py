@@ -63,6 +63,16 @@ def test_repeated_passages(spark, prose):
     assert shared_passages.find(docs.limit(0)).count() == 0
 
 
+def test_repeated_passage_of_lines_known_one_by_one(spark, prose):
+    texts = []
+    for i in range(0, 200, 10):
+        one, two = prose(40, 1000 + i), prose(40, 1001 + i)
+        around = [prose(60, 1002 + i + k) for k in range(4)]
+        texts += [f"{around[0]} {one}", f"{around[1]} {two}", f"{around[2]} {one} {two}", f"{one} {two} {around[3]}"]
+    found = shared_passages.find(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.of_doc_id) for r in found if r.same >= 80} == {(i + 3, i + 2) for i in range(0, 80, 4)}
+
+
 def test_chain_prefers_order_in_both_texts():
     x = np.array([0, 5, 20, 25, 14])
     y = np.array([100, 105, 121, 126, 5])
