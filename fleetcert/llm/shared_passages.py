@@ -4,7 +4,7 @@
    with the least hash. Any two texts that share ``WINDOW + SEED_WORDS - 1``
    words in a row share a seed.
 2. Matches: every seed, and every run of ``RUN`` seeds in a row, is joined to its
-   first occurrence over all documents, so a passage in n documents gives n
+   first occurrence over all documents, so a passage that occurs n times gives n
    matches per seed and never n * n. The runs find a passage whose lines occur
    one by one in still earlier documents.
 3. Chains: the matches of two documents are chained in the order of both, with a
@@ -169,14 +169,10 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
                 codes, bounds = shingles(words, first, SEED_WORDS)
                 at = seeds(codes)
                 owner = np.searchsorted(bounds, at, "right") - 1
-                # A seed counts once per document, where it first occurs.
                 joint, begin = seed_runs(codes[at], owner)
                 # The last bit tells runs from single seeds.
                 seed = np.concatenate([codes[at] & ~np.uint64(1), joint | np.uint64(1)])
                 at, owner = np.concatenate([at, at[begin]]), np.concatenate([owner, owner[begin]])
-                own_seed = mixed(seed + mixed(owner.astype(np.uint64)))
-                once = np.sort(np.unique(own_seed, return_index=True)[1])
-                seed, at, owner = seed[once], at[once], owner[once]
                 place = (at - bounds[owner]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({"seed": seed.view(np.int64), "doc": piece.column("doc").take(pa.array(owner)), "at": place})
 

@@ -73,6 +73,14 @@ def test_repeated_passage_of_lines_known_one_by_one(spark, prose):
     assert {(r.doc_id, r.of_doc_id) for r in found if r.same >= 80} == {(i + 3, i + 2) for i in range(0, 80, 4)}
 
 
+def test_every_copy_of_a_passage_is_found(spark, prose):
+    passage = prose(70, 1)
+    part = " ".join(passage.split()[:30])
+    texts = [f"{prose(50, 2)} {passage}", f"{part} {prose(40, 3)} {passage} {prose(40, 4)} {passage}"]
+    found = shared_passages.find(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert sorted((r.start, r.end, r.of_start) for r in found) == [(70, 140, 50), (180, 250, 50)]
+
+
 def test_chain_prefers_order_in_both_texts():
     x = np.array([0, 5, 20, 25, 14])
     y = np.array([100, 105, 121, 126, 5])
