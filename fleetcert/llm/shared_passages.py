@@ -10,7 +10,8 @@
 3. Chains: the matches of two documents are chained in the order of both, with a
    cost for gaps; a Fenwick tree finds the best predecessor of each match.
 4. Alignment: along each chain the words themselves are compared, stepping over
-   up to ``SKIP`` differing words, to find where the passage begins and ends.
+   up to ``SKIP`` differing words, and the alignment is cut to its best-scoring
+   stretches, which are the passages.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ GAP_COST = 0.25
 # Words travel to the alignment in blocks; a passage may reach this far beyond its outer seeds.
 _BLOCK, _MARGIN = 64, 48
 _BATCH = 10_000
+# Words compared at a time.
+_COMPARE = 256
 
 
 def seeds(codes: np.ndarray) -> np.ndarray:
@@ -114,39 +117,83 @@ def chains(x: np.ndarray, y: np.ndarray, words: np.ndarray | int = SEED_WORDS) -
     return found
 
 
-def stretch(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """How far two word lists agree from their beginnings: words of each, and equal words."""
-    i = j = same = 0
+def stretch(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Equal runs (place, other place, words) of two word lists that agree from their beginnings."""
+    i = j = 0
+    found = []
     while True:
-        n = min(len(a) - i, len(b) - j)
+        n = min(len(a) - i, len(b) - j, _COMPARE)
         differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
         run = int(differ[0]) if len(differ) else n
-        i, j, same = i + run, j + run, same + run
-        for s in range(1, 2 * SKIP + 1):
-            steps = [(p, s - p) for p in range(max(0, s - SKIP), min(s, SKIP) + 1)]
-            steps.sort(key=lambda p: abs(p[0] - p[1]))
-            good = next((p for p in steps if _resumes(a[i + p[0] :], b[j + p[1] :])), None)
-            if good:
-                i, j = i + good[0], j + good[1]
+        if run:
+            found.append((i, j, run))
+        i, j = i + run, j + run
+        if run < _COMPARE:
+            step = _resumes(a[i : i + SKIP + RESUME], b[j : j + SKIP + RESUME])
+            if step is None:
+                return found
+            i, j = i + step[0], j + step[1]
+
+
+def _resumes(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
+    """The fewest words to leave out of both lists so that ``RESUME`` words agree."""
+    if min(len(a), len(b)) < RESUME:
+        return None
+    same = a[:, None] == b
+    rows, columns = len(a) - RESUME + 1, len(b) - RESUME + 1
+    agree = np.logical_and.reduce([same[k : k + rows, k : k + columns] for k in range(RESUME)])
+    p, q = np.nonzero(agree)
+    if not len(p):
+        return None
+    best = np.lexsort((abs(p - q), np.maximum(p, q)))[0]
+    return int(p[best]), int(q[best])
+
+
+def cut(runs: np.ndarray, min_words: int) -> Iterator[tuple[int, int]]:
+    """The passages in an alignment, as ranges of its equal runs (place, other place, words).
+
+    A passage is the stretch with the most equal less differing words. If too
+    few of its words are equal, differing words weigh more; if that leaves too
+    few words, it is the longest stretch with enough equal ones. What lies
+    before and after a passage is searched again.
+    """
+    todo = [(0, len(runs))]
+    while todo:
+        low, high = todo.pop()
+        x, y, n = runs[low:high].T
+        if n.sum() < MIN_SAME * min_words:
+            continue
+        gaps = np.maximum(np.diff(x) - n[:-1], np.diff(y) - n[:-1])
+        equal, differ = np.cumsum(n), np.concatenate([[0], np.cumsum(gaps)])
+        for weight, longest in ((1, False), (MIN_SAME / (1 - MIN_SAME), False), (MIN_SAME / (1 - MIN_SAME), True)):
+            # The sum before each run, and the least of them so far, against the sum after each run.
+            after = equal - weight * differ
+            least = np.minimum.accumulate(after - n)
+            begin = np.searchsorted(-least, -(after + 1e-6 if longest else least))
+            last = int(np.argmax(x + n - x[begin] if longest else after - least))
+            first = int(begin[last])
+            words = x[last] + n[last] - x[first]
+            same, other = n[first : last + 1].sum(), y[last] + n[last] - y[first]
+            if words >= min_words and same >= MIN_SAME * max(words, other):
+                yield low + first, low + last + 1
+                todo += [(low, low + first), (low + last + 1, high)]
                 break
-        else:
-            return i, j, same
-
-
-def _resumes(a: np.ndarray, b: np.ndarray) -> bool:
-    return min(len(a), len(b)) >= RESUME and bool((a[:RESUME] == b[:RESUME]).all())
 
 
-def passages(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
-    """Aligned passages (start, end, other start, other end, equal words) along a chain of matching places."""
+def passages(
+    a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], min_words: int = MIN_WORDS
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Passages (start, end, other start, other end, equal words) along a chain of matching places."""
     end = 0
     for x, y in chain:
         if x < end:
             continue
-        i, j, right = stretch(a[x:], b[y:])
-        h, k, left = stretch(a[:x][::-1], b[:y][::-1])
-        end = x + i
-        yield x - h, end, y - k, y + j, left + right
+        before = [(x - i - n, y - j - n, n) for i, j, n in stretch(a[:x][::-1], b[:y][::-1])]
+        equal = np.array(before[::-1] + [(x + i, y + j, n) for i, j, n in stretch(a[x:], b[y:])]).reshape(-1, 3)
+        end = max(x, int(equal[-1, 0] + equal[-1, 2])) if len(equal) else x
+        for first, last in cut(equal, min_words):
+            (h, k, _), (i, j, n) = equal[first].tolist(), equal[last - 1].tolist()
+            yield h, i + n, k, j + n, int(equal[first:last, 2].sum())
 
 
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -242,10 +289,9 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
             middle = int(np.searchsorted(side, 1))
             x0, y0 = int(block[0]) * _BLOCK, int(block[middle]) * _BLOCK
             chain = [(c["x"] - x0, c["y"] - y0) for c in group.column("chain")[0].as_py()]
-            for a, b, c, d, same in passages(words[: first[middle]], words[first[middle] :], chain):
-                if b - a >= min_words and same >= MIN_SAME * max(b - a, d - c):
-                    doc, other = group.column("doc")[0].as_py(), group.column("other")[0].as_py()
-                    rows.append((doc, a + x0, b + x0, other, c + y0, d + y0, same))
+            doc, other = group.column("doc")[0].as_py(), group.column("other")[0].as_py()
+            for a, b, c, d, same in passages(words[: first[middle]], words[first[middle] :], chain, min_words):
+                rows.append((doc, a + x0, b + x0, other, c + y0, d + y0, same))
             if len(rows) >= _BATCH:
                 yield table(rows)
                 rows = []

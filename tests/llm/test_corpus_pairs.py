@@ -81,6 +81,17 @@ def test_every_copy_of_a_passage_is_found(spark, prose):
     assert sorted((r.start, r.end, r.of_start) for r in found) == [(70, 140, 50), (180, 250, 50)]
 
 
+def test_passage_before_a_form_is_cut_out():
+    rng = np.random.default_rng(1)
+    one, two = (rng.integers(0, 1 << 30, 300) for _ in range(2))
+    two[100:150] = one[100:150]
+    for i in range(156, 213, 9):
+        two[i : i + 3] = one[i : i + 3]
+    assert sorted(shared_passages.passages(one, two, [(120, 120)])) == [(100, 150, 100, 150, 50)]
+    two[219:279] = one[219:279]
+    assert sorted(shared_passages.passages(one, two, [(120, 120)])) == [(100, 150, 100, 150, 50), (219, 279, 219, 279, 60)]
+
+
 def test_chain_prefers_order_in_both_texts():
     x = np.array([0, 5, 20, 25, 14])
     y = np.array([100, 105, 121, 126, 5])
