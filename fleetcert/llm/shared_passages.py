@@ -27,15 +27,15 @@ from pyspark.sql import functions as F
 from fleetcert.llm.arrow_words import lists, mixed, pieces, runs, shingles, word_hashes
 from fleetcert.sinks.storage import new_folder
 
-SEED_WORDS, WINDOW = 6, 14
+SEED_WORDS, WINDOW = 4, 6
 RUN = 3
 MIN_WORDS = 50
 MIN_SAME = 0.8
-SKIP, RESUME = 6, 3
-GAP_COST = 0.25
+SKIP, RESUME = 10, 2
+GAP_COST = 0.06
 
 # Words travel to the alignment in blocks; a passage may reach this far beyond its outer seeds.
-_BLOCK, _MARGIN = 64, 48
+_BLOCK, _MARGIN = 64, 64
 _BATCH = 10_000
 # Words compared at a time.
 _COMPARE = 256
@@ -132,6 +132,9 @@ def stretch(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
             step = _resumes(a[i : i + SKIP + RESUME], b[j : j + SKIP + RESUME])
             if step is None:
                 return found
+            if step[0] == step[1]:
+                # Single words that agree between two changed ones.
+                found += [(i + k, j + k, 1) for k in np.flatnonzero(a[i : i + step[0]] == b[j : j + step[1]]).tolist()]
             i, j = i + step[0], j + step[1]
 
 
@@ -196,6 +199,18 @@ def passages(
             yield h, i + n, k, j + n, int(equal[first:last, 2].sum())
 
 
+def covering(starts: list[int], ends: list[int]) -> list[int]:
+    """The fewest ranges that cover the same words as all, given in order of start and falling end."""
+    kept, covered, best = [], -1, 0
+    for i, (start, end) in enumerate(zip(starts, ends)):
+        if start > covered and ends[best] > covered:
+            kept.append(best)
+            covered = ends[best]
+        if end > ends[best]:
+            best = i
+    return kept + [best] if ends[best] > covered else kept
+
+
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage of at least ``min_words`` words that an earlier document has too.
 
@@ -204,7 +219,9 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
     The earlier document is the one with the least key that holds the passage's
     seeds. Case of A-Z and white space do not matter. Null texts have no words;
     rows without a key cannot be named and are left out; rows of one key are one
-    document, whose repeats within itself are not reported.
+    document, whose repeats within itself are not reported. Where passages of the
+    same two documents overlap, as in text that repeats one line, only as many are
+    given as cover all their words.
     """
     named = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).dropna()
     kind = dict(named.dtypes)["doc"]
@@ -240,7 +257,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
         for pair in runs(batches, ["doc", "other"]):
             x, y, n = (pair.column(c).to_numpy().astype(np.int64) for c in ("at", "other_at", "words"))
             # A single seed may agree by chance.
-            found = chains(x, y, n) if len(x) > 1 or n[0] > SEED_WORDS else []
+            found = [c for c in chains(x, y, n) if len(c) > 1 or c[0][2] > SEED_WORDS]
             if found:
                 points = [[{"x": a, "y": b} for a, b, _ in c] for c in found]
                 spans = [(c[0][0], c[-1][0] + c[-1][2], c[0][1], c[-1][1] + c[-1][2]) for c in found]
@@ -303,4 +320,11 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
         return pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
     out = f"doc_id {kind}, start bigint, end bigint, of_doc_id {kind}, of_start bigint, of_end bigint, same bigint"
-    return gathered.mapInArrow(align, out).distinct()
+    pair = ["doc_id", "of_doc_id"]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, pair):
+            yield group.take(pa.array(covering(group.column("start").to_pylist(), group.column("end").to_pylist())))
+
+    aligned = gathered.mapInArrow(align, out).repartition(*pair)
+    return aligned.sortWithinPartitions(*pair, "start", F.desc("end"), "of_start", "of_end").mapInArrow(choose, out)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from fleetcert.llm import context_tree, near_duplicates, shared_passages, text_likelihood
 
@@ -92,6 +94,24 @@ def test_passage_before_a_form_is_cut_out():
     assert sorted(shared_passages.passages(one, two, [(120, 120)])) == [(100, 150, 100, 150, 50), (219, 279, 219, 279, 60)]
 
 
+@pytest.mark.parametrize("changed", [6, 9, 12])
+def test_passages_with_changed_words(spark, prose, changed):
+    """Of 60 words, 10, 15 and 20 percent are changed."""
+    rng, texts = random.Random(changed), []
+    for i in range(0, 500, 5):
+        passage = prose(60, 2000 + i).split()
+        texts.append(f"{prose(50, 2001 + i)} {' '.join(passage)} {prose(50, 2002 + i)}")
+        for k in rng.sample(range(60), changed):
+            passage[k] = f"changed{k}"
+        texts.append(f"{prose(50, 2003 + i)} {' '.join(passage)} {prose(50, 2004 + i)}")
+    found = shared_passages.find(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert len({r.doc_id for r in found if r.of_doc_id == r.doc_id - 1}) >= 98
+
+
+def test_overlapping_passages_are_covered_once():
+    assert shared_passages.covering([0, 0, 1, 50, 60, 61, 200], [60, 50, 61, 110, 120, 121, 260]) == [0, 4, 5, 6]
+
+
 def test_chain_prefers_order_in_both_texts():
     x = np.array([0, 5, 20, 25, 14])
     y = np.array([100, 105, 121, 126, 5])
