@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 from fleetcert.llm.columns import fresh
 
 ARTICLE = {"article", "main"}
-# Elements that never hold main text, and class or id words that say the same of any element.
+# Elements that never hold main text, and class or id words that say the same of other elements.
 CHROME = set("nav footer aside form menu dialog select button noscript template iframe svg".split())
 CHROME_WORDS = set(
     "ad ads advert banner breadcrumb comment comments cookie menu newsletter notice promo related share sidebar social".split()
 )
+# Here such words speak of the layout or of the subject.
+NEVER_CHROME = ARTICLE | {"html", "body"}
 HIDDEN = {"script", "style", "head", "title"}
 INLINE = set(
     "a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()
@@ -39,21 +41,49 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 LOOSE = set("p li dt dd tr td th option body html".split())
 
 
+class _Element:
+    def __init__(self, tag: str, kind: str):
+        self.tag, self.kind, self.size = tag, kind, 0
+
+
 class _Lines(HTMLParser):
-    """Collects (text, inside an article, inside page furniture) per block."""
+    """Collects the text of each block with the elements that hold it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, str]] = []
+        self.lines: list[tuple[str, list[_Element]]] = []
+        self.open: list[_Element] = []
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            kinds = {kind for _, kind in self.open}
-            self.lines.append((text, "article" in kinds, "chrome" in kinds))
+            self.lines.append((text, self.open.copy()))
+
+    def judged(self) -> list[tuple[str, bool, bool]]:
+        """(text, inside an article, inside page furniture) per block.
+
+        An element that holds the article is no furniture, whatever its class
+        is called. The article is the longest one, if it is longer than the text
+        outside of articles and furniture.
+        """
+        plain = 0
+        for text, held in self.lines:
+            for element in held:
+                element.size += len(text)
+            plain += 0 if any(e.kind for e in held) else len(text)
+        articles = [e for _, held in self.lines for e in held if e.kind == "article"]
+        longest = max(articles, key=lambda e: e.size, default=None)
+        if longest and longest.size > plain:
+            for _, held in self.lines:
+                # An article element within main that has most of its text is the same article.
+                inner = [i for i, e in enumerate(held) if e.kind == "article" and 2 * e.size > longest.size and longest in held]
+                for element in held[: max(inner, default=0)]:
+                    if element.kind == "named":
+                        element.kind = ""
+        kinds = [(text, {e.kind for e in held}) for text, held in self.lines]
+        return [(text, "article" in k, "chrome" in k or "named" in k) for text, k in kinds]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -62,27 +92,29 @@ class _Lines(HTMLParser):
             return
         self.flush()
         named = {w.lower() for k, v in attrs if k in ("class", "id") and v for w in v.replace("-", " ").replace("_", " ").split()}
-        inside = any(kind == "article" for _, kind in self.open)
+        inside = any(e.kind == "article" for e in self.open)
         if tag in HIDDEN:
             kind = "hidden"
-        elif tag in CHROME or named & CHROME_WORDS or (tag == "header" and not inside):
+        elif tag in CHROME or (tag == "header" and not inside):
             kind = "chrome"
+        elif named & CHROME_WORDS and tag not in NEVER_CHROME:
+            kind = "named"
         else:
             kind = "article" if tag in ARTICLE else ""
         if tag not in LOOSE or kind:
-            self.open.append((tag, kind))
+            self.open.append(_Element(tag, kind))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
             return
         self.flush()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not any(kind == "hidden" for _, kind in self.open):
+        if not any(e.kind == "hidden" for e in self.open):
             self.text.append(data)
 
 
@@ -92,7 +124,7 @@ def lines_of(html: str | None) -> list[tuple[str, bool, bool]]:
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.lines
+    return parser.judged()
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
@@ -121,7 +153,7 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 def main_lines(page: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bool, bool]] | None) -> list[str]:
     """The lines of ``page`` that are neither template nor page furniture."""
     shared = shared_lines([x[0] for x in page], [x[0] for x in neighbour]) if neighbour else set()
-    marked = any(article for _, article, _ in page)
+    marked = any(article and not chrome for _, article, chrome in page)
     kept = []
     for i, (text, article, chrome) in enumerate(page):
         if not chrome and (article if marked else i not in shared):

@@ -128,6 +128,20 @@ def test_main_text(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body class="right-sidebar"><p>The story</p><div class="sidebar">Other</div></body>',
+        '<article class="cookie-recipes"><p>The story</p></article><p class="ad">Buy</p>',
+        '<div id="menu-open"><div class="menu">Home</div><main><div class="share-box"><article>The story</article></div></main></div>',
+        '<article>The story</article><div class="comments"><article>Nice</article></div>',
+        '<p>The story</p><div class="related"><article>Next</article></div>',
+    ],
+)
+def test_class_names_never_hide_the_article(page):
+    assert main_text.main_lines(main_text.lines_of(page), None) == ["The story"]
+
+
 def filled(sizes, weights, epochs):
     """Water-filling by repeated clamping."""
     goal, open_, left = {}, dict(zip(sizes, weights)), sum(sizes.values())
