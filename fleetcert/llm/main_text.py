@@ -3,13 +3,16 @@
 Pages of one site repeat their template. Each page is cut into text lines (one
 per block element) and aligned with the page nearest to it by URL path on the
 same host; lines in the longest common subsequence of both are template and are
-deleted. Two checks against the markup follow: where a page marks its article,
-lines inside it stay even if the neighbour carries the same article, and lines
-outside it go even if the neighbour has others.
+deleted. Copies of a page, also if only their numbers differ, are passed over for
+the next page that says something else. Two checks against the markup follow:
+where a page marks its article, lines outside it go even if the neighbour has
+others, and if most of the article is in the neighbour too, that is the same
+article and no template.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -153,22 +156,28 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 def main_lines(page: list[tuple[str, bool, bool]], neighbour: list[tuple[str, bool, bool]] | None) -> list[str]:
     """The lines of ``page`` that are neither template nor page furniture."""
     shared = shared_lines([x[0] for x in page], [x[0] for x in neighbour]) if neighbour else set()
-    marked = any(article and not chrome for _, article, chrome in page)
-    kept = []
-    for i, (text, article, chrome) in enumerate(page):
-        if not chrome and (article if marked else i not in shared):
-            kept.append(text)
-    return kept
+    inside = {i: len(text) for i, (text, article, chrome) in enumerate(page) if article and not chrome}
+    if 2 * sum(inside[i] for i in shared & inside.keys()) > sum(inside.values()):
+        shared -= inside.keys()
+    return [text for i, (text, _, chrome) in enumerate(page) if i not in shared and not chrome and (i in inside or not inside)]
+
+
+def content(page: list[tuple[str, bool, bool]]) -> int:
+    """A hash of the lines outside page furniture that is the same for pages that differ in numbers only."""
+    return hash(re.sub(r"\d+", "0", "\n".join(text for text, _, chrome in page if not chrome)))
 
 
 def _paired(rows: Iterable[tuple]) -> Iterator[tuple[tuple, tuple | None]]:
-    """Each row (host, path, lines) with the nearer of its two neighbours on the same host."""
-    before, row = None, None
+    """Each row (host, path, lines, content) with the nearer of its two neighbours of other content on the same host."""
+    before, alike = None, []
     for after in chain(rows, [None]):
-        if row is not None:
+        if alike and after is not None and (after[0], after[3]) == (alike[0][0], alike[0][3]):
+            alike.append(after)
+            continue
+        for row in alike:
             near = [x for x in (before, after) if x is not None and x[0] == row[0]]
             yield row, max(near, key=lambda x: len(commonprefix([x[1], row[1]])), default=None)
-        before, row = row, after
+        before, alike = alike[-1] if alike else None, [after]
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html", into: str = "main_text") -> DataFrame:
@@ -197,10 +206,11 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html", into: str =
                 if batch.num_rows:
                     waiting.append(batch)
                     for name, place, page in zip(*(batch.column(c).to_pylist() for c in (host, path, html))):
-                        yield name, place, lines_of(page)
+                        lines = lines_of(page)
+                        yield name, place, lines, content(lines)
 
         texts: list[str] = []
-        for (_, _, own), near in _paired(rows()):
+        for (_, _, own, _), near in _paired(rows()):
             texts.append("\n".join(main_lines(own, near and near[2])))
             if len(texts) == waiting[0].num_rows:
                 done = waiting.popleft()

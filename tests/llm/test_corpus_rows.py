@@ -142,6 +142,23 @@ def test_class_names_never_hide_the_article(page):
     assert main_text.main_lines(main_text.lines_of(page), None) == ["The story"]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Our site</div><p>{}</p><p>Read {} times</p><div>All rights kept</div>"
+    pages = [(f"http://a.example/x/1?copy={i}", page.format("First story", i)) for i in range(3)]
+    pages += [("http://a.example/x/2", "<div>Our site</div><p>Second</p><div>All rights kept</div>"), ("http://b.example/1", "<p>Alone</p>"), ("http://b.example/2", "<p>Alone</p>")]
+    out = main_text.extract(spark.createDataFrame(pages, "url string, html string").coalesce(1))
+    assert [r.main_text for r in out.sort("url").collect()] == [*(f"First story\nRead {i} times" for i in range(3)), "Second", "Alone", "Alone"]
+
+
+def test_template_inside_an_article_goes_and_a_shared_article_stays():
+    def lines(*texts):
+        return main_text.lines_of(f"<article>{''.join(f'<p>{t}</p>' for t in texts)}</article>")
+
+    own = lines("A long story of its own", "Send to a friend")
+    assert main_text.main_lines(own, lines("Another story", "Send to a friend")) == ["A long story of its own"]
+    assert main_text.main_lines(own, lines("A long story of its own", "Print")) == ["A long story of its own", "Send to a friend"]
+
+
 def filled(sizes, weights, epochs):
     """Water-filling by repeated clamping."""
     goal, open_, left = {}, dict(zip(sizes, weights)), sum(sizes.values())
