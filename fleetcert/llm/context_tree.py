@@ -7,6 +7,9 @@ probability of a node is half its own estimate and half the product of its
 longer contexts; the same weights mix the predictions of all depths for a new
 byte. A context never seen in training predicts as its longest seen part.
 
+The ``SPLIT`` nearest bytes of a context count as they are, those before them by
+one of 32 kinds (``KINDS``), so that contexts longer than a word fit one number.
+
 ``Branch`` holds the tree below one pair of preceding bytes, ``Top`` the nodes
 of the two shorter contexts, which every branch contributes to.
 """
@@ -15,9 +18,17 @@ from __future__ import annotations
 
 import numpy as np
 
-DEPTH = 5
+DEPTH = 10
 # Length of the contexts that divide the tree into branches.
 SPLIT = 2
+KIND_BITS = 5
+
+# Letters without case, white space, digits, other signs; of bytes outside ASCII the last bits.
+KINDS = np.full(256, 28)
+KINDS[[0x00, 0x20, *range(0x09, 0x0E)]] = 0
+KINDS[ord("0") : ord("9") + 1] = 27
+KINDS[ord("A") : ord("Z") + 1] = KINDS[ord("a") : ord("z") + 1] = np.arange(1, 27)
+KINDS[0x80:] = np.arange(0x80, 0x100) & 31
 
 _HALF = np.log(0.5)
 
@@ -50,9 +61,14 @@ def decisions(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return context | (1 << steps) | (byte >> (8 - steps)), (byte >> (7 - steps)) & 1
 
 
+def branches(codes: np.ndarray, depth: int) -> np.ndarray:
+    """The ``SPLIT`` nearest bytes of each code's context, as one number."""
+    return codes >> (8 + KIND_BITS * (depth - SPLIT)) & (1 << 8 * SPLIT) - 1
+
+
 def shortened(codes: np.ndarray, steps: int) -> np.ndarray:
     """Codes without the ``steps`` farthest bytes of their context."""
-    return codes >> (8 * (steps + 1)) << 8 | codes & 255
+    return codes >> (8 + KIND_BITS * steps) << 8 | codes & 255
 
 
 def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,6 +160,6 @@ class Top:
         return record, np.exp(_HALF + own - total), total
 
     def mix(self, nodes: np.ndarray, bits: np.ndarray, longer: np.ndarray, depth: int) -> np.ndarray:
-        last, decision = nodes >> (8 * depth) & 255, nodes & 255
+        last, decision = branches(nodes, depth) >> 8, nodes & 255
         longer = blend(self.one[last, decision], bits, self.trust_one[last, decision], longer)
         return blend(self.none[0, decision], bits, self.trust_none[0, decision], longer)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcert.llm.arrow_words import pieces, runs, utf8, word_hashes
-from fleetcert.llm.context_tree import DEPTH, SPLIT, Branch, Top, summed
+from fleetcert.llm.context_tree import DEPTH, KIND_BITS, KINDS, SPLIT, Branch, Top, branches, summed
 from fleetcert.sinks.storage import new_folder
 
 BLOCK_BYTES = 12_000_000
@@ -50,7 +50,11 @@ def byte_windows(column: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.n
     room[np.arange(len(data)) + depth * (owner + 1)] = data
     codes = room[depth:].copy()
     for k in range(1, depth + 1):
-        codes |= room[depth - k : len(room) - k] << (8 * (depth - k + 1))
+        before = room[depth - k : len(room) - k]
+        if k > SPLIT:
+            codes |= KINDS[before] << (8 + KIND_BITS * (depth - k))
+        else:
+            codes |= before << (8 + KIND_BITS * (depth - SPLIT) + 8 * (SPLIT - k))
     # Of the zeros between two texts only the first is an end.
     lengths = np.diff(places) + 1
     bounds = np.concatenate([[0], np.cumsum(lengths)])
@@ -70,8 +74,7 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _keys(kind: int, codes: np.ndarray, depth: int) -> np.ndarray:
     """The branch of each window, or the hash range of each word."""
-    shift = 8 * (depth + 1 - SPLIT) if kind == BYTES else 64 - _WORD_RANGES
-    return (codes >> np.array(shift, codes.dtype)).astype(np.int64)
+    return branches(codes, depth) if kind == BYTES else (codes >> np.uint64(64 - _WORD_RANGES)).astype(np.int64)
 
 
 def _packed(kind: int, codes: np.ndarray, counts: np.ndarray, depth: int, **more: int) -> pa.RecordBatch:

@@ -155,3 +155,12 @@ def test_text_scores(spark, prose, monkeypatch):
     # Fifteen syllables of two letters, and blanks: well under the eight bits of a random byte.
     assert sum(r.score for r in held_out) > -2.5 * math.log10(2) * size
     assert text_likelihood.score(docs.limit(0), "learn").count() == 0
+
+
+def test_context_reaches_beyond_a_word(spark):
+    rng = random.Random(1)
+    texts = [" ".join(f"{c}middle{c}" for c in rng.choices("abcdefgh", k=200)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, i > 0) for i, t in enumerate(texts)], "doc_id int, text string, learn boolean")
+    (row,) = text_likelihood.score(docs, "learn").where("not learn").collect()
+    # The first letter of a word takes three bits, the last one is the same.
+    assert row.score > -4 * math.log10(2) * 200
