@@ -1,10 +1,10 @@
-"""N-gram Jaccard join with a MinHash LSH forest.
+"""N-gram Jaccard join with banded MinHash signatures.
 
-Texts are sets of five-word shingles. Every text has a signature of ``DEPTH``
-MinHash values in each of ``TREES`` prefix tries. Texts meet where a prefix of
-their signatures agrees in any trie; prefixes start at full length and are
-shortened until texts of the wanted similarity meet with the target recall
-(``matching_depth``). Texts that meet are compared exactly.
+Texts are sets of five-word shingles. Every text has ``TREES`` signatures of up
+to ``DEPTH`` MinHash values. Texts meet where the first values of any signature
+agree; how many is set once, as the most with which texts of the wanted
+similarity meet with the target recall (``matching_depth``). Texts that meet are
+compared exactly.
 
 No pair of documents is ever a row. Exact copies are one text. The texts under
 one prefix are compared as a block matrix inside a task; a prefix with more than
@@ -43,7 +43,7 @@ def matching_depth(similarity: float, recall: float = RECALL, trees: int = TREES
 
 
 def prefixes(codes: np.ndarray, first: np.ndarray, trees: int, depth: int) -> np.ndarray:
-    """One number per text and trie that stands for the first ``depth`` MinHash values there.
+    """One number per text and signature that stands for the first ``depth`` MinHash values there.
 
     ``first`` must not have a text without shingles.
     """
