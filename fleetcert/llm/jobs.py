@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcert.llm import chat_format, decontaminate, language_id, main_text, near_duplicates, personal_data, quality_rules, shared_passages, source_mix, text_likelihood
+from fleetcert.llm import (
+    chat_format,
+    chat_repair,
+    decontaminate,
+    language_id,
+    main_text,
+    near_duplicates,
+    personal_data,
+    piece_encoding,
+    quality_rules,
+    shared_passages,
+    source_mix,
+    text_likelihood,
+    token_alignment,
+)
 from fleetcert.llm.columns import bound, read, remainder
 
 
@@ -121,3 +135,38 @@ def text_scores(spark: SparkSession, location: str) -> DataFrame:
     docs = read(spark, location, "documents").select("doc_id", "text")
     scored = text_likelihood.score(docs.withColumn("learn", remainder(F.col("doc_id"), 7) != 2), "learn")
     return scored.withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")
+
+
+def piece_digests(spark: SparkSession, location: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text they decode to."""
+    found = piece_encoding.encode(read(spark, location, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id",
+        F.size("pieces.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
+        "pieces.agrees",
+    )
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How two tokenizers' tokens line up in every document."""
+    return token_alignment.align(read(spark, location, "documents").select("doc_id", "text")).select("doc_id", "alignment.*")
+
+
+def repaired_chats(turns: DataFrame, chats: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for each ``conv_id`` of ``chats``, also without rows."""
+    repaired = chat_repair.repair(turns)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (
+        chats.select("conv_id")
+        .distinct()
+        .join(repaired, "conv_id", "left")
+        .select(
+            "conv_id",
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
+            F.coalesce("audit", F.lit("")).alias("audit"),
+            F.sha2(F.coalesce(said, F.lit("")), 256).alias("repaired_sha256"),
+        )
+    )
