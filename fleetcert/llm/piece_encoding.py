@@ -7,8 +7,8 @@ left. Characters outside the vocabulary become byte pieces.
 
 No piece joins a blank to what stands before it, or a rare character to
 anything, so a text is cut there first and every distinct stretch is merged
-once. The sentencepiece library encodes and decodes the same Arrow batch, and
-each row says whether both agree.
+once. For each Arrow batch the sentencepiece library encodes the stretches that
+are new and decodes all texts, and each row says whether both agree.
 """
 
 from __future__ import annotations
@@ -28,8 +28,12 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 MODEL = "piece_bpe_32k.model"
 # A worker remembers up to twice so many distinct stretches, and none that are longer.
-REMEMBERED = 1 << 19
+REMEMBERED = 400_000
 REMEMBERED_CHARS = 64
+# Texts are handled together up to about this many characters.
+SLICE_CHARS = 1 << 20
+# Stands in no piece, so what follows it is encoded as if alone.
+APART = "\ue000"
 
 
 class Pieces:
@@ -54,6 +58,8 @@ class Pieces:
         self.stretch = self._stretches()
         self.known: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
+        self.unchecked: dict[str, tuple[int, ...]] = {}
+        self.wrong: set[str] = set()
 
     def _stretches(self) -> re.Pattern:
         """What texts may be cut into: no piece reaches from one match into the next."""
@@ -93,7 +99,9 @@ class Pieces:
 
     def recall(self, stretch: str) -> tuple[int, ...]:
         """``merge``, remembered for the stretches met lately."""
-        ids = self.older.get(stretch) or self.merge(stretch)
+        ids = self.older.get(stretch)
+        if ids is None:
+            ids = self.unchecked[stretch] = self.merge(stretch)
         if len(stretch) <= REMEMBERED_CHARS:
             if len(self.known) >= REMEMBERED:
                 self.known, self.older = {}, self.known
@@ -112,6 +120,19 @@ class Pieces:
         """The text of piece ids, without the blank that encoding puts before it."""
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
+    def agree(self, texts: list[str], ids: list[list[int]], decoded: list[str]) -> list[bool]:
+        """For each text whether the library has the same pieces for its stretches and decodes them to the same text."""
+        new = [APART + stretch.replace(BLANK, " ") for stretch in self.unchecked]
+        start = len(self.library.encode(APART))
+        for (stretch, own), expected in zip(self.unchecked.items(), self.library.encode(new, num_threads=1) if new else []):
+            if expected[start:] != list(own):
+                self.wrong.add(stretch)
+        self.unchecked = {}
+        same = [a == b for a, b in zip(decoded, self.library.decode(ids, num_threads=1))]
+        if self.wrong:
+            same = [a and self.wrong.isdisjoint(self.stretch.findall(self.library.normalize(t))) for a, t in zip(same, texts)]
+        return same
+
 
 @lru_cache(maxsize=2)
 def pieces_of(model: bytes) -> Pieces:
@@ -119,6 +140,19 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def slices(texts: pd.Series) -> Iterator[list[str]]:
+    """The texts in lists of limited size, so that few lists of ids are held at a time; null is empty."""
+    held, chars = [], 0
+    for text in texts:
+        held.append(text or "")
+        chars += len(held[-1])
+        if chars >= SLICE_CHARS:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
+
+
 def encode(docs: DataFrame, model: str | None = None, text: str = "text", into: str = "pieces") -> DataFrame:
     """Add the struct ``into``: ``ids`` with the end id last, ``decoded`` text, and ``agrees``.
 
@@ -133,13 +167,10 @@ def encode(docs: DataFrame, model: str | None = None, text: str = "text", into:
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = pieces_of(shared.value)
         for batch in batches:
-            texts = [t or "" for t in batch]
-            ids = [own.encode(t) for t in texts]
-            decoded = [own.decode(i) for i in ids]
-            expected = own.library.encode(texts, add_eos=True, num_threads=1)
-            back = own.library.decode(ids, num_threads=1) if ids else []
-            agrees = [a == b and c == d for a, b, c, d in zip(ids, expected, decoded, back)]
-            yield pd.DataFrame({"ids": ids, "decoded": decoded, "agrees": agrees})
+            for texts in slices(batch):
+                ids = [own.encode(t) for t in texts]
+                decoded = [own.decode(i) for i in ids]
+                yield pd.DataFrame({"ids": ids, "decoded": decoded, "agrees": own.agree(texts, ids, decoded)})
 
     scan.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     shape = "ids array<int>, decoded string, agrees boolean"
