@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from math import inf
 from pathlib import Path
 
 import pandas as pd
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 BLANK = "▁"
 MODEL = "piece_bpe_32k.model"
 # A worker remembers up to twice so many distinct stretches, and none that are longer.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 REMEMBERED_CHARS = 64
 # Texts are handled together up to about this many characters.
 SLICE_CHARS = 1 << 20
@@ -91,8 +92,26 @@ class Pieces:
                 before[last] = left
                 if (order := rank(pair + symbols[last])) is not None:
                     heappush(agenda, (order, left, last, pair + symbols[last]))
+        return self._ids(filter(None, symbols))
+
+    def merge_short(self, stretch: str) -> tuple[int, ...]:
+        """``merge`` for a few characters, where a plain list serves as the agenda: its least entry is the best pair."""
+        symbols, rank = list(stretch), self.rank.get
+        agenda = [rank(a + b, inf) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < inf:
+            left = agenda.index(best)
+            symbols[left] += symbols.pop(left + 1)
+            del agenda[left]
+            if left:
+                agenda[left - 1] = rank(symbols[left - 1] + symbols[left], inf)
+            if left < len(agenda):
+                agenda[left] = rank(symbols[left] + symbols[left + 1], inf)
+        return self._ids(symbols)
+
+    def _ids(self, symbols: Iterable[str]) -> tuple[int, ...]:
+        """The ids of merged symbols; a character that is no piece is spelled in bytes."""
         out: list[int] = []
-        for symbol in filter(None, symbols):
+        for symbol in symbols:
             known = self.ids.get(symbol)
             out += [self.bytes[b] for b in symbol.encode()] if known is None else [known]
         return tuple(out)
@@ -101,7 +120,8 @@ class Pieces:
         """``merge``, remembered for the stretches met lately."""
         ids = self.older.get(stretch)
         if ids is None:
-            ids = self.unchecked[stretch] = self.merge(stretch)
+            merge = self.merge_short if len(stretch) <= REMEMBERED_CHARS else self.merge
+            ids = self.unchecked[stretch] = merge(stretch)
         if len(stretch) <= REMEMBERED_CHARS:
             if len(self.known) >= REMEMBERED:
                 self.known, self.older = {}, self.known

@@ -41,7 +41,10 @@ def test_pieces_equal_the_library(spark, prose):
 def test_a_full_memory_of_stretches_changes_nothing(monkeypatch, prose):
     monkeypatch.setattr(piece_encoding, "REMEMBERED", 5)
     own = piece_encoding.Pieces((FOLDER / piece_encoding.MODEL).read_bytes())
-    assert all(own.encode(t or "") == own.library.encode(t or "", add_eos=True) for t in odd_texts(prose))
+    texts = [t or "" for t in odd_texts(prose)]
+    assert all(own.encode(t) == own.library.encode(t, add_eos=True) for t in texts)
+    short = [s for t in texts for s in own.stretch.findall(own.library.normalize(t)) if len(s) < 50]
+    assert all(own.merge(s) == own.merge_short(s) for s in short)
 
 
 def plain_alignment(texts):
