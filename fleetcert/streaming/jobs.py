@@ -42,7 +42,8 @@ def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(result: DataFrame, mode: str, paths: StreamPaths, transform=None, compaction: Compaction | None = None) -> None:
+def run_stream(result: DataFrame, mode: str, paths: StreamPaths, transform=None, compaction: Compaction | None = None) -> None:
+    """Process everything that has landed, keep the changed rows in the changelog, and stop."""
     query = (
         result.writeStream.outputMode(mode)
         .option("checkpointLocation", paths.checkpoint)
@@ -68,7 +69,7 @@ def run_daily_certified_users(spark: SparkSession, landing: str, paths: StreamPa
     certs = read_landing(spark, landing, "user_certificates", files_per_batch)
     pairs = certs.where(F.col("created_at").isNotNull()).select(to_day("created_at").alias("date"), "user_id")
     daily = pairs.dropDuplicates(["date", "user_id"]).groupBy("date").agg(F.count("user_id").alias("users"))
-    _run(daily, "update", paths, compaction=Compaction(DAILY_USERS, "date"))
+    run_stream(daily, "update", paths, compaction=Compaction(DAILY_USERS, "date"))
     return read_current(spark, paths.table, DAILY_USERS, "date")
 
 
@@ -99,7 +100,7 @@ def run_certified_users_by_country(
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("users_with_certificate"))
     )
-    _run(counted, "update", paths, compaction=Compaction(BY_COUNTRY, "country"))
+    run_stream(counted, "update", paths, compaction=Compaction(BY_COUNTRY, "country"))
     return read_current(spark, paths.table, BY_COUNTRY, "country")
 
 
@@ -121,7 +122,7 @@ def run_certificate_status(spark: SparkSession, landing: str, paths: StreamPaths
         F.max("created_at").alias("last_certificate_at"),
         F.count(F.lit(1)).alias("certificate_rows"),
     )
-    _run(status, "update", paths, compaction=Compaction(STATUS, "user_id"))
+    run_stream(status, "update", paths, compaction=Compaction(STATUS, "user_id"))
     return read_current(spark, paths.table, STATUS, "user_id")
 
 
@@ -154,7 +155,7 @@ def run_latest_app_report(spark: SparkSession, landing: str, paths: StreamPaths,
     state keeps the maximum of (ts, id).
     """
     reports = read_landing(spark, landing, "app_util_info", files_per_batch)
-    _run(_latest_report_stream(reports), "update", paths, compaction=Compaction(LATEST_REPORT, "user_id"))
+    run_stream(_latest_report_stream(reports), "update", paths, compaction=Compaction(LATEST_REPORT, "user_id"))
     return read_current(spark, paths.table, LATEST_REPORT, "user_id")
 
 
@@ -197,7 +198,7 @@ def run_user_compliance_state(
             (~policy.firmware_meeting("firmware_version")).alias("firmware_not_meeting"),
         )
 
-    _run(_latest_report_stream(reports), "update", paths, transform=flags, compaction=Compaction(COMPLIANCE_STATE, "user_id"))
+    run_stream(_latest_report_stream(reports), "update", paths, transform=flags, compaction=Compaction(COMPLIANCE_STATE, "user_id"))
     return read_current(spark, paths.table, COMPLIANCE_STATE, "user_id")
 
 
@@ -251,7 +252,7 @@ def run_active_users(
         .where(F.col("measured") & F.col("user_id").isNotNull())
         .drop("measured")
     )
-    _run(measured, "update", paths, compaction=Compaction(MEASURED_PHOTOS, "photo_id"))
+    run_stream(measured, "update", paths, compaction=Compaction(MEASURED_PHOTOS, "photo_id"))
     log = read_current(spark, paths.table, MEASURED_PHOTOS, "photo_id")
     live = live_users(users).select(F.col("id").alias("user_id"))
     return (
