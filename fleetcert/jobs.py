@@ -19,7 +19,25 @@ from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
 from fleetcert.functions.versions import FOUR_PART_POLICY, STRICT_POLICY, VersionPolicy
-from fleetcert.plans import activity, approximate, certificates, compliance, coverage, erasure, forecasting, graphs, profiles, propensity, quality, rollout
+from fleetcert.plans import (
+    activity,
+    approximate,
+    certificates,
+    changes,
+    compliance,
+    coverage,
+    day_sketches,
+    device_numbers,
+    erasure,
+    forecasting,
+    graphs,
+    level_shifts,
+    profiles,
+    propensity,
+    quality,
+    rollout,
+    waiting,
+)
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
 from fleetcert.sinks.storage import kept_folder, new_folder
 from fleetcert.sources.tables import load_tables
@@ -64,6 +82,13 @@ ERASURE_SCHEMA = T.StructType(
 SNAPSHOT_DATES = (dt.date(2026, 1, 14), REPORT_DATE, dt.date(2026, 1, 14))
 
 
+# Ranges of dates that the dashboard shows: the surge, the weeks after it, and both.
+DASHBOARD_RANGES = (
+    (dt.date(2025, 11, 24), dt.date(2025, 12, 31)),
+    (dt.date(2026, 1, 1), REPORT_DATE),
+    (dt.date(2025, 11, 24), REPORT_DATE),
+)
+
 # Minimum versions as a policy, or as text: ``6.3.2,2.5.3,3.5.3``.
 Policy = VersionPolicy | str
 
@@ -569,3 +594,68 @@ def erase_deleted_users(
         left = spark.read.schema(kept.schema).parquet(f"{root}/{name}.parquet").count()
         counts.append((name, t.table(name).count() - left, left))
     return spark.createDataFrame(counts, ERASURE_SCHEMA)
+
+
+def coverage_with_subtotals(spark: SparkSession, location: str) -> DataFrame:
+    """Certificate coverage by country, platform and app version, with every subtotal."""
+    return coverage.coverage_with_subtotals(load_tables(spark, location))
+
+
+def certificate_waiting_curve(
+    spark: SparkSession, location: str, as_of: DateLike = REPORT_DATE, policy: Policy = STRICT_POLICY
+) -> DataFrame:
+    """Share of users still uncertified n days after their app first met the minimum, per country."""
+    return waiting.certificate_waiting_curve(load_tables(spark, location), as_of, _policy(policy))
+
+
+def keep_non_compliant_list(
+    spark: SparkSession, location: str, day: DateLike, policy: Policy = STRICT_POLICY, table: str | None = None
+) -> DataFrame:
+    """Keep the list of non-compliant users of one date, replacing that date's copy only; returns all dates kept."""
+    target = table or kept_folder(spark, "dated/non_compliant_users")
+    publish_snapshot(changes.non_compliant_on(load_tables(spark, location), day, _policy(policy)), target, day)
+    return read_snapshots(spark, target, changes.LISTED)
+
+
+def non_compliant_user_changes(
+    spark: SparkSession,
+    location: str,
+    earlier: DateLike = SNAPSHOT_DATES[0],
+    later: DateLike = REPORT_DATE,
+    policy: Policy = STRICT_POLICY,
+    table: str | None = None,
+) -> DataFrame:
+    """Who joined, left or changed on the list of non-compliant users between two dates.
+
+    Both dates' lists are made anew and kept in a dated table. To compare copies
+    as they were kept, read the table and call ``changes.list_changes``.
+    """
+    target = table or new_folder(spark, "dated/non_compliant_users")
+    for day in {parse_date(earlier), parse_date(later)}:
+        keep_non_compliant_list(spark, location, day, policy, target)
+    return changes.list_changes(read_snapshots(spark, target, changes.LISTED), earlier, later)
+
+
+def mistyped_device_numbers(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of device numbers that differ by one typed character."""
+    return device_numbers.mistyped_device_numbers(load_tables(spark, location))
+
+
+def reporting_level_shifts(
+    spark: SparkSession,
+    location: str,
+    as_of: DateLike = REPORT_DATE,
+    penalty: float = level_shifts.PENALTY,
+    shortest: int = level_shifts.SHORTEST_DAYS,
+) -> DataFrame:
+    """Days on which the number of users reporting an app version changed lastingly, per country."""
+    return level_shifts.reporting_level_shifts(load_tables(spark, location), as_of, float(penalty), int(shortest))
+
+
+def date_range_user_counts(
+    spark: SparkSession, location: str, ranges: tuple[tuple[DateLike, DateLike], ...] = DASHBOARD_RANGES, table: str | None = None
+) -> DataFrame:
+    """Estimated users certified, active and both in each range of dates, answered from stored daily summaries."""
+    target = table or new_folder(spark, "day_sketches")
+    day_sketches.store_day_sketches(load_tables(spark, location), target)
+    return day_sketches.range_user_counts(spark, target, ranges)

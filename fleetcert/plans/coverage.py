@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetcert.functions.dates import DateLike
-from fleetcert.functions.labels import country_group, country_group_long, country_group_or_null
+from fleetcert.functions.labels import classify_platform, country_group, country_group_long, country_group_or_null
 from fleetcert.operators.cohorts import (
     active_cohort,
     live_users,
@@ -27,6 +27,7 @@ from fleetcert.operators.cohorts import (
     without_certificate,
 )
 from fleetcert.operators.totals import TOTAL_LABEL, pinned_order, sort_pinned, with_total_row
+from fleetcert.plans.profiles import latest_report
 from fleetcert.sources.tables import Tables
 
 
@@ -161,3 +162,30 @@ __all__ = [
     "uncertified_users_by_country",
     "uncertified_users_last_procedure",
 ]
+
+
+def coverage_with_subtotals(t: Tables) -> DataFrame:
+    """Live and certified users by country group, platform and app version, with every subtotal.
+
+    ``by_country``, ``by_device_type`` and ``by_app_version`` say what a row is
+    broken down by, so a subtotal differs from users without a version. Users are
+    counted per combination first; the subtotals add up those few rows.
+    """
+    users = with_country(live_users(t.users).select("id", "country_id"), t.country).withColumnRenamed("id", "user_id")
+    reports = latest_report(t.app_util_info).select("user_id", "app_version", classify_platform("os").alias("device_type"))
+    holders = certificate_rows_per_user(t.user_certificates)
+    values = ["country", "device_type", "app_version"]
+    counts = (
+        users.join(reports, "user_id", "left")
+        .join(holders, "user_id", "left")
+        .groupBy(country_group("country").alias("country"), F.coalesce("device_type", F.lit("None")).alias("device_type"), "app_version")
+        .agg(F.count(F.lit(1)).alias("users"), F.count("certificate_rows").alias("certified"))
+    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in ("users", "certified")]
+    flags = [(F.grouping(name) == 0).alias(f"by_{name}") for name in values]
+    broken_down = counts.cube(*values).agg(*flags, *sums).where("by_country OR by_device_type OR by_app_version")
+    # The grand total stands apart, as it exists without users too.
+    total = counts.agg(*sums).select(
+        *(F.lit(None).cast("string").alias(name) for name in values), *(F.lit(False).alias(f"by_{name}") for name in values), "users", "certified"
+    )
+    return broken_down.unionByName(total).select(*(f"by_{name}" for name in values), *values, "users", "certified")
