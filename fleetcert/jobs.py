@@ -21,6 +21,7 @@ from fleetcert.functions.dates import DateLike, parse_date
 from fleetcert.functions.versions import FOUR_PART_POLICY, STRICT_POLICY, VersionPolicy
 from fleetcert.plans import (
     activity,
+    anonymous,
     approximate,
     certificates,
     changes,
@@ -35,7 +36,9 @@ from fleetcert.plans import (
     profiles,
     propensity,
     quality,
+    reading_shifts,
     rollout,
+    version_history,
     waiting,
 )
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
@@ -659,3 +662,22 @@ def date_range_user_counts(
     target = table or new_folder(spark, "day_sketches")
     day_sketches.store_day_sketches(load_tables(spark, location), target)
     return day_sketches.range_user_counts(spark, target, ranges)
+
+
+def firmware_reading_shift(spark: SparkSession, location: str, days: int = 30) -> DataFrame:
+    """Whether readings shift after a firmware update, per pair of versions."""
+    return reading_shifts.firmware_reading_shift(load_tables(spark, location), days)
+
+
+def anonymous_user_export(
+    spark: SparkSession, location: str, k: int = anonymous.GROUP_SIZE, output_root: str | None = None
+) -> DataFrame:
+    """Certification and usage figures in groups of at least ``k`` similar users; also exported as CSV."""
+    return _exported(anonymous.anonymous_user_export(load_tables(spark, location), k), "anonymous_users", output_root)
+
+
+def version_paths_before_certificate(
+    spark: SparkSession, location: str, least_share: float = version_history.LEAST_SHARE
+) -> DataFrame:
+    """Sequences of app versions that users commonly go through before their first certificate."""
+    return version_history.version_paths_before_certificate(load_tables(spark, location), least_share)
