@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+# Texts are handled together up to about this many characters.
+SLICE_CHARS = 1 << 20
 
 
 def fresh(df: DataFrame, *names: str) -> list[str]:
@@ -47,3 +49,16 @@ def remainder(key: Column, of: int) -> Column:
 def read(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One stored table as it lies at ``{location}/{name}.parquet``."""
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
+
+
+def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in lists of limited size, so that few lists of ids are held at a time; null is empty."""
+    held, chars = [], 0
+    for text in texts:
+        held.append(text or "")
+        chars += len(held[-1])
+        if chars >= SLICE_CHARS:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held

@@ -26,13 +26,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetcert.llm.columns import slices
+
 BLANK = "▁"
 MODEL = "piece_bpe_32k.model"
 # A worker remembers up to twice so many distinct stretches, and none that are longer.
 REMEMBERED = 600_000
 REMEMBERED_CHARS = 64
-# Texts are handled together up to about this many characters.
-SLICE_CHARS = 1 << 20
 # Stands in no piece, so what follows it is encoded as if alone.
 APART = "\ue000"
 
@@ -160,19 +160,6 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def slices(texts: pd.Series) -> Iterator[list[str]]:
-    """The texts in lists of limited size, so that few lists of ids are held at a time; null is empty."""
-    held, chars = [], 0
-    for text in texts:
-        held.append(text or "")
-        chars += len(held[-1])
-        if chars >= SLICE_CHARS:
-            yield held
-            held, chars = [], 0
-    if held:
-        yield held
-
-
 def encode(docs: DataFrame, model: str | None = None, text: str = "text", into: str = "pieces") -> DataFrame:
     """Add the struct ``into``: ``ids`` with the end id last, ``decoded`` text, and ``agrees``.
 

@@ -10,6 +10,7 @@ corpus counts every copy of a text. The measures then go back to the documents.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,15 +19,17 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from fleetcert.llm.columns import fresh
+from fleetcert.llm.columns import fresh, slices
 from fleetcert.sinks.storage import new_folder
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
+# What byte-level merging may not cross: English endings, words, numbers, other signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Texts with more than this share of all documents' copies are at most a thousand.
 COMMON_SHARE = 1000
 # A link of two token ids as one number.
@@ -58,14 +61,14 @@ class Aligner:
     """Both tokenizers, and the alignment of single texts."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(byte_level)
-        # Names of special tokens inside a text are ordinary text.
-        self.a.encode_special_tokens = True
+        letters, content = _byte_letters(), json.loads(byte_level)
+        special = {token["content"] for token in content["added_tokens"]}
+        vocabulary = {name: i for name, i in content["model"]["vocab"].items() if name not in special}
+        # Ids follow the order of merges. Names of special tokens inside a text are ordinary text.
+        ranks = {bytes(letters[c] for c in name): i for name, i in vocabulary.items()}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        letters = _byte_letters()
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.side_a = Side([bytes(letters[c] for c in name) if letters.keys() >= set(name) else name.encode() for name in names])
+        self.side_a = Side([token for token, _ in sorted(ranks.items(), key=lambda item: item[1])])
         library = self.b
         self.side_b = Side(
             [
@@ -76,11 +79,8 @@ class Aligner:
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
         """Per text: tokens of A and of B, groups, the groups' digest, and the links as numbers."""
-        spaced = [f" {t}" for t in texts]
-        found_a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        found_b = self.b.encode(texts, num_threads=1)
-        for text, whole, own_a, ids_b in zip(texts, spaced, found_a, found_b):
-            ids_a, data = own_a.ids, whole.encode()
+        for text, ids_b in zip(texts, self.b.encode(texts, num_threads=1)):
+            ids_a, data = self.a.encode_ordinary(f" {text}"), f" {text}".encode()
             same = text and all(
                 b"".join(map(side.tokens.__getitem__, ids)) == data for side, ids in ((self.side_a, ids_a), (self.side_b, ids_b))
             )
@@ -113,8 +113,8 @@ def _aligned(texts: Column, shared) -> Column:
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = aligner_of(*shared.value)
         for batch in batches:
-            rows = list(own.align(batch.tolist()))
-            yield pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups_sha256", "links"])
+            for part in slices(batch):
+                yield pd.DataFrame(own.align(part), columns=["n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     scan.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     shape = "n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, links array<bigint>"
