@@ -161,5 +161,6 @@ class Top:
 
     def mix(self, nodes: np.ndarray, bits: np.ndarray, longer: np.ndarray, depth: int) -> np.ndarray:
         last, decision = branches(nodes, depth) >> 8, nodes & 255
-        longer = blend(self.one[last, decision], bits, self.trust_one[last, decision], longer)
+        record = self.one[last, decision]
+        longer = np.where(record.any(axis=-1), blend(record, bits, self.trust_one[last, decision], longer), longer)
         return blend(self.none[0, decision], bits, self.trust_none[0, decision], longer)

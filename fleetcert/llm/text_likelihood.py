@@ -77,17 +77,30 @@ def _keys(kind: int, codes: np.ndarray, depth: int) -> np.ndarray:
     return branches(codes, depth) if kind == BYTES else (codes >> np.uint64(64 - _WORD_RANGES)).astype(np.int64)
 
 
+def folded(values: np.ndarray) -> bytes:
+    """Numbers compressed with their lowest bytes first, then the next ones, and so on."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unfolded(data: pa.BinaryScalar, size: int, kind: type) -> np.ndarray:
+    """The ``size`` numbers that ``folded`` compressed."""
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data.as_buffer(), size * width, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+
+
 def _packed(kind: int, codes: np.ndarray, counts: np.ndarray, depth: int, **more: int) -> pa.RecordBatch:
-    """Sorted codes and their counts as one row per key."""
+    """Sorted codes and their counts as one row per key; codes are kept as steps from one to the next."""
     keys = _keys(kind, codes, depth)
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1])
-    offsets = np.append(cuts, len(codes)).astype(np.int32)
-    columns = {name: np.full(len(cuts), value) for name, value in more.items()} | {"kind": np.full(len(cuts), kind), "key": keys[cuts]}
-    held = {
-        "codes": pa.ListArray.from_arrays(offsets, pa.array(codes.view(np.int64))),
-        "counts": pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.float64))),
-    }
-    return pa.RecordBatch.from_pydict(columns | held)
+    ends = np.append(cuts[1:], len(codes))
+    whole = counts.astype(np.int64)
+    columns = {name: np.full(len(cuts), value) for name, value in more.items()}
+    columns |= {"kind": np.full(len(cuts), kind), "key": keys[cuts], "size": ends - cuts, "total": np.add.reduceat(whole, cuts)}
+    columns["codes"] = pa.array([folded(np.diff(codes[a:b], prepend=codes.dtype.type(0))) for a, b in zip(cuts, ends)], pa.binary())
+    columns["counts"] = pa.array([folded(whole[a:b]) for a, b in zip(cuts, ends)], pa.binary())
+    return pa.RecordBatch.from_pydict(columns)
 
 
 class _Sum:
@@ -109,12 +122,13 @@ class _Sum:
         return summed(*(np.concatenate(x) for x in zip(*self.parts)))
 
 
-def _list(batch: pa.RecordBatch, column: str, row: int) -> np.ndarray:
-    return batch.column(column)[row].values.to_numpy(zero_copy_only=False)
+def _codes(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    kind = np.int64 if batch.column("kind")[row].as_py() == BYTES else np.uint64
+    return np.cumsum(unfolded(batch.column("codes")[row], batch.column("size")[row].as_py(), kind), dtype=kind)
 
 
-def _typed(kind: int, codes: np.ndarray) -> np.ndarray:
-    return codes.view(np.uint64) if kind == WORDS else codes
+def _values(batch: pa.RecordBatch, column: str, row: int, kind: type) -> np.ndarray:
+    return unfolded(batch.column(column)[row], batch.column("size")[row].as_py(), kind).astype(np.float64)
 
 
 def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -142,7 +156,7 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
                     total.add(*summed(codes, np.repeat(taught, np.diff(first))))
                 yield _packed(kind, *total.result(), depth, block=group.column("block")[0].as_py())
 
-    lists = "kind bigint, key bigint, codes array<bigint>, counts array<double>"
+    lists = "kind bigint, key bigint, size bigint, total bigint, codes binary, counts binary"
     folder = new_folder(spark, "windows")
     by_block = dealt.repartition(blocks, "block").sortWithinPartitions("block")
     by_block.select("block", "learn", "text").mapInArrow(survey, f"block bigint, {lists}").write.parquet(folder)
@@ -155,38 +169,34 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
                 if own != last and total.parts:
                     yield _packed(last[0], *total.result(), depth)
                     total = _Sum()
-                last, counts = own, _list(batch, "counts", row)
+                last, counts = own, _values(batch, "counts", row, np.int64)
                 seen = counts > 0
-                if seen.any():
-                    total.add(_typed(own[0], _list(batch, "codes", row))[seen], counts[seen])
+                total.add(_codes(batch, row)[seen], counts[seen])
         if total.parts:
             yield _packed(last[0], *total.result(), depth)
 
     folder = new_folder(spark, "tree")
-    surveyed.select("kind", "key", "codes", "counts").repartition("kind", "key").sortWithinPartitions("kind", "key").mapInArrow(
-        gather, lists
-    ).write.parquet(folder)
+    taught = surveyed.where(F.col("total") > 0).drop("block")
+    taught.repartition("kind", "key").sortWithinPartitions("kind", "key").mapInArrow(gather, lists).write.parquet(folder)
     model = spark.read.parquet(folder)
 
     def crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((256, 512))
         for batch in batches:
             for row, branch in enumerate(batch.column("key").to_pylist()):
-                codes, counts = _list(batch, "codes", row), _list(batch, "counts", row)
+                codes, counts = _codes(batch, row), _values(batch, "counts", row, np.int64)
                 top = Branch(codes, counts, depth).levels[-1]
                 sums[branch >> 8, :256] += np.bincount(top.nodes & 255, top.total, 256)
                 sums[branch >> 8, 256:] += np.bincount(codes & 255, counts, 256)
         last, place = np.nonzero(sums)
         yield pa.RecordBatch.from_pydict({"last": last, "place": place, "value": sums[last, place]})
 
-    trees = model.where(F.col("kind") == BYTES).select("key", "codes", "counts")
+    trees = model.where(F.col("kind") == BYTES)
     crowns = trees.mapInArrow(crown, "last bigint, place bigint, value double").groupBy("last", "place").agg(F.sum("value").alias("value")).toPandas()
     sums = np.zeros((256, 512))
     sums[crowns["last"], crowns["place"]] = crowns["value"]
-    known = model.where(F.col("kind") == WORDS).select(
-        F.aggregate("counts", F.lit(0.0), lambda a, n: a + n).alias("n"), F.size("codes").alias("v")
-    )
-    n, v = known.agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("v"), F.lit(0))).first()
+    known = model.where(F.col("kind") == WORDS)
+    n, v = known.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
     shared = spark.sparkContext.broadcast(Top(sums[:, 256:], sums[:, :256]))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +207,9 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
             for row, (kind, branch, block) in enumerate(zip(kinds, keys, asked)):
                 if (kind, branch) != own:
                     own, tree = (kind, branch), None
-                codes = _typed(kind, _list(batch, "codes", row))
+                codes = _codes(batch, row)
                 if block is None:
-                    counts = _list(batch, "counts", row)
+                    counts = _values(batch, "counts", row, np.int64)
                     tree = Branch(codes, counts, depth) if kind == BYTES else (codes, counts)
                 elif kind == BYTES:
                     tree = tree or Branch(codes[:0], np.empty(0), depth)
@@ -208,15 +218,15 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
                     answers.append((row, _count(tree, codes)))
             if answers:
                 rows = pa.array([row for row, _ in answers])
-                values = pa.array([x.astype(np.float32) for _, x in answers], pa.list_(pa.float32()))
-                columns = [batch.column(c).take(rows) for c in ("block", "kind", "codes")]
-                yield pa.RecordBatch.from_arrays([*columns, values], ["block", "kind", "codes", "answers"])
+                values = pa.array([folded(x.astype(np.float32)) for _, x in answers], pa.binary())
+                asking = ["block", "kind", "size", "codes"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in asking), values], [*asking, "answers"])
 
-    asked = model.withColumn("block", F.lit(None).cast("bigint")).unionByName(surveyed.withColumn("counts", F.lit(None).cast("array<double>")))
+    asked = model.withColumn("block", F.lit(None).cast("bigint")).unionByName(surveyed.withColumn("counts", F.lit(None).cast("binary")))
     answers = (
         asked.repartition("kind", "key")
         .sortWithinPartitions("kind", "key", F.col("block").asc_nulls_first())
-        .mapInArrow(answer, "block bigint, kind bigint, codes array<bigint>, answers array<float>")
+        .mapInArrow(answer, "block bigint, kind bigint, size bigint, codes binary, answers binary")
     )
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +241,7 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
                 text_from = start
                 while text_from < cut and kinds[text_from] is not None:
                     row = text_from
-                    found[kinds[row]].add(_typed(kinds[row], _list(batch, "codes", row)), _list(batch, "answers", row))
+                    found[kinds[row]].add(_codes(batch, row), _values(batch, "answers", row, np.float32))
                     text_from += 1
                 for piece in pieces(batch.slice(text_from, cut - text_from), "text"):
                     yield _rated(piece, found)

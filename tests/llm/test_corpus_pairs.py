@@ -157,6 +157,56 @@ def test_text_scores(spark, prose, monkeypatch):
     assert text_likelihood.score(docs.limit(0), "learn").count() == 0
 
 
+def plain_scores(taught, texts, depth=context_tree.DEPTH):
+    """The same weighting, node by node in dictionaries."""
+
+    def steps(text):
+        data = [0] * depth + list(text.encode()) + [0]
+        for i in range(depth, len(data)):
+            before = data[i - depth : i][::-1]
+            context = (*before[: context_tree.SPLIT], *(int(context_tree.KINDS[b]) for b in before[context_tree.SPLIT :]))
+            for k in range(8):
+                yield context, (1 << k) | (data[i] >> (8 - k)), (data[i] >> (7 - k)) & 1
+
+    def added(a, b):
+        return max(a, b) + math.log1p(math.exp(-abs(a - b)))
+
+    counts = {}
+    for context, decision, bit in itertools.chain.from_iterable(map(steps, taught)):
+        for d in range(depth + 1):
+            counts.setdefault((context[:d], decision), [0, 0])[bit] += 1
+    longer, trust = {}, {}
+    for context, decision in sorted(counts, key=lambda node: -len(node[0])):
+        zeros, ones = counts[context, decision]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(zeros + ones + 1)
+        total = own if len(context) == depth else added(own, longer[context, decision]) - math.log(2)
+        trust[context, decision] = 1 if len(context) == depth else math.exp(own - math.log(2) - total)
+        if context:
+            parent = context[:-1], decision
+            longer[parent] = longer.get(parent, 0) + total
+
+    def predicted(context, decision, bit):
+        mix = 0.5
+        for d in range(depth + 1):
+            node = context[: depth - d], decision
+            if node in counts:
+                own = (counts[node][bit] + 0.5) / (sum(counts[node]) + 1)
+                deeper = (context[: depth - d + 1], decision) in counts and d > 0
+                mix = trust[node] * own + (1 - trust[node]) * mix if deeper else own
+        return mix
+
+    return [sum(math.log10(predicted(*step)) for step in steps(text)) for text in texts]
+
+
+def test_text_scores_equal_a_plain_tree(spark, prose, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "BLOCK_BYTES", 1_000)
+    texts = [prose(40, i) for i in range(20)] + ["", "Zażółć 77 \U0001f600", "aaaaaaaaaaaaaaaa", prose(40, 1), "\x00\x01 ~"]
+    docs = spark.createDataFrame([(i, t, i % 3 > 0) for i, t in enumerate(texts)], "doc_id int, text string, learn boolean")
+    found = {r.doc_id: r.score for r in text_likelihood.score(docs, "learn").collect()}
+    for i, expected in enumerate(plain_scores([t for i, t in enumerate(texts) if i % 3], texts)):
+        assert math.isclose(found[i], expected, rel_tol=1e-5), texts[i]
+
+
 def test_context_reaches_beyond_a_word(spark):
     rng = random.Random(1)
     texts = [" ".join(f"{c}middle{c}" for c in rng.choices("abcdefgh", k=200)) for _ in range(40)]
