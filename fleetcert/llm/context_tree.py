@@ -10,7 +10,7 @@ byte. A context never seen in training predicts as its longest seen part.
 The ``SPLIT`` nearest bytes of a context count as they are, those before them by
 one of 32 kinds (``KINDS``), so that contexts longer than a word fit one number.
 
-``Branch`` holds the tree below one pair of preceding bytes, ``Top`` the nodes
+``Branch`` holds the tree below some pairs of preceding bytes, ``Top`` the nodes
 of the two shorter contexts, which every branch contributes to.
 """
 
@@ -41,9 +41,21 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (far - 0.5) * np.log(far) - far + 0.5 * np.log(2 * np.pi) + series - shift
 
 
+def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+
+
+# Most records are short: their estimates are looked up.
+_SHORT = 64
+_ESTIMATES = _estimate(*np.indices((_SHORT, _SHORT)))
+
+
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a record of zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - np.log(np.pi) - log_gamma(zeros + ones + 1.0)
+    long = np.maximum(zeros, ones) >= _SHORT
+    out = _ESTIMATES[np.where(long, 0, zeros).astype(np.int64), np.where(long, 0, ones).astype(np.int64)]
+    out[long] = _estimate(zeros[long], ones[long])
+    return out
 
 
 def weighted(own: np.ndarray, longer: np.ndarray) -> np.ndarray:
@@ -77,53 +89,100 @@ def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(place, counts, len(distinct))
 
 
-class _Level:
-    """All nodes of one context length."""
+class _Nodes:
+    """The nodes of one context length and one of the eight decisions.
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, longer: _Level | None):
-        nodes, bits = decisions(codes)
-        self.nodes, place = np.unique(nodes.ravel(), return_inverse=True)
-        both = np.bincount(2 * place + bits.ravel(), np.tile(counts, 8), 2 * len(self.nodes)).reshape(-1, 2)
-        self.counts = both
-        own = estimate(both[:, 0], both[:, 1])
-        self.total, self.trust = own, np.ones(len(own))
+    ``of`` gives the node of each code and ``one`` the node's own probability of
+    a 1. ``first``, the first code of each node, and ``total``, its weighted
+    probability as a log, go once the next shorter contexts are known.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, step: int, longer: _Nodes | None, place: np.ndarray | None):
+        prefix = codes >> (8 - step)
+        new = np.append(True, prefix[1:] != prefix[:-1])
+        self.first, self.of = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
+        seen = np.add.reduceat(counts, self.first)
+        ones = np.add.reduceat(counts * (codes >> (7 - step) & 1), self.first)
+        self.one = ((ones + 0.5) / (seen + 1)).astype(np.float32)
+        own = estimate(seen - ones, ones)
+        self.total, self.trust = own, np.ones(len(own), np.float32)
         if longer is not None:
-            parent = np.searchsorted(self.nodes, shortened(longer.nodes, 1))
-            self.total = weighted(own, np.bincount(parent, longer.total, len(self.nodes)))
-            self.trust = np.exp(_HALF + own - self.total)
+            self.total = weighted(own, np.bincount(self.of[place[longer.first]], longer.total, len(own)))
+            self.trust = np.exp(_HALF + own - self.total).astype(np.float32)
+            del longer.first, longer.total
+
+
+class _Level:
+    """All nodes of one context length; ``place`` says where the codes of the next longer one are in ``codes``."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, longer: _Level | None = None, place: np.ndarray | None = None):
+        self.codes, self.place = codes, place
+        self.steps = [_Nodes(codes, counts, k, longer and longer.steps[k], place) for k in range(8)]
+
+    @property
+    def nodes(self) -> np.ndarray:
+        """Context and decision number of every node."""
+        return np.concatenate([decisions(self.codes[x.first])[0][k] for k, x in enumerate(self.steps)])
+
+    @property
+    def total(self) -> np.ndarray:
+        """The weighted probability of every node, as a log."""
+        return np.concatenate([x.total for x in self.steps])
 
 
 class Branch:
-    """The tree below one context of ``SPLIT`` bytes."""
+    """The trees below one or more contexts of ``SPLIT`` bytes, from their distinct codes in order."""
 
     def __init__(self, codes: np.ndarray, counts: np.ndarray, depth: int = DEPTH):
         self.codes, self.depth = codes, depth
         self.values: np.ndarray | None = None
-        self.levels: list[_Level] = []
-        for steps in range(depth - SPLIT + 1 if len(codes) else 0):
-            own = summed(shortened(codes, steps), counts) if steps else (codes, counts)
-            self.levels.append(_Level(*own, self.levels[-1] if steps else None))
+        self.levels: list[_Level] = [_Level(codes, counts)] if len(codes) else []
+        for _ in range(depth - SPLIT if len(codes) else 0):
+            codes, place = np.unique(shortened(codes, 1), return_inverse=True)
+            counts = np.bincount(place, counts, len(codes))
+            self.levels.append(_Level(codes, counts, self.levels[-1], place))
 
     def predict(self, codes: np.ndarray, top: Top) -> np.ndarray:
         """Log10 of the probability of each code's last byte in its context."""
         nodes, bits = decisions(codes)
-        shape = nodes.shape
-        nodes, bits = nodes.ravel(), bits.ravel()
-        mix = np.full(len(nodes), np.nan)
+        mix = np.full(nodes.shape, np.nan)
         for steps, level in enumerate(self.levels):
-            own = shortened(nodes, steps) if steps else nodes
-            at = np.minimum(np.searchsorted(level.nodes, own), len(level.nodes) - 1)
-            seen = level.nodes[at] == own
-            record = level.counts[at]
-            mix = np.where(seen, blend(record, bits, level.trust[at], mix), mix)
-        return np.log10(top.mix(nodes, bits, mix, self.depth)).reshape(shape).sum(axis=0)
+            own = shortened(codes, steps) if steps else codes
+            # The code that agrees longest with another one is next to it in order.
+            after = np.searchsorted(level.codes, own)
+            before, after = np.maximum(after - 1, 0), np.minimum(after, len(level.codes) - 1)
+            alike = [(level.codes[at] ^ own) for at in (before, after)]
+            at = np.where(alike[0] < alike[1], before, after)
+            apart = np.minimum(*alike)
+            for k, step in enumerate(level.steps):
+                (seen,) = np.nonzero(apart >> (8 - k) == 0)
+                node = step.of[at[seen]]
+                one, longer = step.one[node].astype(np.float64), mix[k, seen]
+                value = np.where(bits[k, seen] == 1, one, 1 - one)
+                mix[k, seen] = np.where(np.isnan(longer), value, step.trust[node] * (value - longer) + longer)
+        return np.log10(top.mix(nodes, bits, mix, self.depth)).sum(axis=0)
+
+    def _learned(self, top: Top) -> np.ndarray:
+        """As ``predict`` for the tree's own codes: from short contexts to long ones, each node once."""
+        out = np.zeros(len(self.codes))
+        shortest = self.levels[-1].codes
+        for k, (nodes, bits) in enumerate(zip(*decisions(shortest))):
+            value, left = top.begin(shortest >> 8 * SPLIT, nodes & 255, bits)
+            for level in reversed(self.levels):
+                step = level.steps[k]
+                one, trust = (x[step.of].astype(np.float64) for x in (step.one, step.trust))
+                value = value + left * trust * np.where(level.codes >> (7 - k) & 1, one, 1 - one)
+                if level.place is not None:
+                    value, left = value[level.place], (left * (1 - trust))[level.place]
+            out += np.log10(value)
+        return out
 
     def look_up(self, codes: np.ndarray, top: Top) -> np.ndarray:
         """As ``predict``, keeping the answers for all codes of the training texts."""
         if not len(self.codes):
             return self.predict(codes, top)
         if self.values is None:
-            self.values = self.predict(self.codes, top)
+            self.values = self._learned(top)
         at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
         out = self.values[at]
         new = self.codes[at] != codes
@@ -164,3 +223,9 @@ class Top:
         record = self.one[last, decision]
         longer = np.where(record.any(axis=-1), blend(record, bits, self.trust_one[last, decision], longer), longer)
         return blend(self.none[0, decision], bits, self.trust_none[0, decision], longer)
+
+    def begin(self, last: np.ndarray, decision: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What these nodes add to the predictions after the bytes ``last``, and the weight left to longer contexts."""
+        trust, trust_one = self.trust_none[0, decision], self.trust_one[last, decision]
+        without = blend(self.one[last, decision], bits, trust_one, np.zeros(len(bits)))
+        return blend(self.none[0, decision], bits, trust, without), (1 - trust) * (1 - trust_one)

@@ -7,7 +7,8 @@ The tree grows with the corpus, so no task ever holds all of it:
    words, with how often the training texts among them have each.
 2. ``model``: the lists of all blocks are added up per branch of the tree, that
    is per pair of bytes before the predicted one; words per range of hashes.
-3. ``answers``: each branch evaluates the windows that each block asked for.
+   For a small corpus several branches or ranges share a pool of ``POOL_BYTES``.
+3. ``answers``: each pool evaluates the windows that each block asked for.
 4. The texts of a block are scored with the block's own answers.
 
 Only the nodes above the branches go through the driver: at most 256 x 512 sums.
@@ -28,6 +29,7 @@ from fleetcert.llm.context_tree import DEPTH, KIND_BITS, KINDS, SPLIT, Branch, T
 from fleetcert.sinks.storage import new_folder
 
 BLOCK_BYTES = 12_000_000
+POOL_BYTES = 1_000_000
 
 BYTES, WORDS = 0, 1
 # The end of a text counts as a word; no real word has this hash but by chance.
@@ -72,9 +74,10 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def _keys(kind: int, codes: np.ndarray, depth: int) -> np.ndarray:
-    """The branch of each window, or the hash range of each word."""
-    return branches(codes, depth) if kind == BYTES else (codes >> np.uint64(64 - _WORD_RANGES)).astype(np.int64)
+def _pool(kind: int, codes: np.ndarray, depth: int, pools: int) -> np.ndarray:
+    """The pool of each window's branch, or of each word's hash range."""
+    part = branches(codes, depth) if kind == BYTES else (codes >> np.uint64(64 - _WORD_RANGES)).astype(np.int64)
+    return (part % pools).astype(np.uint16)
 
 
 def folded(values: np.ndarray) -> bytes:
@@ -90,9 +93,11 @@ def unfolded(data: pa.BinaryScalar, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def _packed(kind: int, codes: np.ndarray, counts: np.ndarray, depth: int, **more: int) -> pa.RecordBatch:
-    """Sorted codes and their counts as one row per key; codes are kept as steps from one to the next."""
-    keys = _keys(kind, codes, depth)
+def _packed(kind: int, codes: np.ndarray, counts: np.ndarray, depth: int, pools: int, **more: int) -> pa.RecordBatch:
+    """Sorted codes and their counts as one row per pool; codes are kept as steps from one to the next."""
+    keys = _pool(kind, codes, depth, pools)
+    order = np.argsort(keys, kind="stable")
+    keys, codes, counts = keys[order].astype(np.int64), codes[order], counts[order]
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1])
     ends = np.append(cuts[1:], len(codes))
     whole = counts.astype(np.int64)
@@ -144,6 +149,8 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
     named = docs.select(F.col(key).alias("id"), F.coalesce(text, F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = named.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
+    # Odd, so that pairs with the same nearer byte are spread too; 65,536 pools hold one branch each.
+    pools = min(max(9, size // POOL_BYTES | 1), 1 << 16)
     dealt = named.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +161,7 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
                     codes, first = codes_of(piece.column("text"))
                     taught = piece.column("learn").to_numpy(zero_copy_only=False).astype(np.float64)
                     total.add(*summed(codes, np.repeat(taught, np.diff(first))))
-                yield _packed(kind, *total.result(), depth, block=group.column("block")[0].as_py())
+                yield _packed(kind, *total.result(), depth, pools, block=group.column("block")[0].as_py())
 
     lists = "kind bigint, key bigint, size bigint, total bigint, codes binary, counts binary"
     folder = new_folder(spark, "windows")
@@ -167,13 +174,13 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for row, own in enumerate(zip(batch.column("kind").to_pylist(), batch.column("key").to_pylist())):
                 if own != last and total.parts:
-                    yield _packed(last[0], *total.result(), depth)
+                    yield _packed(last[0], *total.result(), depth, pools)
                     total = _Sum()
                 last, counts = own, _values(batch, "counts", row, np.int64)
                 seen = counts > 0
                 total.add(_codes(batch, row)[seen], counts[seen])
         if total.parts:
-            yield _packed(last[0], *total.result(), depth)
+            yield _packed(last[0], *total.result(), depth, pools)
 
     folder = new_folder(spark, "tree")
     taught = surveyed.where(F.col("total") > 0).drop("block")
@@ -183,11 +190,11 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
     def crown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((256, 512))
         for batch in batches:
-            for row, branch in enumerate(batch.column("key").to_pylist()):
+            for row in range(batch.num_rows):
                 codes, counts = _codes(batch, row), _values(batch, "counts", row, np.int64)
                 top = Branch(codes, counts, depth).levels[-1]
-                sums[branch >> 8, :256] += np.bincount(top.nodes & 255, top.total, 256)
-                sums[branch >> 8, 256:] += np.bincount(codes & 255, counts, 256)
+                np.add.at(sums, (top.nodes >> 8 * SPLIT, top.nodes & 255), top.total)
+                np.add.at(sums, (branches(codes, depth) >> 8, 256 + (codes & 255)), counts)
         last, place = np.nonzero(sums)
         yield pa.RecordBatch.from_pydict({"last": last, "place": place, "value": sums[last, place]})
 
@@ -204,9 +211,9 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
         for batch in batches:
             kinds, keys, asked = (batch.column(c).to_pylist() for c in ("kind", "key", "block"))
             answers = []
-            for row, (kind, branch, block) in enumerate(zip(kinds, keys, asked)):
-                if (kind, branch) != own:
-                    own, tree = (kind, branch), None
+            for row, (kind, pool, block) in enumerate(zip(kinds, keys, asked)):
+                if (kind, pool) != own:
+                    own, tree = (kind, pool), None
                 codes = _codes(batch, row)
                 if block is None:
                     counts = _values(batch, "counts", row, np.int64)

@@ -122,7 +122,7 @@ def test_chain_prefers_order_in_both_texts():
 def test_tree_gives_probabilities():
     codes, _ = text_likelihood.byte_windows(pa.array(["abracadabra", "", None, "abrakadabra é"]))
     distinct, counts = context_tree.summed(codes, np.ones(len(codes)))
-    branch = text_likelihood._keys(text_likelihood.BYTES, distinct, context_tree.DEPTH)
+    branch = context_tree.branches(distinct, context_tree.DEPTH)
     counted, longer, trees = np.zeros((256, 256)), np.zeros((256, 256)), {}
     for key in np.unique(branch):
         own = branch == key
