@@ -9,12 +9,12 @@ the language, with ``PROFILE`` for n-grams that the language's profile lacks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +23,8 @@ from fleetcert.llm.columns import fresh
 PROFILE = 400
 UNKNOWN = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+# Digits, fractions and Roman numerals of any script are word characters but no letters.
+_NO_LETTERS = regex.compile(r"\P{L}+")
 # N-grams are counted in pieces of this many characters, so that memory stays small for any text.
 _PIECE = 1 << 20
 

@@ -33,27 +33,33 @@ STOP_WORDS = (
     "auf das dem den der die ein eine für im ist mit nicht sich und von zu "
     "con del el en las los no por se su una y"
 ).split()
+# A letter that none of these languages has: the stop words say nothing about such a text.
+FOREIGN_LETTER = r"[^\x00-\x7FªºßàâäæçèéêëîïñôöùûüÿœáíóúÀÂÄÆÇÈÉÊËÎÏÑÔÖÙÛÜŸŒÁÍÓÚ\P{L}]"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Keep a text when ``low <= count / per <= high``; a text without ``per`` passes."""
+    """Keep a text when ``low <= count / per <= high``; a text without ``per`` passes.
+
+    One with ``low`` or more of ``instead`` passes the lower limit too.
+    """
 
     name: str
     count: str
     per: str
     low: float = 0.0
     high: float = float("inf")
+    instead: str | None = None
 
 
 RULES = (
     Rule("mean word length", "word_chars", "n_words", low=2.0, high=15.0),
     Rule("symbols per word", "n_symbols", "n_words", high=0.2),
-    Rule("share of stop words", "n_stop_words", "n_words", low=0.02),
+    Rule("share of stop words", "n_stop_words", "n_words", low=0.02, instead="n_foreign_letters"),
     Rule("share of repeated lines", "n_dup_lines", "n_lines", high=0.5),
 )
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_lines")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stop_words", "n_foreign_letters", "n_lines")
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -99,6 +105,7 @@ def _counts(body: Column, words: Column, lines: Column) -> Column:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": bound(_windows(words), repeats),
         "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))),
+        "n_foreign_letters": F.when(F.octet_length(body) > F.length(body), F.regexp_count(body, F.lit(FOREIGN_LETTER))).otherwise(0),
         "n_lines": F.size(lines),
     }
     return F.struct(*(counts[m].cast("bigint").alias(m) for m in MEASURES))
@@ -127,7 +134,8 @@ def verdict(counts: Column, rules: Sequence[Rule] = RULES) -> Column:
     for rule in rules:
         count, per = counts[rule.count], counts[rule.per]
         if rule.low > 0:
-            passed &= count >= rule.low * per
+            most = F.greatest(count, counts[rule.instead]) if rule.instead else count
+            passed &= most >= rule.low * per
         if rule.high < float("inf"):
             passed &= count <= rule.high * per
     return passed

@@ -32,6 +32,15 @@ def test_quality_counts(spark, prose):
         assert row.m.n_repeat_words == repeated_words(words)
 
 
+def test_stop_words_judge_only_languages_that_have_a_list(spark):
+    # Texts made up for the test.
+    polish = "Żółta łódź płynęła wzdłuż brzegu gdy słońce zaszło nad jeziorem później wszyscy wrócili pieszo przez ciemny las śpiewając głośno stare pieśni"
+    russian = "Вечером лодка медленно плыла вдоль берега когда солнце село над озером потом все вернулись домой пешком через тёмный лес громко распевая песни"
+    listed = "lamp river stone cloud paper green window table bottle garden yellow mirror candle ladder basket orange pencil button hammer pillow carpet"
+    docs = spark.createDataFrame([(1, polish), (2, russian), (3, listed), (4, f"the {listed}")], "id int, text string")
+    assert sorted(r.id for r in quality_rules.keep_good(docs).collect()) == [1, 2, 4]
+
+
 def test_quality_filter_keeps_columns_and_repeats(spark, prose):
     good = "the " + prose(60, 5) + " and of the"
     docs = spark.createDataFrame([(1, good, "a"), (1, good, "a"), (2, None, "b"), (3, "short", None)], "id int, text string, measures string")
@@ -80,6 +89,12 @@ def test_benchmark_overlap(spark, prose, shard_chars):
         assert sum(len(decontaminate.words(s)) for s in stretches) == len(hit)
 
 
+@pytest.mark.parametrize("text", ["½", "² ³", "Ⅷ", "١٢٣", "_ 7 _", "\u0301", "", None])
+def test_texts_without_letters_have_no_language(text):
+    profiles = language_id.Profiles({"en": language_id.ranked(*language_id.grams("ⅷ ½ the and of"))})
+    assert profiles.predict(text) == ("und", 0.0)
+
+
 def test_languages_of_held_out_texts(spark):
     common = {"aa": "the of and to in is that it was for".split(), "bb": "der die und in den von zu das mit sich".split()}
     rows = [(lang, " ".join(words[(i * k) % 10] for k in range(1, 40))) for lang, words in common.items() for i in range(1, 20)]
