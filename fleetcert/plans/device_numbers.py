@@ -18,16 +18,20 @@ def one_edit_apart(numbers: DataFrame, owner: tuple[str, ...] = ()) -> DataFrame
     meet on what is left of them, never all with all, and numbers that meet
     without being a pair do not exist. With ``owner`` columns only numbers of
     the same owner are paired. ``numbers`` must have no repeated rows.
+
+    Each number becomes as many rows as it has characters, which the size of the
+    stored table does not show. The joins are therefore sorted merges: none of
+    these rows is gathered in one place.
     """
     left = F.transform(
         F.sequence(F.lit(1), F.length("number")),
         lambda at: F.concat(F.substring("number", F.lit(1), at - 1), F.substring("number", at + 1, F.length("number"))),
     )
     shorter = numbers.select(*owner, "number", F.posexplode(left).alias("place", "rest"))
-    other = shorter.withColumnRenamed("number", "b")
+    other = shorter.withColumnRenamed("number", "b").hint("merge")
     replaced = shorter.withColumnRenamed("number", "a").join(other, [*owner, "place", "rest"]).where("a < b").select(*owner, "a", "b")
     # Taking out either of two equal neighbours leaves the same text.
-    found = shorter.select(*owner, "number", "rest").distinct().join(numbers.withColumnRenamed("number", "rest"), [*owner, "rest"])
+    found = shorter.select(*owner, "number", "rest").distinct().join(numbers.withColumnRenamed("number", "rest").hint("merge"), [*owner, "rest"])
     inserted = found.select(*owner, F.least("number", "rest").alias("a"), F.greatest("number", "rest").alias("b"))
     return replaced.unionByName(inserted)
 
@@ -47,9 +51,9 @@ def mistyped_device_numbers(t: Tables) -> DataFrame:
     both = one_edit_apart(held.where(F.col("user_id").isNotNull()), ("user_id",)).groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
     return (
         one_edit_apart(users.select("number"))
-        .join(users.select(F.col("number").alias("a"), F.col("users").alias("users_a")), "a")
-        .join(users.select(F.col("number").alias("b"), F.col("users").alias("users_b")), "b")
-        .join(both, ["a", "b"], "left")
+        .join(users.select(F.col("number").alias("a"), F.col("users").alias("users_a")).hint("merge"), "a")
+        .join(users.select(F.col("number").alias("b"), F.col("users").alias("users_b")).hint("merge"), "b")
+        .join(both.hint("merge"), ["a", "b"], "left")
         .select(
             F.col("a").alias("device_number_a"),
             F.col("b").alias("device_number_b"),

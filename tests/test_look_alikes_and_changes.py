@@ -45,6 +45,16 @@ def test_mistyped_numbers(spark):
     assert device_numbers.mistyped_device_numbers(tables(spark, device=[])).count() == 0
 
 
+def test_shortened_numbers_are_never_gathered_in_one_place(spark, tmp_path):
+    """A small stored table says little about the many rows that its numbers become."""
+    path = str(tmp_path / "device.parquet")
+    spark.createDataFrame([(1, 1, "AB12", None), (2, 2, "AB13", None)], SCHEMAS["device"]).write.parquet(path)
+    pairs = device_numbers.mistyped_device_numbers(load_tables(spark, str(tmp_path)))
+    assert [tuple(r) for r in pairs.collect()] == [("AB12", "AB13", 1, 1, 0)]
+    first_plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in first_plan and "Broadcast" not in first_plan
+
+
 def test_changes_can_be_swapped_and_one_date_kept_again(spark, data_dir, tmp_path):
     location, table = str(data_dir / "odd"), str(tmp_path / "lists")
     forward = jobs.non_compliant_user_changes(spark, location, table=table).collect()
