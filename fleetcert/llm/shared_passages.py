@@ -3,7 +3,7 @@
 1. Seeds: of every ``WINDOW`` neighbouring runs of ``SEED_WORDS`` words, the one
    with the least hash. Any two texts that share ``WINDOW + SEED_WORDS - 1``
    words in a row share a seed.
-2. Matches: every seed, and every run of ``RUN`` seeds in a row, is joined to its
+2. Matches: every seed, and every run of ``RUN`` seeds in a row, is matched to its
    first occurrence over all documents, so a passage that occurs n times gives n
    matches per seed and never n * n. The runs find a passage whose lines occur
    one by one in still earlier documents.
@@ -21,11 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcert.llm.arrow_words import lists, mixed, pieces, runs, shingles, word_hashes
-from fleetcert.sinks.storage import new_folder
 
 SEED_WORDS, WINDOW = 4, 6
 RUN = 3
@@ -240,18 +239,14 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
                 place = (at - bounds[owner]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({"seed": seed.view(np.int64), "doc": piece.column("doc").take(pa.array(owner)), "at": place})
 
-    folder = new_folder(docs.sparkSession, "seeds")
-    named.mapInArrow(plant, f"seed bigint, doc {kind}, at int").write.parquet(folder)
-    planted = docs.sparkSession.read.parquet(folder)
-    firsts = (
-        planted.groupBy("seed")
-        .agg(F.min(F.struct("doc", "at")).alias("first"), F.max("doc").alias("last"))
-        .where("last > first.doc")
-        .select("seed", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at"))
+    # A seed's places are read in order and travel once: nothing but its first place is kept in mind.
+    places = Window.partitionBy("seed").orderBy("doc", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    planted = named.mapInArrow(plant, f"seed bigint, doc {kind}, at int").select(
+        "seed", "doc", "at", *(F.first(c).over(places).alias(name) for c, name in (("doc", "other"), ("at", "other_at")))
     )
     # The seeds of a run begin at different words.
     words = F.lit(SEED_WORDS) + F.col("seed").bitwiseAND(F.lit(1)) * (RUN - 1)
-    matches = planted.join(firsts, "seed").where("doc != other").select("doc", "other", "at", "other_at", words.alias("words"))
+    matches = planted.where("doc != other").select("doc", "other", "at", "other_at", words.alias("words"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in runs(batches, ["doc", "other"]):

@@ -5,12 +5,14 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from fleetcert.llm import context_tree, near_duplicates, shared_passages, text_likelihood
+from fleetcert.sinks.storage import shared_dir
 
 
 def shingle_set(text):
@@ -83,6 +85,16 @@ def test_every_copy_of_a_passage_is_found(spark, prose):
     assert sorted((r.start, r.end, r.of_start) for r in found) == [(70, 140, 50), (180, 250, 50)]
 
 
+def test_seeds_travel_once(spark, prose):
+    """Seeds outweigh the texts they come from, so they are neither stored nor joined to themselves."""
+    seeds = Path(shared_dir(spark).removeprefix("file:")) / "fleetcert" / "seeds"
+    before = set(seeds.glob("*"))
+    passage = prose(70, 1)
+    docs = spark.createDataFrame([(1, passage), (2, f"{passage} {prose(20, 2)}")], "doc_id bigint, text string")
+    assert [(r.doc_id, r.of_doc_id, r.start, r.end) for r in shared_passages.find(docs).collect()] == [(2, 1, 0, 70)]
+    assert set(seeds.glob("*")) == before
+
+
 def test_passage_before_a_form_is_cut_out():
     rng = np.random.default_rng(1)
     one, two = (rng.integers(0, 1 << 30, 300) for _ in range(2))
