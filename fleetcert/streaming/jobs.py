@@ -37,9 +37,12 @@ class StreamPaths:
     table: str
 
 
-def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream over Parquet files of raw table ``name`` landing in ``folder``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_landing(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over Parquet files of raw table ``name`` landing in ``folder``; without a number, all new files are one batch."""
+    landing = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch is not None:
+        landing = landing.option("maxFilesPerTrigger", files_per_batch)
+    return landing.parquet(folder)
 
 
 def run_stream(result: DataFrame, mode: str, paths: StreamPaths, transform=None, compaction: Compaction | None = None) -> None:

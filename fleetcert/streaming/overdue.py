@@ -45,14 +45,15 @@ def run_overdue_photos(
     as_of: DateLike,
     paths: StreamPaths,
     hours: int = 24,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Photos whose deadline, ``hours`` after upload, passed before ``as_of`` without readings.
 
     Columns ``photo_metadata_id, user_id, upload_ts, deadline``. A photo is
     reported once both streams have moved past its deadline; an arrival at the
     very deadline, or before the upload, is in time. Calling it again goes on
-    with the files that landed since, with the same ``hours``.
+    with the files that landed since, with the same ``hours``. Files that share a
+    stretch of time must be read in one batch.
     """
     late = f"{DISORDER_SECONDS} seconds"
     photos = (
