@@ -612,7 +612,7 @@ def certificate_waiting_curve(
 
 
 def keep_non_compliant_list(
-    spark: SparkSession, location: str, day: DateLike, policy: Policy = STRICT_POLICY, table: str | None = None
+    spark: SparkSession, location: str, day: DateLike = REPORT_DATE, policy: Policy = STRICT_POLICY, table: str | None = None
 ) -> DataFrame:
     """Keep the list of non-compliant users of one date, replacing that date's copy only; returns all dates kept."""
     target = table or kept_folder(spark, "dated/non_compliant_users")

@@ -52,10 +52,10 @@ def range_user_counts(spark: SparkSession, table: str, ranges: Sequence[tuple[Da
     """``start_date, end_date, certified, active, certified_and_active`` for each range, both ends included."""
     asked = spark.createDataFrame([(parse_date(a), parse_date(b)) for a, b in ranges], "start_date date, end_date date").distinct()
     stored = spark.read.schema(STORED).parquet(table)
-    within = (F.col("date") >= F.col("start_date")) & (F.col("date") <= F.col("end_date"))
-    # The ranges are the few that were asked for, so they go to every task.
+    # The ranges are the few that were asked for, so their days go to every task.
+    days = asked.where("start_date <= end_date").withColumn("date", F.explode(F.sequence("start_date", "end_date")))
     united = (
-        stored.join(F.broadcast(asked), within)
+        stored.join(F.broadcast(days), "date")
         .groupBy("start_date", "end_date")
         .agg(*(F.theta_union_agg(name, LOG_SIZE).alias(name) for name in ("certified", "active")))
     )
