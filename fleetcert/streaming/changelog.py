@@ -4,7 +4,10 @@ Every micro-batch writes the rows it changed into the partition of its batch
 id, replacing that partition if the batch is replayed after a stop, so a
 replay never duplicates anything. The current table is the newest version of
 each key across batches (a grouped maximum, so no key is ever sorted in one
-task).
+task). A table may name another way to ``merge`` the rows of a key, for example
+the greatest timestamp or a sum of parts. Batches then need no state besides the
+log: each writes what its own rows say, and what it costs does not depend on how
+many keys came before it.
 
 So that reading the current table does not grow with the stream's age, the log
 is folded from time to time: ``compact`` writes the current table as of the
@@ -34,6 +37,10 @@ BATCH_COLUMN = "batch_id"
 THROUGH_COLUMN = "through"
 
 
+# Makes one row per key from all rows of the log; folding some of them first must not change the outcome.
+Merge = Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Compaction:
     """Fold the log after every ``every`` batches, for a table of ``schema`` keyed by ``key``."""
@@ -41,6 +48,7 @@ class Compaction:
     schema: T.StructType
     key: str | Sequence[str]
     every: int = 50
+    merge: Merge | None = None
 
 
 def compacted_folder(path: str) -> str:
@@ -63,7 +71,7 @@ def changelog_writer(
             .parquet(path)
         )
         if compaction is not None and batch_id > 0 and batch_id % compaction.every == 0:
-            compact(batch.sparkSession, path, compaction.schema, compaction.key)
+            compact(batch.sparkSession, path, compaction.schema, compaction.key, compaction.merge)
 
     return write
 
@@ -104,17 +112,29 @@ def _log_rows(spark: SparkSession, path: str, schema: T.StructType, through: int
 
 
 def read_current(
-    spark: SparkSession, path: str, schema: T.StructType, key: str | Sequence[str], through: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    key: str | Sequence[str],
+    through: int | None = None,
+    merge: Merge | None = None,
 ) -> DataFrame:
-    """The newest row per key across all batches (or those up to ``through``), with the columns of ``schema``."""
+    """One row per key across all batches (or those up to ``through``), with the columns of ``schema``.
+
+    That is the row of the newest batch, or what ``merge`` makes of the key's rows.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     log = _log_rows(spark, path, schema, through)
+    if merge is not None:
+        return merge(log).select(*[f.name for f in schema.fields])
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = latest_per_key(log, keys, [BATCH_COLUMN], values)
     return latest.select(*[f.name for f in schema.fields])
 
 
-def compact(spark: SparkSession, path: str, schema: T.StructType, key: str | Sequence[str]) -> int | None:
+def compact(
+    spark: SparkSession, path: str, schema: T.StructType, key: str | Sequence[str], merge: Merge | None = None
+) -> int | None:
     """Fold the log through its newest batch into ``compacted_folder(path)``; returns that batch id.
 
     Nothing is written when the log is empty or already folded through its
@@ -124,7 +144,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, key: str | Seq
     newest = _newest_partition(spark, path, schema, BATCH_COLUMN)
     if newest is None or newest == _newest_partition(spark, compacted_folder(path), schema, THROUGH_COLUMN):
         return newest
-    current = read_current(spark, path, schema, key, through=newest)
+    current = read_current(spark, path, schema, key, through=newest, merge=merge)
     (
         current.withColumn(THROUGH_COLUMN, F.lit(newest).cast("bigint"))
         .write.mode("overwrite")

@@ -8,9 +8,10 @@ sink. ``run_*`` functions process everything that has landed and stop
 them again later processes only the new files.
 
 Late rows are never dropped: no watermark is set, because every report here
-must count a row whatever its timestamp. State therefore grows with the
-number of keys (users, days, photos); it lives in the state store, partitioned
-by key across executors.
+must count a row whatever its timestamp. Counts of distinct users keep the users
+already counted in the state store. Where the rows of a key can be merged in any
+order (latest reports, photos with their measures), the result table itself is
+the state: a batch adds what its own rows say, and no executor holds all keys.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from fleetcert.functions.dates import DateLike, days_before_midnight, to_day, ts
 from fleetcert.functions.labels import country_group_or_null
 from fleetcert.functions.versions import STRICT_POLICY, VersionPolicy
 from fleetcert.operators.cohorts import live_users, with_country
+from fleetcert.operators.latest import latest_per_key
 from fleetcert.sources.schemas import SCHEMAS
-from fleetcert.streaming.changelog import Compaction, changelog_writer, read_current
+from fleetcert.streaming.changelog import BATCH_COLUMN, Compaction, changelog_writer, read_current
 
 
 @dataclass(frozen=True)
@@ -140,6 +142,11 @@ LATEST_REPORT = T.StructType(
 )
 
 
+def _latest_reports(reports: DataFrame) -> DataFrame:
+    """Per user, the newest versioned report (NULL ts last, higher id on ties)."""
+    return latest_per_key(reports.where(F.col("app_version").isNotNull()), "user_id", ["ts", "id", "app_version", "os"])
+
+
 def _latest_report_stream(reports: DataFrame) -> DataFrame:
     """Per user, the state's newest versioned report (NULL ts last, higher id on ties)."""
     best = F.max(F.struct("ts", "id", "app_version", "os")).alias("_latest")
@@ -174,6 +181,13 @@ COMPLIANCE_STATE = T.StructType(
 )
 
 
+def _latest_compliance(log: DataFrame) -> DataFrame:
+    """Per user, the newest report with its flag, and the firmware flag as of the newest batch."""
+    report = F.max(F.struct("app_ts", "report_id", "app_version", "app_not_meeting")).alias("report")
+    firmware = F.max(F.struct(BATCH_COLUMN, "firmware_not_meeting")).alias("firmware")
+    return log.groupBy("user_id").agg(report, firmware).select("user_id", "report.*", "firmware.firmware_not_meeting")
+
+
 def run_user_compliance_state(
     spark: SparkSession,
     landing: str,
@@ -184,15 +198,15 @@ def run_user_compliance_state(
 ) -> DataFrame:
     """Per live user: current app version and compliance flags, upserted as reports land.
 
-    The stream keeps each user's latest report; every micro-batch joins the
-    users whose report changed to the (static) live users and writes their
-    new flags.
+    Every micro-batch joins the latest report of each of its users to the
+    (static) live users and writes their flags; the table keeps those of the
+    newest report.
     """
     live = live_users(users).select(F.col("id").alias("user_id"), "firmware_version")
     reports = read_landing(spark, landing, "app_util_info", files_per_batch)
 
-    def flags(changed: DataFrame) -> DataFrame:
-        return changed.join(live, "user_id", "inner").select(
+    def flags(batch: DataFrame) -> DataFrame:
+        return _latest_reports(batch).join(live, "user_id", "inner").select(
             "user_id",
             F.col("id").alias("report_id"),
             "app_version",
@@ -201,8 +215,9 @@ def run_user_compliance_state(
             (~policy.firmware_meeting("firmware_version")).alias("firmware_not_meeting"),
         )
 
-    run_stream(_latest_report_stream(reports), "update", paths, transform=flags, compaction=Compaction(COMPLIANCE_STATE, "user_id"))
-    return read_current(spark, paths.table, COMPLIANCE_STATE, "user_id")
+    upsert = Compaction(COMPLIANCE_STATE, "user_id", merge=_latest_compliance)
+    run_stream(reports, "append", paths, transform=flags, compaction=upsert)
+    return read_current(spark, paths.table, COMPLIANCE_STATE, "user_id", merge=_latest_compliance)
 
 
 MEASURED_PHOTOS = T.StructType(

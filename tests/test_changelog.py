@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcert.sinks.storage import new_folder
@@ -78,3 +79,18 @@ def test_log_without_folding(spark):
     for batch_id, rows in enumerate(BATCHES):
         write(spark.createDataFrame(rows, SCHEMA), batch_id)
     assert as_dict(read_current(spark, path, SCHEMA, "k")) == newest_by_hand(BATCHES)
+
+
+def test_merged_rows_are_the_same_with_and_without_folding(spark):
+    """The greatest value of a key stays, also when a later batch brings a smaller one."""
+
+    def greatest(log):
+        return log.groupBy("k").agg(F.max("v").alias("v"))
+
+    batches = [[(1, "b"), (2, "a")], [(1, "a")], [(2, "c"), (3, "a")], [(2, "b")]]
+    for every in (2, 50):
+        path = new_folder(spark, "test-changelog")
+        write = changelog_writer(path, compaction=Compaction(SCHEMA, "k", every, greatest))
+        for batch_id, rows in enumerate(batches):
+            write(spark.createDataFrame(rows, SCHEMA), batch_id)
+        assert as_dict(read_current(spark, path, SCHEMA, "k", merge=greatest)) == {1: "b", 2: "c", 3: "a"}
