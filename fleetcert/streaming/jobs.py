@@ -147,26 +147,16 @@ def _latest_reports(reports: DataFrame) -> DataFrame:
     return latest_per_key(reports.where(F.col("app_version").isNotNull()), "user_id", ["ts", "id", "app_version", "os"])
 
 
-def _latest_report_stream(reports: DataFrame) -> DataFrame:
-    """Per user, the state's newest versioned report (NULL ts last, higher id on ties)."""
-    best = F.max(F.struct("ts", "id", "app_version", "os")).alias("_latest")
-    return (
-        reports.where(F.col("app_version").isNotNull())
-        .groupBy("user_id")
-        .agg(best)
-        .select("user_id", *[F.col(f"_latest.{c}").alias(c) for c in ["id", "app_version", "os", "ts"]])
-    )
-
-
 def run_latest_app_report(spark: SparkSession, landing: str, paths: StreamPaths, files_per_batch: int = 1) -> DataFrame:
     """Each user's latest versioned app report, kept current as reports land.
 
-    A late report older than the one in state never replaces it, because the
-    state keeps the maximum of (ts, id).
+    A late report never replaces a newer one, whichever batch it comes in: the
+    table keeps the maximum of (ts, id).
     """
     reports = read_landing(spark, landing, "app_util_info", files_per_batch)
-    run_stream(_latest_report_stream(reports), "update", paths, compaction=Compaction(LATEST_REPORT, "user_id"))
-    return read_current(spark, paths.table, LATEST_REPORT, "user_id")
+    upsert = Compaction(LATEST_REPORT, "user_id", merge=_latest_reports)
+    run_stream(reports, "append", paths, transform=_latest_reports, compaction=upsert)
+    return read_current(spark, paths.table, LATEST_REPORT, "user_id", merge=_latest_reports)
 
 
 COMPLIANCE_STATE = T.StructType(
