@@ -210,11 +210,12 @@ def run_user_compliance_state(
     return read_current(spark, paths.table, COMPLIANCE_STATE, "user_id", merge=_latest_compliance)
 
 
-MEASURED_PHOTOS = T.StructType(
+PHOTOS = T.StructType(
     [
         T.StructField("photo_id", T.LongType()),
         T.StructField("user_id", T.LongType()),
         T.StructField("create_ts", T.TimestampNTZType()),
+        T.StructField("measured", T.BooleanType()),
     ]
 )
 ACTIVE_USERS = T.StructType(
@@ -226,6 +227,13 @@ ACTIVE_USERS = T.StructType(
 )
 
 
+def _joined_photos(parts: DataFrame) -> DataFrame:
+    """One row per photo from what photos and measures say about it."""
+    return parts.groupBy("photo_id").agg(
+        F.max("user_id").alias("user_id"), F.max("create_ts").alias("create_ts"), F.bool_or("measured").alias("measured")
+    )
+
+
 def run_active_users(
     spark: SparkSession,
     photo_landing: str,
@@ -238,33 +246,28 @@ def run_active_users(
 ) -> DataFrame:
     """Active users as photos and measures land, in either order.
 
-    Both streams are joined on the photo: its state is one row, which the photo
-    and its first measure fill in whichever order they come, so repeated
-    measures add nothing. Measured photos go to a log keyed by photo id; the
-    cohort is computed from that log and the live users when the stream has
+    Both streams are joined on the photo in a table keyed by photo id: its row
+    waits there for the late partner, and the photo and its measures fill it in
+    whichever order they come, so repeated measures add nothing. The cohort is
+    computed from the measured photos and the live users when the stream has
     caught up.
     """
     since = ts_literal(days_before_midnight(as_of, days))
     photos = (
         read_landing(spark, photo_landing, "photo_metadata", files_per_batch)
         .where(F.col("user_id").isNotNull() & (F.col("create_ts") >= since))
-        .select(F.col("id").alias("photo_id"), "user_id", "create_ts", F.lit(False).alias("measure"))
+        .select(F.col("id").alias("photo_id"), "user_id", "create_ts", F.lit(False).alias("measured"))
     )
     measures = read_landing(spark, measure_landing, "photo_measures", files_per_batch).select(
-        F.col("photo_metadata_id").alias("photo_id"), F.lit(True).alias("measure")
-    )
-    measured = (
-        photos.unionByName(measures, allowMissingColumns=True)
-        .groupBy("photo_id")
-        .agg(F.max("user_id").alias("user_id"), F.max("create_ts").alias("create_ts"), F.bool_or("measure").alias("measured"))
-        .where(F.col("measured") & F.col("user_id").isNotNull())
-        .drop("measured")
+        F.col("photo_metadata_id").alias("photo_id"), F.lit(True).alias("measured")
     )
-    run_stream(measured, "update", paths, compaction=Compaction(MEASURED_PHOTOS, "photo_id"))
-    log = read_current(spark, paths.table, MEASURED_PHOTOS, "photo_id")
+    upsert = Compaction(PHOTOS, "photo_id", merge=_joined_photos)
+    run_stream(photos.unionByName(measures, allowMissingColumns=True), "append", paths, transform=_joined_photos, compaction=upsert)
+    joined = read_current(spark, paths.table, PHOTOS, "photo_id", merge=_joined_photos)
+    measured = joined.where(F.col("measured") & F.col("user_id").isNotNull())
     live = live_users(users).select(F.col("id").alias("user_id"))
     return (
-        log.join(live, "user_id", "left_semi")
+        measured.join(live, "user_id", "left_semi")
         .groupBy("user_id")
         .agg(F.max("create_ts").alias("last_measured_photo_ts"), F.count(F.lit(1)).alias("measured_photos"))
     )
