@@ -101,6 +101,26 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Reco
         yield _joined(held)
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """Batches of a sorted stream, cut so that rows with the same integer ``keys`` stay together."""
+    held: list[pa.RecordBatch] = []
+    last: tuple | None = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = np.stack([batch.column(k).to_numpy(zero_copy_only=False) for k in keys])
+        cuts = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        cut = int(cuts[-1]) if len(cuts) else 0
+        if cut or (held and tuple(values[:, 0].tolist()) != last):
+            whole = [*held, batch.slice(0, cut)] if cut else held
+            yield _joined(whole)
+            held = []
+        held.append(batch.slice(cut))
+        last = tuple(values[:, -1].tolist())
+    if held:
+        yield _joined(held)
+
+
 def _joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 

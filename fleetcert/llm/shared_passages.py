@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcert.llm.arrow_words import lists, mixed, pieces, runs, shingles, word_hashes
+from fleetcert.llm.arrow_words import lists, mixed, pieces, runs, shingles, whole_runs, word_hashes
+from fleetcert.sinks.storage import passing_shuffles
 
 SEED_WORDS, WINDOW = 4, 6
 RUN = 3
@@ -38,6 +39,8 @@ _BLOCK, _MARGIN = 64, 64
 _BATCH = 10_000
 # Words compared at a time.
 _COMPARE = 256
+# Chains looked at together.
+_TOGETHER = 4096
 
 
 def seeds(codes: np.ndarray) -> np.ndarray:
@@ -210,6 +213,85 @@ def covering(starts: list[int], ends: list[int]) -> list[int]:
     return kept + [best] if ends[best] > covered else kept
 
 
+def _outline(found: list[list[tuple[int, int, int]]]) -> tuple[list[int], ...]:
+    """Of the chains of two documents the places, how many each has, where they end, and the blocks of words around them."""
+    ends = [(c[-1][0] + c[-1][2], c[-1][1] + c[-1][2]) for c in found]
+    own, other = set(), set()
+    for c, (x_to, y_to) in zip(found, ends):
+        own.update(range(max((c[0][0] - _MARGIN) // _BLOCK, 0), (x_to + _MARGIN) // _BLOCK + 1))
+        other.update(range(max((c[0][1] - _MARGIN) // _BLOCK, 0), (y_to + _MARGIN) // _BLOCK + 1))
+    x, y, _ = zip(*(part for c in found for part in c))
+    return list(x), list(y), [len(c) for c in found], *map(list, zip(*ends)), sorted(own), sorted(other)
+
+
+def reach(words: np.ndarray, x: np.ndarray, y: np.ndarray, x_room: np.ndarray, y_room: np.ndarray, step: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """For many pairs of places at once: the equal words from there on, up to ``most``, and whether ``stretch`` finds more after them.
+
+    ``step`` is 1 or -1, the direction; the rooms say how many words there are that way.
+    """
+    k = np.arange(most)
+    inside = k < np.minimum(x_room, y_room)[:, None]
+    a, b = (words[np.where(inside, at[:, None] + step * k, 0)] for at in (x, y))
+    same = np.column_stack([inside & (a == b), np.zeros(len(x), bool)])
+    run = same.argmin(axis=1)
+    # Neighbouring words in one number each.
+    k = np.arange(SKIP + 1)
+    sides = []
+    for at, room in ((x, x_room), (y, y_room)):
+        inside = (run[:, None] + k + 1) < room[:, None]
+        at = np.where(inside, at[:, None] + step * (run[:, None] + k), 0)
+        after = np.where(inside, at + step, 0)
+        sides.append((words[at].astype(np.int64) << 32 | words[after].astype(np.int64) & 0xFFFFFFFF, inside))
+    (a, a_inside), (b, b_inside) = sides
+    more = ((a[:, :, None] == b[:, None, :]) & a_inside[:, :, None] & b_inside[:, None, :]).any(axis=(1, 2))
+    return run, more
+
+
+def _order(side: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """One number per row of whole pairs of documents that rises with pair, side and block."""
+    return (np.cumsum(side < 0) * 3 + side) << 40 | block
+
+
+def _alignable(batch: pa.RecordBatch, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int, int, list[tuple[int, int]]]]:
+    """The chains in whole pairs of documents that may hold a passage.
+
+    Each with the row that heads its pair, the words around it on both sides,
+    the places where these begin, and its own places counted from there.
+    """
+    side, block = (batch.column(c).to_numpy() for c in ("side", "block"))
+    words, first = lists(batch.column("words"))
+    (heads,) = np.nonzero(side < 0)
+    order = _order(side, block)
+    listed = {c: lists(batch.column(c).take(pa.array(heads))) for c in ("x", "y", "points", "x_to", "y_to")}
+    points, of = listed["points"]
+    owner = np.repeat(np.arange(len(heads)), np.diff(of))
+    begin = np.cumsum(points) - points
+    spots, bounds = [], []
+    for number, (at, to) in enumerate((("x", "x_to"), ("y", "y_to"))):
+        places, ends = listed[at][0], listed[to][0]
+        low = np.maximum((places[begin] - _MARGIN) // _BLOCK, 0)
+        group = ((owner + 1) * 3 + number) << 40
+        rows = np.searchsorted(order, group | low), np.searchsorted(order, group | (ends + _MARGIN) // _BLOCK, "right")
+        spots.append((places, low * _BLOCK))
+        bounds.append((first[rows[0]], first[rows[1]]))
+    (x, x0), (y, y0) = spots
+    (a, a_end), (b, b_end) = bounds
+    # Most chains are one place with few equal words around it.
+    hopeful = points > 1
+    least = int(np.ceil(MIN_SAME * min_words))
+    single = np.flatnonzero(~hopeful)
+    for i in range(0, len(single), _TOGETHER):
+        c = single[i : i + _TOGETHER]
+        p, q = np.minimum(x[begin[c]] - x0[c] + a[c], a_end[c]), np.minimum(y[begin[c]] - y0[c] + b[c], b_end[c])
+        after, on = reach(words, p, q, a_end[c] - p, b_end[c] - q, 1, least)
+        before, back = reach(words, p - 1, q - 1, p - a[c], q - b[c], -1, least)
+        hopeful[c] = on | back | (after + before >= least)
+    for c in np.flatnonzero(hopeful).tolist():
+        own = slice(begin[c], begin[c] + points[c])
+        chain = list(zip((x[own] - x0[c]).tolist(), (y[own] - y0[c]).tolist()))
+        yield int(heads[owner[c]]), words[a[c] : a_end[c]], words[b[c] : b_end[c]], int(x0[c]), int(y0[c]), chain
+
+
 def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """One row per passage of at least ``min_words`` words that an earlier document has too.
 
@@ -249,19 +331,27 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
     matches = planted.where("doc != other").select("doc", "other", "at", "other_at", words.alias("words"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
         for pair in runs(batches, ["doc", "other"]):
             x, y, n = (pair.column(c).to_numpy().astype(np.int64) for c in ("at", "other_at", "words"))
             # A single seed may agree by chance.
+            if len(x) == 1 and n[0] == SEED_WORDS:
+                continue
             found = [c for c in chains(x, y, n) if len(c) > 1 or c[0][2] > SEED_WORDS]
             if found:
-                points = [[{"x": a, "y": b} for a, b, _ in c] for c in found]
-                spans = [(c[0][0], c[-1][0] + c[-1][2], c[0][1], c[-1][1] + c[-1][2]) for c in found]
-                sides = dict(zip(("x_from", "x_to", "y_from", "y_to"), map(list, zip(*spans))))
-                same = {c: pair.column(c).take(pa.array([0] * len(found))) for c in ("doc", "other")}
-                yield pa.RecordBatch.from_pydict(same | sides | {"chain": points})
+                rows.append((pair.column("doc")[0], pair.column("other")[0], *_outline(found)))
+            if len(rows) >= _BATCH:
+                yield pa.RecordBatch.from_pydict(dict(zip(outline, map(list, zip(*rows)))))
+                rows = []
+        if rows:
+            yield pa.RecordBatch.from_pydict(dict(zip(outline, map(list, zip(*rows)))))
 
-    shape = f"doc {kind}, other {kind}, x_from bigint, x_to bigint, y_from bigint, y_to bigint, chain array<struct<x:bigint,y:bigint>>"
-    linked = matches.repartition("doc", "other").sortWithinPartitions("doc", "other").mapInArrow(link, shape).checkpoint()
+    pair = ["doc", "other"]
+    parts = ["x", "y", "points", "x_to", "y_to"]
+    outline = [*pair, *parts, "own_blocks", "other_blocks"]
+    shape = f"doc {kind}, other {kind}, " + ", ".join(f"{c} array<bigint>" for c in outline[2:])
+    with passing_shuffles(docs.sparkSession):
+        linked = matches.repartition(*pair).sortWithinPartitions(*pair).mapInArrow(link, shape).checkpoint()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,52 +364,36 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: in
                 held = pa.ListArray.from_arrays(starts, pa.array((words >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_arrays([piece.column("doc").take(pa.array(owner)), pa.array(number), held], ["owner", "block", "words"])
 
-    def needs(side: int, owner: str, low: str, high: str) -> DataFrame:
-        first = F.greatest(F.floor((F.col(low) - _MARGIN) / _BLOCK), F.lit(0))
-        wanted = F.explode(F.sequence(first, F.floor((F.col(high) + _MARGIN) / _BLOCK)))
-        return linked.select(
-            *order, F.lit(side).alias("side"), F.col(owner).alias("owner"), wanted.alias("block"), F.when(F.lit(side == 0), F.col("chain")).alias("chain")
-        )
-
-    order = ["doc", "other", "x_from", "y_from"]
-    wanted = needs(0, "doc", "x_from", "x_to").unionByName(needs(1, "other", "y_from", "y_to"))
-    gathered = (
-        wanted.join(named.mapInArrow(blocks, f"owner {kind}, block bigint, words array<int>"), ["owner", "block"])
-        .drop("owner")
-        .repartition(*order)
-        .sortWithinPartitions(*order, "side", "block")
-    )
+    def needs(side: int, owner: str, wanted: str) -> DataFrame:
+        return linked.select(*pair, F.lit(side).alias("side"), F.col(owner).alias("owner"), F.explode(wanted).alias("block"))
+
+    wanted = needs(0, "doc", "own_blocks").unionByName(needs(1, "other", "other_blocks"))
+    worded = wanted.join(named.mapInArrow(blocks, f"owner {kind}, block bigint, words array<int>"), ["owner", "block"]).drop("owner")
+    # The chains of two documents come before their words.
+    headed = linked.select(*pair, F.lit(-1).alias("side"), F.lit(0).cast("bigint").alias("block"), *parts)
+    gathered = headed.unionByName(worded, allowMissingColumns=True).repartition(*pair).sortWithinPartitions(*pair, "side", "block")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        for group in runs(batches, order):
+        for batch in whole_runs(batches, pair):
             # Repeated rows of a document bring its blocks more than once.
-            places = np.stack([group.column(c).to_numpy() for c in ("side", "block")])
-            group = group.take(pa.array(np.unique(places, axis=1, return_index=True)[1]))
-            side, block = group.column("side").to_numpy(), group.column("block").to_numpy()
-            words, first = lists(group.column("words"))
-            middle = int(np.searchsorted(side, 1))
-            x0, y0 = int(block[0]) * _BLOCK, int(block[middle]) * _BLOCK
-            chain = [(c["x"] - x0, c["y"] - y0) for c in group.column("chain")[0].as_py()]
-            doc, other = group.column("doc")[0].as_py(), group.column("other")[0].as_py()
-            for a, b, c, d, same in passages(words[: first[middle]], words[first[middle] :], chain, min_words):
-                rows.append((doc, a + x0, b + x0, other, c + y0, d + y0, same))
-            if len(rows) >= _BATCH:
-                yield table(rows)
-                rows = []
-        if rows:
-            yield table(rows)
-
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        names = ["doc_id", "start", "end", "of_doc_id", "of_start", "of_end", "same"]
-        return pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
+            distinct = np.unique(_order(*(batch.column(c).to_numpy() for c in ("side", "block"))), return_index=True)[1]
+            batch = batch if len(distinct) == batch.num_rows else batch.take(pa.array(distinct))
+            rows: dict[int, list[tuple]] = {}
+            for head, a, b, x0, y0, chain in _alignable(batch, min_words):
+                found = [(h + x0, i + x0, k + y0, j + y0, same) for h, i, k, j, same in passages(a, b, chain, min_words)]
+                if found:
+                    rows.setdefault(head, []).extend(found)
+            if rows:
+                heads, kept = [], []
+                for head, found in rows.items():
+                    found.sort(key=lambda r: (r[0], -r[1], r[2], r[3], -r[4]))
+                    chosen = covering([r[0] for r in found], [r[1] for r in found])
+                    heads += [head] * len(chosen)
+                    kept += [found[i] for i in chosen]
+                doc, other = (batch.column(c).take(pa.array(heads)) for c in pair)
+                start, end, of_start, of_end, same = (pa.array(c, pa.int64()) for c in zip(*kept))
+                names = ["doc_id", "start", "end", "of_doc_id", "of_start", "of_end", "same"]
+                yield pa.RecordBatch.from_arrays([doc, start, end, other, of_start, of_end, same], names)
 
     out = f"doc_id {kind}, start bigint, end bigint, of_doc_id {kind}, of_start bigint, of_end bigint, same bigint"
-    pair = ["doc_id", "of_doc_id"]
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in runs(batches, pair):
-            yield group.take(pa.array(covering(group.column("start").to_pylist(), group.column("end").to_pylist())))
-
-    aligned = gathered.mapInArrow(align, out).repartition(*pair)
-    return aligned.sortWithinPartitions(*pair, "start", F.desc("end"), "of_start", "of_end").mapInArrow(choose, out)
+    return gathered.mapInArrow(align, out)

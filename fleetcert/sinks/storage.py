@@ -9,6 +9,8 @@ falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,18 @@ def kept_folder(spark: SparkSession, purpose: str) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, not yet existing folder under the shared folder, one per call."""
     return f"{shared_dir(spark)}/fleetcert/{purpose}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside leave no shuffle files; what is read again later must be stored or checkpointed."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -95,6 +95,34 @@ def test_seeds_travel_once(spark, prose):
     assert set(seeds.glob("*")) == before
 
 
+def test_matching_leaves_no_shuffle_files(spark, prose):
+    """Seeds are several times the size of the texts, so their files go before the words are compared."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in disk.localDirs()]
+    kept = lambda: {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+    before = kept()
+    docs = spark.createDataFrame([(i, f"{prose(70, 1)} {prose(20, 2 + i)}") for i in range(5)], "doc_id bigint, text string")
+    found = shared_passages.find(docs)
+    assert kept() <= before
+    assert {(r.doc_id, r.of_doc_id, r.start, r.end) for r in found.collect()} == {(i, 0, 0, 70) for i in range(1, 5)}
+
+
+def test_reach_of_many_places_agrees_with_each_alignment():
+    rng = np.random.default_rng(3)
+    words = rng.integers(-3, 3, 4000).astype(np.int32)
+    words[2000:] = np.where(rng.random(2000) < 0.7, words[:2000], words[2000:])
+    x = rng.integers(0, 2000, 500)
+    y = np.where(rng.random(500) < 0.5, x + 2000, rng.integers(2000, 4000, 500))
+    run, more = shared_passages.reach(words, x, y, 2000 - x, 4000 - y, 1, 40)
+    back, more_back = shared_passages.reach(words, x, y, x + 1, y - 1999, -1, 40)
+    for i, (p, q) in enumerate(zip(x, y)):
+        for length, on, a, b in ((run[i], more[i], words[p:2000], words[q:]), (back[i], more_back[i], words[p::-1], words[q:1999:-1])):
+            found = shared_passages.stretch(a, b)
+            first = found[0][2] if found and found[0][0] == found[0][1] == 0 else 0
+            assert length == min(first, 40)
+            assert length == 40 or on == (sum(n for *_, n in found) > first)
+
+
 def test_passage_before_a_form_is_cut_out():
     rng = np.random.default_rng(1)
     one, two = (rng.integers(0, 1 << 30, 300) for _ in range(2))
