@@ -31,6 +31,7 @@ KINDS[ord("A") : ord("Z") + 1] = KINDS[ord("a") : ord("z") + 1] = np.arange(1, 2
 KINDS[0x80:] = np.arange(0x80, 0x100) & 31
 
 _HALF = np.log(0.5)
+_FAR = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -53,7 +54,7 @@ _ESTIMATES = _estimate(*np.indices((_SHORT, _SHORT)))
 def estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of a record of zeros and ones."""
     long = np.maximum(zeros, ones) >= _SHORT
-    out = _ESTIMATES[np.where(long, 0, zeros).astype(np.int64), np.where(long, 0, ones).astype(np.int64)]
+    out = _ESTIMATES.ravel()[(np.minimum(zeros, _SHORT - 1) * _SHORT + np.minimum(ones, _SHORT - 1)).astype(np.int64)]
     out[long] = _estimate(zeros[long], ones[long])
     return out
 
@@ -83,64 +84,109 @@ def shortened(codes: np.ndarray, steps: int) -> np.ndarray:
     return codes >> (8 + KIND_BITS * steps) << 8 | codes & 255
 
 
-def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct codes in order, with their counts added up."""
-    distinct, place = np.unique(codes, return_inverse=True)
-    return distinct, np.bincount(place, counts, len(distinct))
-
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the place of each code among them; quick where the codes come in ordered runs."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
+    place = np.empty(len(codes), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return codes[new], place
 
-class _Nodes:
-    """The nodes of one context length and one of the eight decisions.
-
-    ``of`` gives the node of each code and ``one`` the node's own probability of
-    a 1. ``first``, the first code of each node, and ``total``, its weighted
-    probability as a log, go once the next shorter contexts are known.
-    """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, step: int, longer: _Nodes | None, place: np.ndarray | None):
-        prefix = codes >> (8 - step)
-        new = np.append(True, prefix[1:] != prefix[:-1])
-        self.first, self.of = np.flatnonzero(new), np.cumsum(new, dtype=np.int32) - 1
-        seen = np.add.reduceat(counts, self.first)
-        ones = np.add.reduceat(counts * (codes >> (7 - step) & 1), self.first)
-        self.one = ((ones + 0.5) / (seen + 1)).astype(np.float32)
-        own = estimate(seen - ones, ones)
-        self.total, self.trust = own, np.ones(len(own), np.float32)
-        if longer is not None:
-            self.total = weighted(own, np.bincount(self.of[place[longer.first]], longer.total, len(own)))
-            self.trust = np.exp(_HALF + own - self.total).astype(np.float32)
-            del longer.first, longer.total
+def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, with their counts added up; quick where the codes come in ordered runs."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
+    return codes[new], np.bincount(np.cumsum(new) - 1, counts[order], np.count_nonzero(new))
 
 
 class _Level:
-    """All nodes of one context length; ``place`` says where the codes of the next longer one are in ``codes``."""
+    """All contexts of one length; ``place`` says where the codes of the next longer one are in ``codes``.
+
+    ``chance[k, i]`` is the own probability of bit k of code i at its node, and
+    ``trust[k, i]`` the weight of it against longer contexts. Most codes are soon
+    alone at their node: from there on all decisions have the same record, which
+    is worked out once (``alone``, a log). ``shared[k]`` has the nodes of several
+    codes: the first code and what the weighted probability differs from the sum
+    of ``alone``. Both go once the next shorter contexts are known.
+    """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, longer: _Level | None = None, place: np.ndarray | None = None):
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, longer: _Level | None, place: np.ndarray | None, predicts: bool):
         self.codes, self.place = codes, place
-        self.steps = [_Nodes(codes, counts, k, longer and longer.steps[k], place) for k in range(8)]
+        own = self.alone = estimate(counts, np.zeros(len(codes)))
+        if longer is not None:
+            deeper = np.bincount(place, longer.alone, len(codes))
+            self.alone = weighted(own, deeper)
+        if predicts:
+            self.chance = np.tile(((counts + 0.5) / (counts + 1)).astype(np.float32), (8, 1))
+            self.trust = np.ones((8, len(codes)), np.float32)
+            if longer is not None:
+                self.trust[:] = np.exp(_HALF + own - self.alone)
+        apart = (codes[1:] ^ codes[:-1]).view(np.uint64)
+        nearest = np.minimum(np.append(apart, _FAR), np.append(_FAR, apart))
+        at = np.flatnonzero(nearest < 256)
+        self.shared: list[tuple[np.ndarray, np.ndarray]] = []
+        for k in range(8):
+            at = at[nearest[at] < 256 >> k]
+            if not len(at):
+                self.shared.append((at, np.empty(0)))
+                continue
+            some, seen = codes[at], counts[at]
+            prefix, bits = some >> (8 - k), some >> (7 - k) & 1
+            new = np.append(True, prefix[1:] != prefix[:-1])
+            first, of = np.flatnonzero(new), np.cumsum(new) - 1
+            every, ones = np.bincount(of, seen), np.bincount(of, seen * bits)
+            own = total = estimate(every - ones, ones)
+            if longer is not None:
+                start, extra = longer.shared[k]
+                below = deeper[at] + np.bincount(place[start], extra, len(codes))[at] if len(start) else deeper[at]
+                total = weighted(own, np.bincount(of, below))
+            if predicts:
+                self.chance[k, at] = (np.where(bits == 1, ones[of], (every - ones)[of]) + 0.5) / (every[of] + 1)
+                if longer is not None:
+                    self.trust[k, at] = np.exp(_HALF + own - total)[of]
+            self.shared.append((at[first], total - np.bincount(of, self.alone[at])))
+        if longer is not None:
+            del longer.alone, longer.shared
+
+    def _firsts(self) -> list[np.ndarray]:
+        """The first code of every node, for each of the eight decisions."""
+        prefixes = (self.codes >> (8 - k) for k in range(8))
+        return [np.flatnonzero(np.append(True, x[1:] != x[:-1])) for x in prefixes]
 
     @property
     def nodes(self) -> np.ndarray:
         """Context and decision number of every node."""
-        return np.concatenate([decisions(self.codes[x.first])[0][k] for k, x in enumerate(self.steps)])
+        return np.concatenate([decisions(self.codes[first])[0][k] for k, first in enumerate(self._firsts())])
 
     @property
     def total(self) -> np.ndarray:
         """The weighted probability of every node, as a log."""
-        return np.concatenate([x.total for x in self.steps])
+        out = []
+        for first, (start, extra) in zip(self._firsts(), self.shared):
+            total = np.add.reduceat(self.alone, first)
+            total[np.searchsorted(first, start)] += extra
+            out.append(total)
+        return np.concatenate(out)
 
 
 class Branch:
-    """The trees below one or more contexts of ``SPLIT`` bytes, from their distinct codes in order."""
+    """The trees below one or more contexts of ``SPLIT`` bytes, from their distinct codes in order.
+
+    Without ``predicts`` only the weighted probabilities of the shortest contexts are worked out.
+    """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, depth: int = DEPTH):
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, depth: int = DEPTH, predicts: bool = True):
         self.codes, self.depth = codes, depth
         self.values: np.ndarray | None = None
-        self.levels: list[_Level] = [_Level(codes, counts)] if len(codes) else []
+        self.levels: list[_Level] = [_Level(codes, counts, None, None, predicts)] if len(codes) else []
         for _ in range(depth - SPLIT if len(codes) else 0):
-            codes, place = np.unique(shortened(codes, 1), return_inverse=True)
+            codes, place = distinct(shortened(codes, 1))
             counts = np.bincount(place, counts, len(codes))
-            self.levels.append(_Level(codes, counts, self.levels[-1], place))
+            level = _Level(codes, counts, self.levels[-1], place, predicts)
+            self.levels = [*self.levels, level] if predicts else [level]
 
     def predict(self, codes: np.ndarray, top: Top) -> np.ndarray:
         """Log10 of the probability of each code's last byte in its context."""
@@ -152,30 +198,29 @@ class Branch:
             after = np.searchsorted(level.codes, own)
             before, after = np.maximum(after - 1, 0), np.minimum(after, len(level.codes) - 1)
             alike = [(level.codes[at] ^ own) for at in (before, after)]
-            at = np.where(alike[0] < alike[1], before, after)
-            apart = np.minimum(*alike)
-            for k, step in enumerate(level.steps):
-                (seen,) = np.nonzero(apart >> (8 - k) == 0)
-                node = step.of[at[seen]]
-                one, longer = step.one[node].astype(np.float64), mix[k, seen]
-                value = np.where(bits[k, seen] == 1, one, 1 - one)
-                mix[k, seen] = np.where(np.isnan(longer), value, step.trust[node] * (value - longer) + longer)
+            at, apart = np.where(alike[0] < alike[1], before, after), np.minimum(*alike)
+            seen = np.flatnonzero(apart >> 8 == 0)
+            for k in range(8):
+                seen = seen[apart[seen] < 256 >> k]
+                node, longer = at[seen], mix[k, seen]
+                value = level.chance[k, node].astype(np.float64)
+                value = np.where(apart[seen] >> (7 - k) == 0, value, 1 - value)
+                mix[k, seen] = np.where(np.isnan(longer), value, level.trust[k, node] * (value - longer) + longer)
         return np.log10(top.mix(nodes, bits, mix, self.depth)).sum(axis=0)
 
     def _learned(self, top: Top) -> np.ndarray:
         """As ``predict`` for the tree's own codes: from short contexts to long ones, each node once."""
-        out = np.zeros(len(self.codes))
+        out = np.ones(len(self.codes))
         shortest = self.levels[-1].codes
         for k, (nodes, bits) in enumerate(zip(*decisions(shortest))):
             value, left = top.begin(shortest >> 8 * SPLIT, nodes & 255, bits)
             for level in reversed(self.levels):
-                step = level.steps[k]
-                one, trust = (x[step.of].astype(np.float64) for x in (step.one, step.trust))
-                value = value + left * trust * np.where(level.codes >> (7 - k) & 1, one, 1 - one)
+                own = left * level.trust[k]
+                value = value + own * level.chance[k]
                 if level.place is not None:
-                    value, left = value[level.place], (left * (1 - trust))[level.place]
-            out += np.log10(value)
-        return out
+                    value, left = value[level.place], (left - own)[level.place]
+            out *= value
+        return np.log10(out)
 
     def look_up(self, codes: np.ndarray, top: Top) -> np.ndarray:
         """As ``predict``, keeping the answers for all codes of the training texts."""
@@ -191,22 +236,20 @@ class Branch:
         return out
 
 
-def blend(record: np.ndarray, bits: np.ndarray, trust: np.ndarray, longer: np.ndarray) -> np.ndarray:
-    """The own prediction mixed with that of the longer context, if there is one."""
-    own = (np.where(bits == 1, record[..., 1], record[..., 0]) + 0.5) / (record.sum(axis=-1) + 1)
-    return np.where(np.isnan(longer), own, trust * own + (1 - trust) * longer)
-
-
 class Top:
     """The nodes of the contexts shorter than ``SPLIT`` bytes.
 
     ``counts[a, b]`` says how often byte b followed byte a; ``longer[a, m]`` adds
-    up the weighted probabilities (as logs) of all branches at decision m.
+    up the weighted probabilities (as logs) of all branches at decision m. Kept
+    are the own probability of each bit at each node, and the trust in it.
     """
 
     def __init__(self, counts: np.ndarray, longer: np.ndarray):
-        self.one, self.trust_one, total = self._level(counts, longer)
-        self.none, self.trust_none, _ = self._level(counts.sum(axis=0)[None], total.sum(axis=0)[None])
+        record, self.trust_one, total = self._level(counts, longer)
+        self.one = (record + 0.5) / (record.sum(axis=-1, keepdims=True) + 1)
+        self.one[~record.any(axis=-1)] = np.nan
+        record, self.trust_none, _ = self._level(counts.sum(axis=0)[None], total.sum(axis=0)[None])
+        self.none = (record + 0.5) / (record.sum(axis=-1, keepdims=True) + 1)
 
     @staticmethod
     def _level(counts: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -219,13 +262,16 @@ class Top:
         return record, np.exp(_HALF + own - total), total
 
     def mix(self, nodes: np.ndarray, bits: np.ndarray, longer: np.ndarray, depth: int) -> np.ndarray:
-        last, decision = branches(nodes, depth) >> 8, nodes & 255
-        record = self.one[last, decision]
-        longer = np.where(record.any(axis=-1), blend(record, bits, self.trust_one[last, decision], longer), longer)
-        return blend(self.none[0, decision], bits, self.trust_none[0, decision], longer)
+        """The predictions of longer contexts mixed with those of these nodes; NaN stands for a context never seen."""
+        decision = nodes & 255
+        at = branches(nodes, depth) >> 8 << 8 | decision
+        for chance, trust, place in ((self.one, self.trust_one, at), (self.none, self.trust_none, decision)):
+            own = chance.ravel()[place << 1 | bits]
+            longer = np.where(np.isnan(longer), own, trust.ravel()[place] * (own - longer) + longer)
+        return longer
 
     def begin(self, last: np.ndarray, decision: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What these nodes add to the predictions after the bytes ``last``, and the weight left to longer contexts."""
         trust, trust_one = self.trust_none[0, decision], self.trust_one[last, decision]
-        without = blend(self.one[last, decision], bits, trust_one, np.zeros(len(bits)))
-        return blend(self.none[0, decision], bits, trust, without), (1 - trust) * (1 - trust_one)
+        value = trust * self.none[0, decision, bits] + (1 - trust) * trust_one * self.one[last, decision, bits]
+        return value, (1 - trust) * (1 - trust_one)

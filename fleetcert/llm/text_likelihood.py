@@ -37,6 +37,8 @@ _END = np.uint64(0)
 _WORD_RANGES = 12
 # Lists are added up when this many entries have gathered.
 _GATHER = 4_000_000
+# Texts whose windows are worked out together; their arrays fit a processor's cache.
+_CACHED = 1 << 17
 
 
 def byte_windows(column: pa.Array, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +110,16 @@ def _packed(kind: int, codes: np.ndarray, counts: np.ndarray, depth: int, pools:
     return pa.RecordBatch.from_pydict(columns)
 
 
+def counted(taught: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes of both arrays in order, and how often each is in ``taught``. Sorts both arrays."""
+    starts = []
+    for codes in (taught, others):
+        codes.sort()
+        starts.append(np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[: len(codes)]))
+    counts = np.diff(starts[0], append=len(taught)).astype(np.float64)
+    return summed(np.concatenate([taught[starts[0]], others[starts[1]]]), np.concatenate([counts, np.zeros(len(starts[1]))]))
+
+
 class _Sum:
     """Adds up lists of codes and counts as they come."""
 
@@ -156,12 +168,13 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, ["block"]):
             for kind, codes_of in ((BYTES, lambda c: byte_windows(c, depth)), (WORDS, tokens)):
-                total = _Sum()
-                for piece in pieces(group, "text"):
+                lists: dict[bool, list[np.ndarray]] = {True: [], False: []}
+                for piece in pieces(group, "text", _CACHED):
                     codes, first = codes_of(piece.column("text"))
-                    taught = piece.column("learn").to_numpy(zero_copy_only=False).astype(np.float64)
-                    total.add(*summed(codes, np.repeat(taught, np.diff(first))))
-                yield _packed(kind, *total.result(), depth, pools, block=group.column("block")[0].as_py())
+                    taught = np.repeat(piece.column("learn").to_numpy(zero_copy_only=False), np.diff(first))
+                    lists[True].append(codes[taught])
+                    lists[False].append(codes[~taught])
+                yield _packed(kind, *counted(*(np.concatenate(lists.pop(x)) for x in (True, False))), depth, pools, block=group.column("block")[0].as_py())
 
     lists = "kind bigint, key bigint, size bigint, total bigint, codes binary, counts binary"
     folder = new_folder(spark, "windows")
@@ -192,7 +205,7 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for row in range(batch.num_rows):
                 codes, counts = _codes(batch, row), _values(batch, "counts", row, np.int64)
-                top = Branch(codes, counts, depth).levels[-1]
+                top = Branch(codes, counts, depth, predicts=False).levels[-1]
                 np.add.at(sums, (top.nodes >> 8 * SPLIT, top.nodes & 255), top.total)
                 np.add.at(sums, (branches(codes, depth) >> 8, 256 + (codes & 255)), counts)
         last, place = np.nonzero(sums)
@@ -295,7 +308,11 @@ class _Answers:
     def of(self, codes: np.ndarray) -> np.ndarray:
         if len(self.parts) > 1:
             asked, values = (np.concatenate(x) for x in zip(*self.parts))
-            order = np.argsort(asked)
+            order = np.argsort(asked, kind="stable")
             self.parts = [(asked[order], values[order])]
         asked, values = self.parts[0]
-        return values[np.searchsorted(asked, codes)].astype(np.float64)
+        # Codes that begin alike are looked up together: their answers lie close to each other.
+        order = np.argsort((codes >> codes.dtype.type(48)).astype(np.uint16), kind="stable")
+        out = np.empty(len(codes))
+        out[order] = values[np.searchsorted(asked, codes[order])]
+        return out

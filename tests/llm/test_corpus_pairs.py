@@ -175,6 +175,21 @@ def test_tree_gives_probabilities():
         assert math.isclose((10 ** tree.predict(every, top)).sum(), 1, rel_tol=1e-9)
 
 
+def test_tree_totals_need_only_the_shortest_contexts():
+    codes, _ = text_likelihood.byte_windows(pa.array(["abracadabra", "abrakadabra é", "cadabra é è"]))
+    distinct, counts = context_tree.summed(codes, np.ones(len(codes)))
+    whole, totals = (context_tree.Branch(distinct, counts, predicts=x) for x in (True, False))
+    assert len(totals.levels) == 1
+    assert totals.levels[-1].nodes.tolist() == whole.levels[-1].nodes.tolist()
+    np.testing.assert_allclose(totals.levels[-1].total, whole.levels[-1].total)
+
+
+def test_codes_are_counted_where_taught():
+    codes, counts = text_likelihood.counted(np.array([5, -2, 5, 9]), np.array([7, 5, 7]))
+    assert codes.tolist() == [-2, 5, 7, 9] and counts.tolist() == [1, 2, 0, 1]
+    assert not len(text_likelihood.counted(np.empty(0, np.int64), np.empty(0, np.int64))[0])
+
+
 def test_text_scores(spark, prose, monkeypatch):
     monkeypatch.setattr(text_likelihood, "BLOCK_BYTES", 40_000)
     texts = [prose(200, i) for i in range(120)] + [None, "", "zzz qqq 12345", prose(200, 0)]
