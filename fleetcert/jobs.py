@@ -633,7 +633,7 @@ def non_compliant_user_changes(
     Both dates' lists are made anew and kept in a dated table. To compare copies
     as they were kept, read the table and call ``changes.list_changes``.
     """
-    target = table or new_folder(spark, "dated/non_compliant_users")
+    target = table or new_folder(spark, "compared/non_compliant_users")
     for day in {parse_date(earlier), parse_date(later)}:
         keep_non_compliant_list(spark, location, day, policy, target)
     return changes.list_changes(read_snapshots(spark, target, changes.LISTED), earlier, later)
