mistyped_device_numbers: take only numbers near another one apart

Symptom: finding look-alike device numbers shuffled many times the size of the device table, as every number was sent once per character, three times over.
Evidence: on 670,000 devices 856 MB were shuffled out and 1,346 MB read for 20 MB of input; the sorts of shortened numbers took most of the 4,960 CPU seconds a GB.
Fix: numbers first meet on all but a stretch of five characters. Only those that agree with another one there are shortened by single characters, and one grouping then gives both replaced and inserted characters, in place of two joins and a distinct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2281 -> 744 s, shuffle 10.01 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 1707 -> 235 MB; at 6 GB of input CPU 13166 -> 3320 s, shuffle 57.75 -> 23.08 GB, spill 22.32 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 236 -> 25 s, peak JVM execution memory of a task 4005 -> 638 MB; with hot keys, at 1 GB of input CPU 2196 -> 724 s, shuffle 10.01 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 1707 -> 235 MB.

@@ -2,12 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcert.functions.labels import normalise_device_number
 from fleetcert.sources.tables import Tables
 
+# Characters left out together when numbers are first compared; of digits, 100,000 numbers at most agree in the rest.
+STRETCH = 5
+
+
+def _near_another(numbers: DataFrame, owner: tuple[str, ...]) -> DataFrame:
+    """``number, start, gap`` where the number agrees with another one outside the stretch after ``start``.
+
+    An edit lies inside one stretch, so a pair agrees in all the rest. A number
+    goes out once per stretch as it is, and once (``gap`` 1) as one that lacks a
+    character there, to meet numbers that are one longer.
+    """
+    size, start, gap = F.col("size"), F.col("start"), F.col("gap")
+    rest = F.concat(F.substring("number", F.lit(1), start), F.substring("number", start + STRETCH + 1 - gap, size))
+    cut = (
+        numbers.withColumn("gap", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("size", F.length("number") + gap)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(STRETCH))))
+        .withColumn("rest", rest)
+    )
+    alike = Window.partitionBy(*owner, "size", "start", "rest")
+    return cut.withColumn("alike", F.count(F.lit(1)).over(alike)).where("alike > 1").select(*owner, "number", "start", "gap")
+
 
 def one_edit_apart(numbers: DataFrame, owner: tuple[str, ...] = ()) -> DataFrame:
     """``a, b``: pairs of distinct ``number`` texts one inserted, deleted or replaced character apart, ``a`` first.
@@ -15,25 +37,32 @@ def one_edit_apart(numbers: DataFrame, owner: tuple[str, ...] = ()) -> DataFrame
     Two numbers differ by a replaced character exactly if they are equal once
     the character at the same place is taken out of both, and by an inserted one
     if one of them turns into the other by taking a character out. So numbers
-    meet on what is left of them, never all with all, and numbers that meet
-    without being a pair do not exist. With ``owner`` columns only numbers of
-    the same owner are paired. ``numbers`` must have no repeated rows.
-
-    Each number becomes as many rows as it has characters, which the size of the
-    stored table does not show. The joins are therefore sorted merges: none of
-    these rows is gathered in one place.
+    meet on what is left of them, never all with all, and a group holds no more
+    numbers than one character can make. Only numbers that agree with another
+    one outside a short stretch are taken apart, and only there. With ``owner``
+    columns only numbers of the same known owner are paired. ``numbers`` must
+    have no repeated rows and no empty texts.
     """
-    left = F.transform(
-        F.sequence(F.lit(1), F.length("number")),
-        lambda at: F.concat(F.substring("number", F.lit(1), at - 1), F.substring("number", at + 1, F.length("number"))),
+    place = F.col("place")
+    # Place 0 takes nothing out: the number waits there for those that are one longer.
+    places = F.when(F.col("gap") == 1, F.array(F.lit(0))).otherwise(
+        F.sequence(F.col("start") + 1, F.least(F.col("start") + STRETCH, F.length("number")))
+    )
+    left = F.concat(F.substring("number", F.lit(1), place - 1), F.substring("number", place + 1, F.length("number")))
+    near = _near_another(numbers.dropna(subset=[*owner, "number"]), owner)
+    taken = near.select(*owner, "number", F.explode(places).alias("place")).withColumn("left", left)
+    same_left = Window.partitionBy(*owner, "left").orderBy("place", "number")
+    same_place = Window.partitionBy(*owner, "left", "place").orderBy("number")
+    # Taking out either of two equal neighbours leaves the same text; the first of them counts.
+    repeated = (place > 1) & (F.substring("number", place, F.lit(1)) == F.substring("number", place - 1, F.lit(1)))
+    shorter = F.when((F.first("place").over(same_left) == 0) & ~repeated, F.array("left")).otherwise(F.array().cast("array<string>"))
+    replaced = F.collect_list("number").over(same_place.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        taken.withColumn("others", F.concat(replaced, shorter))
+        .where(place > 0)
+        .withColumn("other", F.explode("others"))
+        .select(*owner, F.least("number", "other").alias("a"), F.greatest("number", "other").alias("b"))
     )
-    shorter = numbers.select(*owner, "number", F.posexplode(left).alias("place", "rest"))
-    other = shorter.withColumnRenamed("number", "b").hint("merge")
-    replaced = shorter.withColumnRenamed("number", "a").join(other, [*owner, "place", "rest"]).where("a < b").select(*owner, "a", "b")
-    # Taking out either of two equal neighbours leaves the same text.
-    found = shorter.select(*owner, "number", "rest").distinct().join(numbers.withColumnRenamed("number", "rest").hint("merge"), [*owner, "rest"])
-    inserted = found.select(*owner, F.least("number", "rest").alias("a"), F.greatest("number", "rest").alias("b"))
-    return replaced.unionByName(inserted)
 
 
 def mistyped_device_numbers(t: Tables) -> DataFrame:

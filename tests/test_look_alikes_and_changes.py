@@ -55,6 +55,22 @@ def test_shortened_numbers_are_never_gathered_in_one_place(spark, tmp_path):
     assert "SortMergeJoin" in first_plan and "Broadcast" not in first_plan
 
 
+def test_long_numbers_are_paired_wherever_they_differ(spark):
+    rng = random.Random(7)
+    numbers = {"".join(rng.choices("AAB", k=rng.randint(9, 12))) for _ in range(250)} | {"A" * n for n in range(1, 13)}
+    rows = [(owner, number) for number in sorted(numbers) for owner in (1, None)] + [(1, None), (2, "A"), (2, "AB")]
+    pairs = device_numbers.one_edit_apart(spark.createDataFrame(rows, "owner int, number string"), ("owner",))
+    expected = [(1, a, b) for a, b in itertools.combinations(sorted(numbers), 2) if one_edit(a, b)] + [(2, "A", "AB")]
+    assert sorted(tuple(r) for r in pairs.collect()) == expected
+
+
+def test_only_numbers_near_another_are_taken_apart(spark):
+    """Numbers unlike all others are sent a few times, not once per character."""
+    numbers = ["BPM7-00017QX2A", "BPM7-00K93MZ4T", "WSC1-5500JD8RL", "WSC1-5500JD8R", "WSC1-5500JD8RX"]
+    near = device_numbers._near_another(spark.createDataFrame([(n,) for n in numbers], "number string"), ())
+    assert {r.number for r in near.collect()} == set(numbers[2:])
+
+
 def test_changes_can_be_swapped_and_one_date_kept_again(spark, data_dir, tmp_path):
     location, table = str(data_dir / "odd"), str(tmp_path / "lists")
     forward = jobs.non_compliant_user_changes(spark, location, table=table).collect()
