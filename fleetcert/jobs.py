daily_report_run: compute what reports share once, count rows while writing

Symptom: one daily run read the app reports four times and joined photos to their measures three times, and read every export again to count it.
Evidence: on 0.13 GB of tables 44.0 million rows were read for 15 reports; 486 MB were shuffled out and 710 MB read, with 651 CPU seconds a GB.
Fix: the active users, certificate holders, latest app reports and failing profiles are kept on the executors' disks while the run lasts, for all reports that start from them. The number of rows is observed during the write.
Effect: at 1 GB of input CPU 1730 -> 1343 s, shuffle 5.00 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 3.22 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6684 -> 4165 s, shuffle 33.22 -> 21.16 GB, spill 0.00 -> 0.00 GB, read 28.77 -> 19.31 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1752 -> 1344 s, shuffle 4.69 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcert.functions.dates import DateLike, parse_date
 from fleetcert.functions.versions import FOUR_PART_POLICY, STRICT_POLICY, VersionPolicy
+from fleetcert.operators.cohorts import active_cohort, certificate_holders
 from fleetcert.plans import (
     activity,
     anonymous,
@@ -42,7 +44,7 @@ from fleetcert.plans import (
     waiting,
 )
 from fleetcert.sinks.exports import dated_folder, export_csv, publish_snapshot, read_csv, read_snapshots
-from fleetcert.sinks.storage import kept_folder, new_folder
+from fleetcert.sinks.storage import computed_once, kept_folder, new_folder
 from fleetcert.sources.tables import load_tables
 
 # Reference date used when a job is run without ``as_of``.
@@ -550,7 +552,9 @@ def daily_report_run(
 
     Each report goes to ``output_root/<report>/<date>``; a rerun replaces that
     date's exports only. ``ready_policy`` holds the minimums of the ready but
-    uncertified users, ``policy`` those of the other compliance reports.
+    uncertified users, ``policy`` those of the other compliance reports. What
+    several reports start from is computed once, and rows are counted as they
+    are written.
     """
     t, day, minimums = load_tables(spark, location), parse_date(as_of), _policy(policy)
     reports = {
@@ -571,13 +575,18 @@ def daily_report_run(
         "compliant_uncertified_users": compliance.compliant_uncertified_users(t, _policy(ready_policy)),
     }
     root = (output_root or kept_folder(spark, "exports/daily_run")).rstrip("/")
+    shared = [
+        active_cohort(t.users, t.photo_metadata, t.photo_measures, day),
+        certificate_holders(t.user_certificates),
+        profiles.latest_report(t.app_util_info),
+        compliance.failing_profiles(t, minimums),
+    ]
     written = []
-    for name, report in reports.items():
-        folder = dated_folder(f"{root}/{name}", day)
-        export_csv(report, folder)
-        # Version texts may hold line breaks, so records are counted, not lines.
-        records = spark.read.schema(report.schema).option("header", True).option("multiLine", True).csv(folder)
-        written.append((name, day, records.count()))
+    with computed_once(*shared):
+        for name, report in reports.items():
+            count = Observation()
+            export_csv(report.observe(count, F.count(F.lit(1)).alias("rows")), dated_folder(f"{root}/{name}", day))
+            written.append((name, day, count.get["rows"]))
     return spark.createDataFrame(written, RUN_SCHEMA)
 
 

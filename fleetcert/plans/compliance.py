@@ -63,7 +63,8 @@ def non_compliant_users(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> Dat
     return _non_compliant(versioned, policy).select(*BASE_COLUMNS, "app_not_meeting", "firmware_not_meeting")
 
 
-def _profiles(t: Tables, policy: VersionPolicy) -> DataFrame:
+def failing_profiles(t: Tables, policy: VersionPolicy) -> DataFrame:
+    """Live users whose latest numeric app version or firmware misses the minimum, with what their profiles show."""
     live = live_users_with_country(t.users, t.country)
     versioned = _with_report(live, latest_numeric_report(t.app_util_info))
     failing = _non_compliant(versioned, policy)
@@ -82,7 +83,7 @@ PROFILE_COLUMNS = [*BASE_COLUMNS, "device_type", "device_number", "user_type"]
 def non_compliant_profiles(t: Tables, policy: VersionPolicy = STRICT_POLICY) -> DataFrame:
     """Non-compliant live users by latest numeric app version, with platform, device and role."""
     return (
-        _profiles(t, policy)
+        failing_profiles(t, policy)
         .select(*PROFILE_COLUMNS, "app_not_meeting", "firmware_not_meeting")
         .orderBy("user_id")
     )
@@ -92,7 +93,7 @@ def non_compliant_profiles_with_usage(t: Tables, policy: VersionPolicy = STRICT_
     """``non_compliant_profiles`` plus last photo date and distinct procedures."""
     usage = photo_usage(t.photo_metadata).select("user_id", "last_measurement_date", "procedure_count")
     return (
-        _profiles(t, policy)
+        failing_profiles(t, policy)
         .join(usage, "user_id", "left")
         .select(
             *PROFILE_COLUMNS,

@@ -12,7 +12,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,6 +34,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/fleetcert/{purpose}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def computed_once(*frames: DataFrame) -> Iterator[None]:
+    """Queries run inside read ``frames``, wherever their plans contain one, from a copy on the executors' disks.
+
+    The copy is made when it is first read, and takes no memory from the tasks.
+    Frames that the session keeps already stay as they are.
+    """
+    new = [frame for frame in frames if frame.storageLevel == StorageLevel.NONE]
+    for frame in new:
+        frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        for frame in new:
+            frame.unpersist()
+
+
 @contextmanager
 def passing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries built and run inside leave no shuffle files; what is read again later must be stored or checkpointed."""

@@ -6,10 +6,13 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from fleetcert import jobs
 from fleetcert.plans import coverage
-from fleetcert.sinks.exports import publish_snapshot, read_csv, read_snapshots
-from fleetcert.sinks.storage import new_folder
+from fleetcert.sinks.exports import export_csv, publish_snapshot, read_csv, read_snapshots
+from fleetcert.sinks.storage import computed_once, new_folder
+from fleetcert.sources.schemas import SCHEMAS
 from fleetcert.sources.tables import load_tables
 
 
@@ -102,3 +105,49 @@ def test_daily_run_exports_every_report(spark, data_dir, tmp_path):
     # A report without rows is an export with a header.
     (empty,) = glob.glob(f"{root}/certificate_counts_in_window/2026-01-22/*.csv")
     assert written["certificate_counts_in_window"] == 0 and open(empty).read() == "certificate_date,certificates_created\n"
+
+
+def test_daily_run_computes_shared_parts_once(spark, data_dir, tmp_path, monkeypatch):
+    """Exports come from kept parts where reports have them in common, and are not read again to be counted."""
+    plans = {}
+
+    def export(report, folder):
+        export_csv(report, folder)
+        plans[folder.split("/")[-2]] = report._jdf.queryExecution().withCachedData().toString()
+
+    monkeypatch.setattr(jobs, "export_csv", export)
+    monkeypatch.setattr(type(spark.read), "csv", lambda *_, **__: pytest.fail("an export was read again"))
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs.daily_report_run(spark, str(data_dir / "sf0.001"), output_root=str(tmp_path))
+    assert {name for name, plan in plans.items() if "InMemoryRelation" in plan} == {
+        "cert_status_by_country_active",
+        "certified_users_by_country",
+        "certified_users_by_country_with_total",
+        "uncertified_users_by_country",
+        "uncertified_users_last_procedure",
+        "rollout_progress_active",
+        "non_compliant_users",
+        "non_compliant_profiles",
+        "non_compliant_profiles_with_usage",
+        "compliant_uncertified_users",
+    }
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_daily_run_over_empty_tables(spark, tmp_path):
+    location = str(tmp_path / "tables")
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{location}/{name}.parquet")
+    run = jobs.daily_report_run(spark, location, output_root=str(tmp_path / "out")).collect()
+    for report, _, rows in run:
+        lines = sum(open(part).read().count("\n") - 1 for part in glob.glob(f"{tmp_path}/out/{report}/*/*.csv"))
+        assert rows == lines
+    assert len(run) == 15 and {r.report: r.rows for r in run}["non_compliant_users"] == 0
+
+
+def test_frames_kept_by_the_session_stay(spark):
+    kept, new = spark.range(5).selectExpr("id + 1 AS a").cache(), spark.range(5).selectExpr("id + 2 AS b")
+    with computed_once(kept, new):
+        assert new.storageLevel.useDisk and not new.storageLevel.useMemory
+    assert kept.storageLevel.useMemory and not new.storageLevel.useDisk
+    kept.unpersist()
