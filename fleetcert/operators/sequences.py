versions_at_certification: send reports and syncs once per lookup

Symptom: finding the versions in use at each certificate shuffled seven times the size of the tables it reads.
Evidence: on 0.09 GB of tables 671 MB were shuffled out and 687 MB read; every app report was sent four times and read from the table several times, as the summary per hour was built apart from the search inside the hour and then joined back whole.
Fix: both now read the same partitions. Only the last version of each hour goes on to later hours, without its time and id, and only hours with a certificate get something back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 748 s, shuffle 6.93 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 0.78 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 906 -> 403 MB; at 6 GB of input CPU 4336 -> 2740 s, shuffle 41.99 -> 17.46 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 4.69 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 1004 -> 606 s, shuffle 6.38 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 0.77 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -47,17 +47,29 @@ def with_last_event(
 
     ``order`` names the event's time and what breaks ties; these, keys and
     ``at`` must not be NULL. Points and events meet inside one ``unit`` of time,
-    and what came before it is carried over from a summary per unit.
+    and what came before it is carried over from a summary per unit. Both read
+    the same partitions, so events are sent once; of a unit only its last value
+    goes on, and only units with points get something back.
     """
-    event = F.struct(*order, value)
-    asked = points.select(key, at, F.struct(*points.columns).alias("_point"), F.lit(None).alias("_event"))
-    seen = events.select(key, F.col(order[0]).alias(at), F.lit(None).alias("_point"), event.alias("_event"))
-    both = asked.unionByName(seen).withColumn("_unit", F.date_trunc(unit, at))
+    point, event = F.col("_point"), F.col("_event")
+    asked = points.select(key, F.date_trunc(unit, at).alias("_unit"), F.struct(*points.columns).alias("_point"), F.lit(None).alias("_event"))
+    seen = events.select(
+        key, F.date_trunc(unit, order[0]).alias("_unit"), F.lit(None).alias("_point"), F.struct(*order, value).alias("_event")
+    )
+    both = asked.unionByName(seen).where(F.col(key).isNotNull() & F.col("_unit").isNotNull()).repartition(key, "_unit")
     # Events at the very time of a point are its peers and count.
-    so_far = Window.partitionBy(key, "_unit").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(key, "_unit").orderBy(F.coalesce(point[at], event[order[0]]))
+    inside = F.max("_event").over(so_far.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("_inside", inside).where(point.isNotNull())
+    units = both.groupBy(key, "_unit").agg(F.max("_event").alias("_last"), F.count("_point").alias("_points"))
+    # A struct tells an event without a value from no event.
+    last = F.when(F.col("_last").isNotNull(), F.struct(F.col("_last")[value].alias(value)))
     earlier = Window.partitionBy(key).orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        both.groupBy(key, "_unit").agg(F.max("_event").alias("_last")).withColumn("_carry", F.max("_last").over(earlier)).drop("_last")
+        units.select(key, "_unit", (F.col("_points") > 0).alias("_asked"), last.alias("_last"))
+        .withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
+        .where("_asked")
+        .select(key, "_unit", "_carry")
     )
-    found = both.withColumn("_inside", F.max("_event").over(so_far)).where(F.col("_point").isNotNull())
-    return found.join(carry, [key, "_unit"]).select("_point.*", F.coalesce("_inside", "_carry")[value].alias(value))
+    latest = F.when(F.col("_inside").isNotNull(), F.col("_inside")[value]).otherwise(F.col("_carry")[value])
+    return found.join(carry, [key, "_unit"]).select("_point.*", latest.alias(value))

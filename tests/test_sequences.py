@@ -67,3 +67,17 @@ def test_last_event_matches_walk(spark):
     assert got == {
         (k, m): max(((ts, i, v) for own, ts, i, v in events if own == k and ts <= at), default=(None,) * 3)[2] for k, at, m in points
     }
+
+
+def test_last_event_sends_events_once(spark):
+    """Events without a value count, keys or times that are missing match nothing, and both readers share one exchange."""
+    at = [START + dt.timedelta(hours=h) for h in range(6)]
+    asked = spark.createDataFrame([(1, at[0]), (1, at[3]), (1, at[3]), (2, at[5]), (None, at[5]), (1, None)], "k bigint, at timestamp")
+    seen = spark.createDataFrame(
+        [(1, at[1], 1, "a"), (1, at[2], 2, None), (2, at[5], 3, "b"), (2, at[5], 4, "c"), (None, at[0], 5, "d")],
+        "k bigint, ts timestamp, id bigint, v string",
+    )
+    found = with_last_event(asked, seen, "k", "at", ["ts", "id"], "v")
+    assert sorted(found.collect(), key=str) == sorted([(1, at[0], None), (1, at[3], None), (1, at[3], None), (2, at[5], "c")], key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
